@@ -20,6 +20,18 @@ from saltveil.operators.ranking import assign_consecutive, top_k
 REVENUE = "decimal(31,2)"
 
 
+def orders_per_customer(valued_orders: DataFrame, *extra_keys) -> DataFrame:
+    """Current orders summed per customer (and optional extra keys) before any customer join.
+
+    One row per customer reaches the join instead of one per order, so a
+    customer holding a large share of all orders costs one row, not a
+    skewed join partition; the partial aggregate runs map-side.
+    """
+    return (valued_orders.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id", *extra_keys)
+            .agg(F.count(F.lit(1)).alias("_orders"), F.sum("order_value").alias("_value")))
+
+
 def count_orders(orders: DataFrame) -> DataFrame:
     """Distinct order ids: versions and repeated rows of one order count once."""
     return orders.agg(F.count_distinct("order_id").alias("orders_visible"))
@@ -66,9 +78,10 @@ def top_customers_by_orders(customers: DataFrame, orders: DataFrame, k: int = 5,
                             by: str = "name") -> DataFrame:
     """Most orders per ``by`` (namesakes merge by default); all statuses count."""
     cust = distinct_customers(customers).select("customer_id", by)
-    counts = (current_orders(orders).select("order_id", "customer_id")
-              .join(cust, "customer_id", "inner")
-              .groupBy(by).agg(F.count(F.lit(1)).alias("orders")))
+    per_customer = (current_orders(orders).where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders")))
+    counts = (per_customer.join(cust, "customer_id", "inner")
+              .groupBy(by).agg(F.sum("_orders").cast("bigint").alias("orders")))
     return top_k(counts, k, F.col("orders").desc(), F.col(by).asc())
 
 
@@ -76,24 +89,24 @@ def top_customers_by_revenue(customers: DataFrame, valued_orders: DataFrame, k:
                              by: str = "name") -> DataFrame:
     """Highest revenue per ``by``, refunds included; ties by ``by`` ascending.
 
-    Lines are summed per order before the join with customers, so the
-    customer join sees one row per order, not per line.
+    Lines are summed per order and orders per customer before the join
+    with customers, so the customer join sees one row per customer.
     """
     cust = distinct_customers(customers).select("customer_id", by)
-    rev = (valued_orders.select("customer_id", "order_value")
+    rev = (orders_per_customer(valued_orders)
            .join(cust, "customer_id", "inner")
-           .groupBy(by).agg(F.sum("order_value").cast(REVENUE).alias("revenue")))
+           .groupBy(by).agg(F.sum("_value").cast(REVENUE).alias("revenue")))
     return top_k(rev, k, F.col("revenue").desc_nulls_last(), F.col(by).asc())
 
 
 def revenue_by_pseudonym(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
     """Orders and revenue per non-NULL email pseudonym, from curated tables."""
     cust = curated_cust.where(F.col("email_hash").isNotNull()).select("customer_id", "email_hash")
-    return (valued_orders.select("order_id", "customer_id", "order_value")
+    return (orders_per_customer(valued_orders)
             .join(cust, "customer_id", "inner")
             .groupBy("email_hash")
-            .agg(F.count(F.lit(1)).alias("n_orders"),
-                 F.sum("order_value").cast(REVENUE).alias("revenue")))
+            .agg(F.sum("_orders").cast("bigint").alias("n_orders"),
+                 F.sum("_value").cast(REVENUE).alias("revenue")))
 
 
 def top_pseudonyms_by_revenue(curated_cust: DataFrame, valued_orders: DataFrame, k: int = 5) -> DataFrame:
@@ -104,24 +117,26 @@ def top_pseudonyms_by_revenue(curated_cust: DataFrame, valued_orders: DataFrame,
 def signup_cohorts(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
     """Customers, orders and revenue by signup month and order month."""
     cust = curated_cust.select("customer_id", month_start("signup_date").alias("cohort_month"))
-    return (valued_orders.select("order_id", "customer_id", "order_date", "order_value")
-            .join(cust, "customer_id", "inner")
-            .groupBy("cohort_month", month_start("order_date").alias("order_month"))
-            .agg(F.count_distinct("customer_id").alias("n_customers"),
-                 F.count(F.lit(1)).alias("n_orders"),
-                 F.sum("order_value").cast(REVENUE).alias("revenue")))
+    per_month = orders_per_customer(valued_orders, month_start("order_date").alias("order_month"))
+    # One pre-aggregated row per (customer, order month): counting rows counts distinct customers.
+    return (per_month.join(cust, "customer_id", "inner")
+            .groupBy("cohort_month", "order_month")
+            .agg(F.count(F.lit(1)).alias("n_customers"),
+                 F.sum("_orders").cast("bigint").alias("n_orders"),
+                 F.sum("_value").cast(REVENUE).alias("revenue")))
 
 
 def customer_lifetime_summary(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
-    cust = curated_cust.select("customer_id", "email_hash")
-    return (valued_orders.select("customer_id", "status", "order_date", "order_value")
-            .join(cust, "customer_id", "inner")
-            .groupBy("customer_id", "email_hash")
-            .agg(F.count(F.lit(1)).alias("n_orders"),
-                 F.count_if(F.col("status") == "completed").alias("n_completed"),
-                 F.sum("order_value").cast(REVENUE).alias("revenue"),
-                 F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date")))
+    per_customer = (valued_orders.where(F.col("customer_id").isNotNull())
+                    .groupBy("customer_id")
+                    .agg(F.count(F.lit(1)).alias("n_orders"),
+                         F.count_if(F.col("status") == "completed").alias("n_completed"),
+                         F.sum("order_value").cast(REVENUE).alias("revenue"),
+                         F.min("order_date").alias("first_order_date"),
+                         F.max("order_date").alias("last_order_date")))
+    return (per_customer.join(curated_cust.select("customer_id", "email_hash"), "customer_id", "inner")
+            .select("customer_id", "email_hash", "n_orders", "n_completed", "revenue",
+                    "first_order_date", "last_order_date"))
 
 
 def monthly_revenue_by_region(curated_cust: DataFrame, lines: DataFrame) -> DataFrame:
@@ -166,11 +181,11 @@ def customer_activity_by_pseudonym(curated_cust: DataFrame, curated_tix: DataFra
                                    valued_orders: DataFrame) -> DataFrame:
     """Orders, revenue and tickets per email pseudonym, joined on the hash."""
     hashes = curated_cust.where(F.col("email_hash").isNotNull()).select("customer_id", "email_hash")
-    orders_per_hash = (valued_orders.select("customer_id", "order_value")
+    orders_per_hash = (orders_per_customer(valued_orders)
                        .join(hashes, "customer_id", "inner")
                        .groupBy("email_hash")
-                       .agg(F.count(F.lit(1)).alias("n_orders"),
-                            F.sum("order_value").cast(REVENUE).alias("revenue")))
+                       .agg(F.sum("_orders").cast("bigint").alias("n_orders"),
+                            F.sum("_value").cast(REVENUE).alias("revenue")))
     tickets_per_hash = (curated_tix.where(F.col("email_hash").isNotNull())
                         .groupBy("email_hash").agg(F.count(F.lit(1)).alias("n_tickets")))
     return (hashes.select("email_hash").distinct()
