@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saltveil.functions import is_lower_hex
+from saltveil.functions import is_lower_hex, month_start, utc_date
 from saltveil.operators.common import one_row_of_counts, union_all
 
 # Raw personal columns that must never appear in curated output, as
@@ -178,3 +178,23 @@ def verification_report(forbidden: DataFrame, hashes: DataFrame, leaks: DataFram
         F.struct(F.lit(n).alias("check_name"), F.col(n).alias("n_findings")) for n in names])))
     passed = F.when(F.col("check_name") == "pseudonym_consistency", F.lit(True)).otherwise(F.col("n_findings") == 0)
     return report.select("check_name", passed.alias("passed"), F.col("n_findings").cast("bigint"))
+
+
+def pseudonym_join_coverage(curated_cust: DataFrame, curated_tix: DataFrame) -> DataFrame:
+    """Per ticket month and channel: tickets with a pseudonym, those joining any
+    curated customer on it, those matching their own customer, and the share joined.
+
+    Customer pseudonyms are reduced to distinct values before the join, and
+    each ticket meets its own customer on customer_id, one row per ticket.
+    """
+    tix = curated_tix.where(F.col("email_hash").isNotNull()).select("customer_id", "opened_at", "channel",
+                                                                       "email_hash")
+    known = (curated_cust.where(F.col("email_hash").isNotNull()).select("email_hash").distinct()
+             .withColumn("_joined", F.lit(True)))
+    own = curated_cust.select("customer_id", F.col("email_hash").alias("_own_hash"))
+    flagged = tix.join(known, "email_hash", "left").join(own, "customer_id", "left")
+    return (flagged.groupBy(month_start(utc_date("opened_at")).alias("month"), "channel")
+            .agg(F.count(F.lit(1)).alias("n_tickets"),
+                 F.count_if(F.col("_joined")).alias("n_joined"),
+                 F.count_if(F.col("_own_hash") == F.col("email_hash")).alias("n_own_match"))
+            .withColumn("coverage", F.col("n_joined").cast("double") / F.col("n_tickets").cast("double")))

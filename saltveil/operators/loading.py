@@ -10,6 +10,7 @@ the loaded tables, so a line of a rejected order is rejected too.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,12 +30,19 @@ def _required_reason(columns) -> F.Column:
 
 def _split(df: DataFrame, reason: F.Column, columns, loaded_path: str, quarantine_path: str) -> DataFrame:
     """Write accepted rows and rejected rows (with their reason) in the declared
-    columns; return the accepted rows as written."""
-    tagged = df.withColumn("_reason", reason)
-    (tagged.where(F.col("_reason").isNotNull())
-     .select(*columns, F.col("_reason").alias("reason"))
-     .write.mode("overwrite").parquet(quarantine_path))
-    tagged.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(loaded_path)
+    columns; return the accepted rows as written.
+
+    The tagged rows are persisted on disk for the two writes, so the table
+    is read and validated once; a lost block is recomputed from lineage.
+    """
+    tagged = df.withColumn("_reason", reason).persist(StorageLevel.DISK_ONLY)
+    try:
+        (tagged.where(F.col("_reason").isNotNull())
+         .select(*columns, F.col("_reason").alias("reason"))
+         .write.mode("overwrite").parquet(quarantine_path))
+        tagged.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(loaded_path)
+    finally:
+        tagged.unpersist()
     return df.sparkSession.read.parquet(loaded_path)
 
 
@@ -86,14 +94,17 @@ def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: s
     reason = F.coalesce(_required_reason(ORDER_ITEMS.fieldNames()),
                         F.when(F.col("_no_order"), F.lit("unknown order_id")),
                         F.when(F.col("_no_product"), F.lit("unknown product_id")))
-    tagged = items.withColumn("_reason", reason)
-    (tagged.where(F.col("_reason").isNotNull())
-     .select(*ORDER_ITEMS.fieldNames(), F.col("_reason").alias("reason"))
-     .write.mode("overwrite").parquet(paths["shop_order_items"][1]))
-    merged = (tagged.where(F.col("_reason").isNull())
-              .groupBy("order_id", "product_id")
-              .agg(F.sum("quantity").cast("int").alias("quantity")))
-    merged.write.mode("overwrite").parquet(paths["shop_order_items"][0])
+    tagged = items.withColumn("_reason", reason).persist(StorageLevel.DISK_ONLY)
+    try:
+        (tagged.where(F.col("_reason").isNotNull())
+         .select(*ORDER_ITEMS.fieldNames(), F.col("_reason").alias("reason"))
+         .write.mode("overwrite").parquet(paths["shop_order_items"][1]))
+        merged = (tagged.where(F.col("_reason").isNull())
+                  .groupBy("order_id", "product_id")
+                  .agg(F.sum("quantity").cast("int").alias("quantity")))
+        merged.write.mode("overwrite").parquet(paths["shop_order_items"][0])
+    finally:
+        tagged.unpersist()
 
     reports = []
     for table, (lp, qp) in paths.items():

@@ -159,3 +159,29 @@ FROM (SELECT
   CAST(sum(amount) FILTER (WHERE customer_id IN (SELECT customer_id FROM cc WHERE email_hash IS NOT NULL))
        AS DECIMAL(31,2)) AS revenue_curated
 FROM lines)"""
+
+
+def pseudonym_join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often a support ticket can be joined to a customer on the email pseudonym.
+
+    Per UTC month of opening and channel, over curated tickets with a
+    pseudonym: n_tickets; n_joined, tickets whose pseudonym equals some
+    curated customer's; n_own_match, tickets whose pseudonym equals their
+    own customer's; coverage = n_joined / n_tickets. A typed email that
+    differs in case or spacing from the stored one hashes differently, so
+    this measures what analysts lose by joining on pseudonyms alone.
+    """
+    layer = curated_layer(Shop(spark, base_dir))
+    return V.pseudonym_join_coverage(layer["shop_customers"], layer["support_tickets"])
+
+
+PSEUDONYM_JOIN_COVERAGE_SQL = with_ctes(CURATED_CUSTOMERS, CURATED_TICKETS) + """
+SELECT CAST(date_trunc('month', timezone('UTC', ct.opened_at)) AS DATE) AS month, ct.channel,
+       count(*) AS n_tickets,
+       count(*) FILTER (WHERE ct.email_hash IN (SELECT email_hash FROM cc WHERE email_hash IS NOT NULL)) AS n_joined,
+       count(*) FILTER (WHERE own.email_hash = ct.email_hash) AS n_own_match,
+       CAST(count(*) FILTER (WHERE ct.email_hash IN (SELECT email_hash FROM cc WHERE email_hash IS NOT NULL))
+            AS DOUBLE) / count(*) AS coverage
+FROM ct LEFT JOIN cc own ON own.customer_id = ct.customer_id
+WHERE ct.email_hash IS NOT NULL
+GROUP BY 1, 2"""

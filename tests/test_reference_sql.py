@@ -64,6 +64,7 @@ CASES = [
     (V.verify_curated_layer, V.VERIFY_CURATED_LAYER_SQL),
     (V.tickets_joined_by_hash, V.TICKETS_JOINED_BY_HASH_SQL),
     (V.curated_revenue_reconciliation, V.REVENUE_RECONCILIATION_SQL),
+    (V.pseudonym_join_coverage, V.PSEUDONYM_JOIN_COVERAGE_SQL),
     (P.k_anonymity_report, P.K_ANONYMITY_SMALL_GROUPS_SQL),
     (P.generalize_signup_dates, P.GENERALIZED_SIGNUP_DATES_SQL),
     (P.embedded_pii_in_text, P.EMBEDDED_PII_IN_TEXT_SQL),
