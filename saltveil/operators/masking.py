@@ -65,6 +65,8 @@ def rules_for(policies: DataFrame, table_name: str) -> list[ColumnRule]:
     for r in rules:
         if r.action not in (KEEP, HASH, LENGTH, DROP):
             raise PolicyError(f"{table_name}.{r.column}: unknown action {r.action!r}")
+        if r.action != DROP and r.ordinal is None:
+            raise PolicyError(f"{table_name}.{r.column}: a published column needs an ordinal")
     published = sorted((r for r in rules if r.action != DROP), key=lambda r: (r.ordinal, r.column))
     return published + [r for r in rules if r.action == DROP]
 
@@ -115,6 +117,16 @@ def pseudonymize(df: DataFrame, columns, vault: DataFrame, key: str = "customer_
     return out.drop("_salt")
 
 
+def join_on_pseudonym(left: DataFrame, right: DataFrame, hash_col: str = "email_hash") -> DataFrame:
+    """Inner join of two separately masked tables on a pseudonym (NULLs never match).
+
+    Both sides must have been hashed with the same vault; with different
+    vaults no pseudonym is shared and the join is empty.
+    """
+    return (left.where(F.col(hash_col).isNotNull())
+            .join(right.where(F.col(hash_col).isNotNull()), hash_col, "inner"))
+
+
 def text_to_length(df: DataFrame, columns) -> DataFrame:
     """Replace free text with ``<column>_len`` in code points."""
     out = df

@@ -9,7 +9,7 @@ from saltveil.operators import masking as M
 from saltveil.operators.orders import latest_per_key
 from saltveil.operators.vault import sync_salts, unsalted
 from saltveil.sources.schemas import CUSTOMERS
-from saltveil.sources.sinks import GEN, append_generation, read_or_empty, read_upserted
+from saltveil.sources.sinks import GEN, append_generation, insert_if_absent, read_upserted
 
 CUSTOMER_COLUMNS = CUSTOMERS.fieldNames()
 
@@ -38,12 +38,9 @@ def insert_new_customers(spark: SparkSession, table_path: str, feed: DataFrame)
 
     Stored rows are never rewritten; a rerun with the same feed appends nothing.
     """
-    stored = read_or_empty(spark, table_path, CUSTOMERS)
     first = latest_per_key(feed.where(F.col("customer_id").isNotNull()), "customer_id",
                            [F.col("received_at").asc()]).select(*CUSTOMER_COLUMNS)
-    new_rows = first.join(stored.select("customer_id").distinct(), "customer_id", "left_anti")
-    new_rows.write.mode("append").parquet(table_path)
-    return spark.read.parquet(table_path).select(*CUSTOMER_COLUMNS)
+    return insert_if_absent(spark, first, table_path, "customer_id").select(*CUSTOMER_COLUMNS)
 
 
 def upsert_customers(spark: SparkSession, table_path: str, feed: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.operators import audit as V
+from saltveil.operators import masking as M
 from saltveil.operators.analytics import REVENUE
 from saltveil.operators.orders import order_lines
 from saltveil.operators.vault import unsalted
@@ -128,9 +129,9 @@ FROM checks"""
 def tickets_joined_by_hash(spark: SparkSession, base_dir: str) -> DataFrame:
     """Curated customers and tickets joined on the email pseudonym alone."""
     layer = curated_layer(Shop(spark, base_dir))
-    c = layer["shop_customers"].where(F.col("email_hash").isNotNull()).select("customer_id", "region", "email_hash")
-    t = layer["support_tickets"].where(F.col("email_hash").isNotNull()).select("ticket_id", "channel", "email_hash")
-    return c.join(t, "email_hash", "inner").select("customer_id", "ticket_id", "region", "channel")
+    c = layer["shop_customers"].select("customer_id", "region", "email_hash")
+    t = layer["support_tickets"].select("ticket_id", "channel", "email_hash")
+    return M.join_on_pseudonym(c, t).select("customer_id", "ticket_id", "region", "channel")
 
 
 TICKETS_JOINED_BY_HASH_SQL = with_ctes(CURATED_CUSTOMERS, CURATED_TICKETS) + """
