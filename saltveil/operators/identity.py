@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from saltveil.functions import normalized_email, normalized_phone
 from saltveil.operators.common import union_all
+from saltveil.session import ensure_checkpoint_dir
 
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
@@ -33,6 +34,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     changes; ``max_rounds`` only guards against a non-converging input and
     raises rather than return a partial answer.
     """
+    ensure_checkpoint_dir(nodes.sparkSession)
     und = union_all([edges.select("src", "dst"),
                      edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))]).distinct()
     und = und.checkpoint(eager=True)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from saltveil.session import ensure_checkpoint_dir
+
 
 def top_k(df: DataFrame, k: int, *order) -> DataFrame:
     """The first ``k`` rows in ``order``.
@@ -33,6 +35,7 @@ def assign_consecutive(df: DataFrame, order, id_col: str, start: int = 1,
     table with one row per partition. ``order`` must be unique per row.
     """
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     order = list(order)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(n, *order).checkpoint(eager=True)
