@@ -241,3 +241,23 @@ __all__ = [
     "approx_distinct_buyers_by_month", "approx_order_value_quantiles",
     "order_lines", "order_values", "orders_with_value", "priced_lines",
 ]
+
+
+def cohort_retention(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
+    """Share of each signup-month cohort that orders in each later month.
+
+    cohort_size counts the cohort's published customers; n_active those with
+    a current order in the month ``months_since`` months after the signup
+    month (0 is the signup month itself); retention = n_active / cohort_size.
+    Orders are reduced to one row per (customer, order month) before the
+    customer join, and cohort sizes come from one aggregate of customers.
+    """
+    cust = curated_cust.select("customer_id", month_start("signup_date").alias("cohort_month"))
+    sizes = cust.groupBy("cohort_month").agg(F.count(F.lit(1)).alias("cohort_size"))
+    active = (orders_per_customer(valued_orders, month_start("order_date").alias("order_month"))
+              .join(cust, "customer_id", "inner")
+              .withColumn("months_since", F.months_between("order_month", "cohort_month").cast("int"))
+              .groupBy("cohort_month", "months_since").agg(F.count(F.lit(1)).alias("n_active")))
+    return (active.join(sizes, "cohort_month", "inner")
+            .select("cohort_month", "months_since", "n_active", "cohort_size",
+                    (F.col("n_active").cast("double") / F.col("cohort_size").cast("double")).alias("retention")))

@@ -289,3 +289,22 @@ def approx_distinct_buyers_by_month(spark: SparkSession, base_dir: str) -> DataF
 def approx_order_value_quantiles(spark: SparkSession, base_dir: str) -> DataFrame:
     """Approximate median, p90 and p99 of order value per month."""
     return A.approx_order_value_quantiles(_valued(Shop(spark, base_dir)))
+
+
+def cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Share of each signup-month cohort of published customers ordering N months later."""
+    shop = Shop(spark, base_dir)
+    return A.cohort_retention(_curated_customers(shop), _valued(shop))
+
+
+COHORT_RETENTION_SQL = with_ctes(CURRENT_ORDERS, CURATED_CUSTOMERS) + """
+, cust AS (SELECT customer_id, CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month FROM cc)
+, sizes AS (SELECT cohort_month, count(*) AS cohort_size FROM cust GROUP BY 1)
+, active AS (
+  SELECT c.cohort_month, CAST(datediff('month', c.cohort_month, CAST(date_trunc('month', o.order_date) AS DATE))
+                              AS INTEGER) AS months_since,
+         count(DISTINCT o.customer_id) AS n_active
+  FROM cur o JOIN cust c ON c.customer_id = o.customer_id GROUP BY 1, 2)
+SELECT a.cohort_month, a.months_since, a.n_active, s.cohort_size,
+       CAST(a.n_active AS DOUBLE) / s.cohort_size AS retention
+FROM active a JOIN sizes s ON s.cohort_month = a.cohort_month"""

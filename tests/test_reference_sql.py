@@ -26,6 +26,7 @@ CASES = [
     (A.revenue_by_pseudonym, A.REVENUE_PER_PSEUDONYM_SQL),
     (A.top_pseudonyms_by_revenue, A.TOP_FIVE_PSEUDONYMS_BY_REVENUE_SQL),
     (A.signup_cohorts, A.SIGNUP_COHORTS_SQL),
+    (A.cohort_retention, A.COHORT_RETENTION_SQL),
     (A.top_customers_by_orders, A.TOP_FIVE_NAMES_BY_ORDERS_SQL),
     (A.top_customers_by_revenue, A.TOP_FIVE_NAMES_BY_REVENUE_SQL),
     (A.orders_in_period, A.COMPLETED_ORDERS_FIRST_HALF_2025_SQL),
