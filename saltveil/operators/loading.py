@@ -17,9 +17,18 @@ from pyspark.sql import functions as F
 from saltveil.operators.common import one_row_of_counts, union_all
 from saltveil.operators.orders import current_orders
 from saltveil.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
+from saltveil.sources.sinks import current_version, new_version, promote
 from saltveil.sources.tables import conform
 
 
+def loaded_table(spark: SparkSession, out_root: str, name: str, quarantine: bool = False) -> DataFrame:
+    """A table of the latest completed load under ``out_root``."""
+    run = current_version(spark, out_root)
+    if run is None:
+        raise FileNotFoundError(f"no completed load under {out_root}")
+    return spark.read.parquet(f"{run}/{'quarantine' if quarantine else 'loaded'}/{name}")
+
+
 def _required_reason(columns) -> F.Column:
     """The first required column that is NULL, as a rejection reason."""
     reason = F.lit(None).cast("string")
@@ -39,8 +48,8 @@ def _split(df: DataFrame, reason: F.Column, columns, loaded_path: str, quarantin
     try:
         (tagged.where(F.col("_reason").isNotNull())
          .select(*columns, F.col("_reason").alias("reason"))
-         .write.mode("overwrite").parquet(quarantine_path))
-        tagged.where(F.col("_reason").isNull()).select(*columns).write.mode("overwrite").parquet(loaded_path)
+         .write.parquet(quarantine_path))
+        tagged.where(F.col("_reason").isNull()).select(*columns).write.parquet(loaded_path)
     finally:
         tagged.unpersist()
     return df.sparkSession.read.parquet(loaded_path)
@@ -57,12 +66,15 @@ def _flag_missing(df: DataFrame, col: str, parent: DataFrame, flag: str) -> Data
 def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Load customers, products, orders and lines into ``out_root``.
 
-    Writes ``loaded/<table>`` and ``quarantine/<table>`` (overwriting a
-    previous run, never appending twice) and returns one row of counts per
-    table: table_name, rows_read, rows_loaded, rows_rejected, rows_collapsed.
+    Each run writes ``loaded/<table>`` and ``quarantine/<table>`` into a new
+    version folder and promotes it when all four tables are written, so a
+    rerun replaces the loaded tables (readers follow ``loaded_table``) and
+    never appends to them. Returns one row of counts per table: table_name,
+    rows_read, rows_loaded, rows_rejected, rows_collapsed.
     """
     loaded = {}
-    paths = {t: (f"{out_root}/loaded/{t}", f"{out_root}/quarantine/{t}")
+    run = new_version(out_root)
+    paths = {t: (f"{run}/loaded/{t}", f"{run}/quarantine/{t}")
              for t in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")}
 
     # Customers: exact repeats collapse; differing rows of one id are all rejected.
@@ -98,14 +110,15 @@ def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: s
     try:
         (tagged.where(F.col("_reason").isNotNull())
          .select(*ORDER_ITEMS.fieldNames(), F.col("_reason").alias("reason"))
-         .write.mode("overwrite").parquet(paths["shop_order_items"][1]))
+         .write.parquet(paths["shop_order_items"][1]))
         merged = (tagged.where(F.col("_reason").isNull())
                   .groupBy("order_id", "product_id")
                   .agg(F.sum("quantity").cast("int").alias("quantity")))
-        merged.write.mode("overwrite").parquet(paths["shop_order_items"][0])
+        merged.write.parquet(paths["shop_order_items"][0])
     finally:
         tagged.unpersist()
 
+    promote(spark, out_root, run, "loaded")
     reports = []
     for table, (lp, qp) in paths.items():
         written = spark.read.parquet(lp)

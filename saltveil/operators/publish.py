@@ -10,9 +10,6 @@ fails, the version is left unpromoted and the job fails.
 
 from __future__ import annotations
 
-import datetime as dt
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,22 +18,16 @@ from saltveil.operators import masking as M
 from saltveil.operators.common import union_all
 from saltveil.operators.quality import check_drift
 from saltveil.operators.vault import sync_salts, unsalted
+from saltveil.sources.sinks import current_version, new_version, promote
 
 
 class PublishError(RuntimeError):
     """A publication requirement failed; nothing was promoted."""
 
 
-POINTER = "_published"
-
-
 def published_version(spark: SparkSession, out_root: str) -> str | None:
     """The folder of the currently published version, if any."""
-    try:
-        row = spark.read.parquet(f"{out_root}/{POINTER}").orderBy(F.col("published_at").desc()).first()
-    except Exception:
-        return None
-    return row.version_path if row else None
+    return current_version(spark, out_root)
 
 
 def publish_curated(spark: SparkSession, raw: dict[str, DataFrame], policies: DataFrame,
@@ -48,7 +39,7 @@ def publish_curated(spark: SparkSession, raw: dict[str, DataFrame], policies: Da
     columns are withheld and reported in the version's ``_drift`` table;
     mask and write each table; audit the written copy (pseudonym format,
     raw values or salts in any string cell, customers without a salt);
-    promote by recording the version in ``out_root/_published``.
+    promote by recording the version in the ``out_root`` version log.
 
     ``sensitive`` maps 'table.column' to a one-column DataFrame of raw
     values that must not appear in any curated cell; the synced vault's
@@ -62,13 +53,13 @@ def publish_curated(spark: SparkSession, raw: dict[str, DataFrame], policies: Da
         raise PublishError("policy columns missing from raw tables: "
                            + ", ".join(f"{r.table_name}.{r.column_name}" for r in missing))
 
-    version = f"{out_root}/versions/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    drift.write.mode("overwrite").parquet(f"{version}/_drift")
+    version = new_version(out_root)
+    drift.write.parquet(f"{version}/_drift")
     columns = {}
     for name in names:
         rules = M.rules_for(policies, name)
         masked = M.apply_policy(M.prepare_for_policy(name, raw[name]), rules, vault, name)
-        masked.write.mode("overwrite").parquet(f"{version}/{name}")
+        masked.write.parquet(f"{version}/{name}")
         columns[name] = masked.columns
 
     written = {name: spark.read.parquet(f"{version}/{name}") for name in names}
@@ -85,10 +76,7 @@ def publish_curated(spark: SparkSession, raw: dict[str, DataFrame], policies: Da
     if failed:
         raise PublishError(f"audits failed, version {version} not published: {failed}")
 
-    pointer = spark.createDataFrame(
-        [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), ",".join(names))],
-        "version_path string, published_at timestamp, tables string")
-    pointer.write.mode("append").parquet(f"{out_root}/{POINTER}")
+    promote(spark, out_root, version, ",".join(names))
     return union_all([
         written[name].agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),

@@ -9,7 +9,7 @@ from saltveil.operators import masking as M
 from saltveil.operators.orders import latest_per_key
 from saltveil.operators.vault import sync_salts, unsalted
 from saltveil.sources.schemas import CUSTOMERS
-from saltveil.sources.sinks import GEN, append_generation, insert_if_absent, read_upserted
+from saltveil.sources.sinks import GEN, append_generation, insert_if_absent, read_upserted, write_version
 
 CUSTOMER_COLUMNS = CUSTOMERS.fieldNames()
 
@@ -75,7 +75,7 @@ class UnsaltedCustomersError(RuntimeError):
 
 
 def refresh_curated_customers(spark: SparkSession, customers_path: str, feed: DataFrame,
-                              vault_path: str, curated_path: str) -> DataFrame:
+                              vault_path: str, curated_root: str) -> DataFrame:
     """Apply the feed, salt new customers, and republish curated customers.
 
     The upserted table and the vault are written and read back before any
@@ -85,5 +85,4 @@ def refresh_curated_customers(spark: SparkSession, customers_path: str, feed: Da
     vault = sync_salts(spark, customers, vault_path)
     if unsalted(customers, vault).limit(1).count():
         raise UnsaltedCustomersError("customers without a salt after the sync")
-    M.curated_customers(customers, vault).write.mode("overwrite").parquet(curated_path)
-    return spark.read.parquet(curated_path)
+    return write_version(M.curated_customers(customers, vault), curated_root)

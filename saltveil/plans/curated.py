@@ -32,7 +32,7 @@ def curated_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     written to a curated location and read back from there."""
     shop = Shop(spark, base_dir)
     out = f"{work_path(spark, 'curated')}/shop_customers"
-    M.curated_customers(shop.customers, shop.salts).write.mode("overwrite").parquet(out)
+    M.curated_customers(shop.customers, shop.salts).write.parquet(out)
     return spark.read.parquet(out)
 
 

@@ -37,7 +37,6 @@ def build_session(app_name: str = "saltveil", master: str | None = None,
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
-        "spark.sql.sources.partitionOverwriteMode": "dynamic",
         # Streaming state (every order id seen, for exact late-row counts) lives
         # in RocksDB on local disk, not on the executor heap.
         "spark.sql.streaming.stateStore.providerClass":

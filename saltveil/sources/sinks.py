@@ -1,4 +1,9 @@
-"""Writing stored tables: overwrite, append, insert-if-absent and upsert.
+"""Writing stored tables: versions, append, insert-if-absent and upsert.
+
+Nothing here deletes stored files. A table that a job *replaces* is kept
+as versions: each run writes a fresh version folder and then records it in
+the table's ``_versions`` log; readers take the latest recorded version, so
+a half-written run is never visible and earlier versions stay readable.
 
 Parquet has no MERGE. An upserted table is kept as *generations*: each
 merge appends its rows as a new generation (a ``_gen`` partition) and
@@ -10,7 +15,9 @@ table size, and merging the same rows twice changes nothing a reader sees.
 
 from __future__ import annotations
 
+import datetime as dt
 import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -19,21 +26,57 @@ from pyspark.sql import functions as F
 from saltveil.operators.orders import latest_per_key
 
 GEN = "_gen"
+VERSION_LOG = "_versions"
+VERSION_LOG_SCHEMA = "version_path string, promoted_at timestamp, note string"
+
 
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Write a new table (``errorifexists``) or bulk-append rows (``append``); read back.
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Write (``overwrite`` recreates, ``append`` bulk-appends) and read back."""
+    To recreate a table, write a new version with ``write_version`` instead:
+    stored files are never deleted.
+    """
+    if mode not in ("errorifexists", "error", "append"):
+        raise ValueError(f"unsupported write mode {mode!r}; write a new version to replace a table")
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def new_version(root: str) -> str:
+    """A fresh, sortable version folder below ``root``."""
+    stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{root}/versions/{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def promote(spark: SparkSession, root: str, version: str, note: str = "") -> None:
+    """Record ``version`` as the current version of the table at ``root``."""
+    row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
+    spark.createDataFrame(row, VERSION_LOG_SCHEMA) \
+        .write.mode("append").parquet(f"{root}/{VERSION_LOG}")
+
+
+def current_version(spark: SparkSession, root: str) -> str | None:
+    """The latest promoted version folder of ``root``, or None if none was promoted."""
+    log = read_or_empty(spark, f"{root}/{VERSION_LOG}", VERSION_LOG_SCHEMA)
+    row = log.orderBy(F.col("promoted_at").desc(), F.col("version_path").desc()).first()
+    return row.version_path if row else None
+
+
+def write_version(df: DataFrame, root: str) -> DataFrame:
+    """Replace the table at ``root`` by writing and promoting a new version."""
+    version = new_version(root)
+    df.write.parquet(version)
+    promote(df.sparkSession, root, version)
+    return df.sparkSession.read.parquet(version)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     """The stored table, or an empty one when it was never written.
 
     Only a missing path counts as empty; any other error propagates.
     """
     try:
-        return spark.read.schema(schema).parquet(path) if schema is not None else spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if (e.getCondition() or "") == "PATH_NOT_FOUND":
             return spark.createDataFrame([], schema)

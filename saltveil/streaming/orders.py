@@ -1,11 +1,11 @@
 """Streaming jobs over arriving order rows.
 
 Both jobs read a folder that order files land in, and write through
-``foreachBatch`` so each micro-batch is merged idempotently: a batch that
-is replayed after a failure rewrites its own generation (partition
-overwrite keyed by the batch id) instead of adding rows twice. Progress is
-kept in the checkpoint folder, so a restart resumes where the last commit
-ended.
+``foreachBatch`` so each micro-batch is merged idempotently: a batch appends
+its rows as one generation tagged with the batch id, and readers take one
+row per key by precedence, so a batch replayed after a failure adds only
+copies that readers collapse. Progress is kept in the checkpoint folder, so
+a restart resumes where the last commit ended.
 """
 
 from __future__ import annotations
@@ -23,9 +23,7 @@ CURATED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "not
 
 
 def _write_generation(df: DataFrame, path: str, batch_id: int) -> None:
-    (df.withColumn(GEN, F.lit(batch_id).cast("bigint"))
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(GEN).parquet(path))
+    df.withColumn(GEN, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
 
 
 def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
