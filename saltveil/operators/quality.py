@@ -7,13 +7,14 @@ to fail. Checks report keys and counts, never the values of other columns.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from saltveil.functions import ACCEPTED_STATUSES, utc_date
 from saltveil.operators.common import union_all
 from saltveil.operators.orders import current_orders
+from saltveil.operators.ranking import previous_in_key
 
 
 def null_counts(df: DataFrame, table_name: str, columns) -> DataFrame:
@@ -84,15 +85,19 @@ def late_arrivals(orders: DataFrame) -> DataFrame:
 def status_transitions(orders: DataFrame) -> DataFrame:
     """Counts of (from_status, to_status) between successive distinct versions.
 
-    Versions are ordered per order_id by received_at; the window is
-    partitioned by order, so each task holds only one order's versions.
+    Exact repeats are removed first, and only orders with two or more
+    versions go further (counted per order with a map-side partial
+    aggregate). Successive versions are then paired by ``previous_in_key``,
+    which spreads even an order holding a large share of all versions over
+    several tasks.
     """
     versions = orders.select("order_id", "received_at", "status").distinct()
-    w = Window.partitionBy("order_id").orderBy("received_at")
-    steps = (versions.withColumn("from_status", F.lag("status").over(w))
-             .withColumn("_pos", F.row_number().over(w))
-             .where(F.col("_pos") > 1))
-    return (steps.groupBy("from_status", F.col("status").alias("to_status"))
+    multi = (versions.groupBy("order_id").agg(F.count(F.lit(1)).alias("_versions"))
+             .where(F.col("_versions") > 1).select("order_id"))
+    paired = previous_in_key(versions.join(multi, "order_id", "left_semi"), "order_id",
+                             ["received_at"], ["status"])
+    steps = paired.where(F.col("_has_prev"))
+    return (steps.groupBy(F.col("_prev_status").alias("from_status"), F.col("status").alias("to_status"))
             .agg(F.count(F.lit(1)).alias("n_transitions"), F.count_distinct("order_id").alias("n_orders")))
 
 

@@ -143,3 +143,20 @@ def test_approx_leaks_never_undercount(spark, sf_dir):
     for r in V.approx_raw_value_leaks(spark, sf_dir).collect():
         e = exact.get((r.table_name, r.column_name, r.source_column), 0)
         assert e <= r.n_cells <= e + 0.01 * r.n_scanned
+
+
+@pytest.mark.parametrize("partitions", [1, 4, 16])
+def test_previous_in_key_with_a_hot_key(spark, partitions):
+    from saltveil.operators.ranking import previous_in_key
+    # One key holds most rows, so it spans several range partitions.
+    rows = [(1, t, f"s{t % 3}") for t in range(300)] + [(k, t, f"s{(k + t) % 2}") for k in range(2, 40)
+                                                       for t in range(k % 4)]
+    df = spark.createDataFrame(rows, "k long, t long, s string")
+    got = {(r.k, r.t): (r._has_prev, r._prev_s)
+           for r in previous_in_key(df, "k", ["t"], ["s"], num_partitions=partitions).collect()}
+    want = {}
+    for k, t, s in rows:
+        prev = [r for r in rows if r[0] == k and r[1] < t]
+        want[(k, t)] = (True, max(prev, key=lambda r: r[1])[2]) if prev else (False, None)
+    assert {key: v[0] for key, v in got.items()} == {key: v[0] for key, v in want.items()}
+    assert {key: v[1] for key, v in got.items() if v[0]} == {key: v[1] for key, v in want.items() if v[0]}
