@@ -3,7 +3,7 @@ and personal data embedded in free text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltveil.operators.common import union_all
@@ -16,7 +16,7 @@ PHONE_PATTERN = r"\+?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
 DATE_LEVELS = ("day", "week", "month", "quarter", "year")
 
 # Largest number of customer emails without an '@' matched by direct
-# containment; more than this is refused rather than broadcast.
+# containment; more than this is refused rather than shipped to every task.
 MAX_UNANCHORED_EMAILS = 10_000
 
 
@@ -84,8 +84,8 @@ def texts_containing(texts: DataFrame, emails: DataFrame) -> DataFrame:
     suffixes of the text before it, up to the longest local part, and these
     meet the emails' local parts in an equi-join; a match is confirmed by
     comparing the text after the '@' with the rest of the email. Emails
-    without an '@' are few by nature; they are checked by direct
-    containment against a size-checked broadcast list.
+    without an '@' are few by nature; a size-checked list of them is tested
+    by direct containment within each text's row.
 
     ``texts`` has columns ``text_id`` and ``text``; ``emails`` one column.
     """
@@ -100,16 +100,16 @@ def texts_containing(texts: DataFrame, emails: DataFrame) -> DataFrame:
         found.append(low.select("text_id"))
     if stats.max_local is not None:
         max_local = int(stats.max_local)
-        pieces = low.select("text_id", "t", F.split("t", "@", -1).alias("p"))
-        lengths = F.transform("p", lambda x: F.length(x))
-        at_positions = F.transform(
-            F.sequence(F.lit(1), F.size("p") - 1),
-            lambda i: F.struct(
-                (F.aggregate(F.slice(lengths, 1, i), F.lit(0), lambda a, b: a + b) + i).alias("at"),
-                F.element_at("p", i).alias("before")))
-        ats = (pieces.where(F.size("p") > 1)
-               .select("text_id", "t", F.explode(at_positions).alias("a"))
-               .select("text_id", "t", "a.at", "a.before"))
+        # Pieces between '@'s; each piece but the last is followed by an '@'
+        # whose 1-based position is the running length of the text so far.
+        # The window groups one text's pieces, bounded by that text's length.
+        pieces = (low.where(F.instr("t", "@") > 0)
+                  .select("text_id", "t", F.posexplode(F.split("t", "@", -1)).alias("i", "before"))
+                  .withColumn("_n", F.size(F.split("t", "@", -1))))
+        per_text = Window.partitionBy("text_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
+        ats = (pieces.withColumn("at", F.sum(F.length("before") + 1).over(per_text))
+               .where(F.col("i") < F.col("_n") - 1)
+               .select("text_id", "t", "at", "before"))
         suffix_len = F.sequence(F.lit(0), F.least(F.length("before"), F.lit(max_local)))
         cands = (ats.select("text_id", "t", "at", "before", F.explode(suffix_len).alias("n"))
                  .select("text_id", "t", "at",
@@ -122,9 +122,11 @@ def texts_containing(texts: DataFrame, emails: DataFrame) -> DataFrame:
         found.append(hits)
     if stats.unanchored:
         if stats.unanchored > MAX_UNANCHORED_EMAILS:
-            raise ValueError(f"{stats.unanchored} emails without '@' exceed the checked broadcast bound")
-        plain = parts.where((F.col("at") == 0) & (F.col("email") != "")).select("email")
-        found.append(low.join(F.broadcast(plain), F.expr("contains(t, email)"), "inner").select("text_id"))
+            raise ValueError(f"{stats.unanchored} emails without '@' exceed the checked bound")
+        # A size-checked list, tested inside each text's own row: no join.
+        plain = [r.email for r in parts.where((F.col("at") == 0) & (F.col("email") != "")).collect()]
+        listed = F.array(*[F.lit(e) for e in plain])
+        found.append(low.where(F.exists(listed, lambda e: F.contains(F.col("t"), e))).select("text_id"))
     if not found:
         return low.select("text_id").where(F.lit(False))
     return union_all(found).distinct()

@@ -160,3 +160,16 @@ def test_previous_in_key_with_a_hot_key(spark, partitions):
         want[(k, t)] = (True, max(prev, key=lambda r: r[1])[2]) if prev else (False, None)
     assert {key: v[0] for key, v in got.items()} == {key: v[0] for key, v in want.items()}
     assert {key: v[1] for key, v in got.items() if v[0]} == {key: v[1] for key, v in want.items() if v[0]}
+
+
+def test_texts_containing_handles_emails_without_at(spark):
+    # Made-up texts and malformed emails (one without '@', one blank).
+    texts = [(1, "contact: JOHN.DOE please"), (2, "nothing here"), (3, "a@b.co")]
+    emails = [("john.doe",), ("a@b.co",)]
+    got = {r.text_id for r in texts_containing(spark.createDataFrame(texts, "text_id long, text string"),
+                                               spark.createDataFrame(emails, "email string")).collect()}
+    assert got == {1, 3}
+    blank = spark.createDataFrame([("  ",)], "email string")
+    got = {r.text_id for r in texts_containing(spark.createDataFrame(texts, "text_id long, text string"),
+                                               blank).collect()}
+    assert got == {1, 2, 3}
