@@ -164,7 +164,7 @@ def orders_in_period(spark: SparkSession, base_dir: str, statuses=("completed",)
 
 
 COMPLETED_ORDERS_FIRST_HALF_2025_SQL = with_ctes(CURRENT_ORDERS) + """
-SELECT order_id, customer_id, order_date, status, notes, received_at FROM cur
+SELECT order_id, customer_id, order_date, status, notes, timezone('UTC', received_at) AS received_at FROM cur
 WHERE status IN ('completed') AND order_date >= DATE '2025-01-01' AND order_date < DATE '2025-07-01'"""
 
 

@@ -177,7 +177,7 @@ def pseudonym_join_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 PSEUDONYM_JOIN_COVERAGE_SQL = with_ctes(CURATED_CUSTOMERS, CURATED_TICKETS) + """
-SELECT CAST(date_trunc('month', timezone('UTC', ct.opened_at)) AS DATE) AS month, ct.channel,
+SELECT CAST(date_trunc('month', ct.opened_at) AS DATE) AS month, ct.channel,
        count(*) AS n_tickets,
        count(*) FILTER (WHERE ct.email_hash IN (SELECT email_hash FROM cc WHERE email_hash IS NOT NULL)) AS n_joined,
        count(*) FILTER (WHERE own.email_hash = ct.email_hash) AS n_own_match,

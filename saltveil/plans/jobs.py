@@ -70,5 +70,6 @@ SELECT table_name, rows_read, rows_loaded, rows_rejected, rows_read - rows_loade
 FROM stats"""
 
 CURRENT_ORDERS_TABLE_SQL = """
-SELECT order_id, customer_id, order_date, status, notes, received_at FROM shop_orders
+SELECT order_id, customer_id, order_date, status, notes, timezone('UTC', received_at) AS received_at
+FROM shop_orders
 QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC) = 1"""

@@ -33,7 +33,7 @@ CURATED_CUSTOMERS = """cc AS (
 
 # Curated support tickets with the stored salts.
 CURATED_TICKETS = """ct AS (
-  SELECT t.ticket_id, t.customer_id, t.order_id, t.opened_at, t.channel,
+  SELECT t.ticket_id, t.customer_id, t.order_id, timezone('UTC', t.opened_at) AS opened_at, t.channel,
          sha256(t.email || s.salt) AS email_hash, CAST(length(t.body) AS INTEGER) AS body_len
   FROM support_tickets t
   JOIN salt_keys s ON s.customer_id = t.customer_id)"""
