@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from saltveil.operators import analytics as A
 from saltveil.operators import masking as M
-from saltveil.operators.orders import customer_orders, filter_orders, current_orders
+from saltveil.operators.orders import current_orders, customer_orders, filter_orders, order_lines, orders_with_value
 from saltveil.operators.ranking import preview
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, LINES, VALUED, with_ctes
 from saltveil.sources.tables import Shop
 
 
 def _lines(shop: Shop) -> DataFrame:
-    return A.order_lines(shop.orders, shop.items, shop.products)
+    return order_lines(shop.orders, shop.items, shop.products)
 
 
 def _valued(shop: Shop) -> DataFrame:
-    return A.orders_with_value(shop.orders, shop.items, shop.products)
+    return orders_with_value(shop.orders, shop.items, shop.products)
 
 
 def _curated_customers(shop: Shop) -> DataFrame:
