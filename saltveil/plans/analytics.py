@@ -12,18 +12,18 @@ from pyspark.sql import functions as F
 
 from saltveil.operators import analytics as A
 from saltveil.operators import masking as M
-from saltveil.operators.orders import current_orders, customer_orders, filter_orders, order_lines, orders_with_value
+from saltveil.operators import orders as O
 from saltveil.operators.ranking import preview
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, LINES, VALUED, with_ctes
 from saltveil.sources.tables import Shop
 
 
 def _lines(shop: Shop) -> DataFrame:
-    return order_lines(shop.orders, shop.items, shop.products)
+    return O.order_lines(shop.orders, shop.items, shop.products)
 
 
 def _valued(shop: Shop) -> DataFrame:
-    return orders_with_value(shop.orders, shop.items, shop.products)
+    return O.orders_with_value(shop.orders, shop.items, shop.products)
 
 
 def _curated_customers(shop: Shop) -> DataFrame:
@@ -160,7 +160,7 @@ GROUP BY c.name ORDER BY revenue DESC NULLS LAST, c.name LIMIT 5"""
 def orders_in_period(spark: SparkSession, base_dir: str, statuses=("completed",),
                      start: str = "2025-01-01", end: str = "2025-07-01") -> DataFrame:
     """Current orders with a listed status in the half-open date range."""
-    return filter_orders(current_orders(Shop(spark, base_dir).orders), statuses, start, end)
+    return O.filter_orders(O.current_orders(Shop(spark, base_dir).orders), statuses, start, end)
 
 
 COMPLETED_ORDERS_FIRST_HALF_2025_SQL = with_ctes(CURRENT_ORDERS) + """
@@ -171,7 +171,7 @@ WHERE status IN ('completed') AND order_date >= DATE '2025-01-01' AND order_date
 def customer_order_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per current order with its (existing) customer."""
     shop = Shop(spark, base_dir)
-    return customer_orders(shop.customers, shop.orders)
+    return O.customer_orders(shop.customers, shop.orders)
 
 
 CUSTOMER_ORDER_ROWS_SQL = with_ctes(CURRENT_ORDERS) + """
