@@ -1,0 +1 @@
+"""DataFrame-to-DataFrame operators: order state, analytics, masking, checks, audits."""

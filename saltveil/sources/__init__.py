@@ -1,0 +1 @@
+"""Declared schemas, table readers, database slices and stored-table sinks."""
