@@ -70,7 +70,7 @@ def category_revenue(lines: DataFrame, statuses=("completed",)) -> DataFrame:
 def top_category(category_rev: DataFrame) -> DataFrame:
     """The category with the most revenue; ties go to the smallest name."""
     return top_k(category_rev.where(F.col("revenue").isNotNull()), 1,
-                 F.col("revenue").desc(), F.col("category").asc())
+                 F.col("revenue").desc(), F.col("category").asc_nulls_last())
 
 
 def top_customers_by_orders(customers: DataFrame, orders: DataFrame, k: int = 5,
@@ -81,7 +81,7 @@ def top_customers_by_orders(customers: DataFrame, orders: DataFrame, k: int = 5,
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders")))
     counts = (per_customer.join(cust, "customer_id", "inner")
               .groupBy(by).agg(F.sum("_orders").cast("bigint").alias("orders")))
-    return top_k(counts, k, F.col("orders").desc(), F.col(by).asc())
+    return top_k(counts, k, F.col("orders").desc(), F.col(by).asc_nulls_last())
 
 
 def top_customers_by_revenue(customers: DataFrame, valued_orders: DataFrame, k: int = 5,
@@ -95,7 +95,7 @@ def top_customers_by_revenue(customers: DataFrame, valued_orders: DataFrame, k:
     rev = (orders_per_customer(valued_orders)
            .join(cust, "customer_id", "inner")
            .groupBy(by).agg(F.sum("_value").cast(REVENUE).alias("revenue")))
-    return top_k(rev, k, F.col("revenue").desc_nulls_last(), F.col(by).asc())
+    return top_k(rev, k, F.col("revenue").desc_nulls_last(), F.col(by).asc_nulls_last())
 
 
 def revenue_by_pseudonym(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
@@ -110,7 +110,7 @@ def revenue_by_pseudonym(curated_cust: DataFrame, valued_orders: DataFrame) -> D
 
 def top_pseudonyms_by_revenue(curated_cust: DataFrame, valued_orders: DataFrame, k: int = 5) -> DataFrame:
     rev = revenue_by_pseudonym(curated_cust, valued_orders).select("email_hash", "revenue")
-    return top_k(rev, k, F.col("revenue").desc_nulls_last(), F.col("email_hash").asc())
+    return top_k(rev, k, F.col("revenue").desc_nulls_last(), F.col("email_hash").asc_nulls_last())
 
 
 def signup_cohorts(curated_cust: DataFrame, valued_orders: DataFrame) -> DataFrame:
