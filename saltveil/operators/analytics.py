@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.functions import month_start, utc_date
-from saltveil.operators.orders import current_orders, distinct_customers
+from saltveil.operators.orders import current_orders, current_orders_where, distinct_customers, order_values
 from saltveil.operators.ranking import assign_consecutive, top_k
 
 REVENUE = "decimal(31,2)"
@@ -50,13 +50,20 @@ def monthly_orders(valued_orders: DataFrame) -> DataFrame:
                  F.sum("order_value").cast(REVENUE).alias("order_value")))
 
 
-def orders_in_month(valued_orders: DataFrame, month, statuses=None) -> DataFrame:
-    """Orders dated in the month starting at ``month`` (and with a listed status)."""
+def orders_in_month(orders: DataFrame, items: DataFrame, products: DataFrame, month,
+                    statuses=None) -> DataFrame:
+    """Orders dated in the month starting at ``month`` (and with a listed status).
+
+    Only orders with a row in the month reach the current-state shuffle, and
+    only their lines are priced and summed.
+    """
     first = F.trunc(F.lit(month).cast("date"), "month")
     cond = (F.col("order_date") >= first) & (F.col("order_date") < F.add_months(first, 1))
     if statuses is not None:
         cond = cond & F.col("status").isin(list(statuses))
-    return (valued_orders.where(cond)
+    cur = current_orders_where(orders, cond).select("order_id")
+    values = order_values(items.join(cur, "order_id", "left_semi"), products)
+    return (cur.join(values, "order_id", "left")
             .agg(F.count(F.lit(1)).alias("n_orders"),
                  F.sum("order_value").cast(REVENUE).alias("order_value")))
 

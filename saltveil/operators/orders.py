@@ -31,6 +31,20 @@ def current_orders(orders: DataFrame) -> DataFrame:
     return latest_per_key(orders, "order_id", F.col("received_at").desc())
 
 
+def current_orders_where(orders: DataFrame, cond) -> DataFrame:
+    """Current orders whose current row satisfies ``cond``.
+
+    Current state is computed only for orders having some row that
+    satisfies ``cond``: the current row of a qualifying order is such a row,
+    so this is exact. Filters on order_date reach the Parquet scan of the
+    candidate ids, and the candidate set (broadcast when small, otherwise a
+    semi-join whose order_id partitioning the window reuses) keeps the other
+    orders out of the shuffle.
+    """
+    candidates = orders.where(cond).select("order_id").distinct()
+    return current_orders(orders.join(candidates, "order_id", "left_semi")).where(cond)
+
+
 def distinct_customers(customers: DataFrame) -> DataFrame:
     """One row per customer_id; repeated rows of a customer are exact copies."""
     return customers.dropDuplicates(["customer_id"])
@@ -80,8 +94,8 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
             .select("order_id", "customer_id", "name", "region", "order_date", "status"))
 
 
-def filter_orders(orders: DataFrame, statuses=None, start=None, end=None) -> DataFrame:
-    """Restrict by exact status and a half-open [start, end) order date range."""
+def order_condition(statuses=None, start=None, end=None):
+    """Exact status membership and a half-open [start, end) order date range."""
     cond = F.lit(True)
     if statuses is not None:
         cond = cond & F.col("status").isin(list(statuses))
@@ -89,4 +103,9 @@ def filter_orders(orders: DataFrame, statuses=None, start=None, end=None) -> Dat
         cond = cond & (F.col("order_date") >= F.lit(start).cast("date"))
     if end is not None:
         cond = cond & (F.col("order_date") < F.lit(end).cast("date"))
-    return orders.where(cond)
+    return cond
+
+
+def filter_orders(orders: DataFrame, statuses=None, start=None, end=None) -> DataFrame:
+    """Restrict by exact status and a half-open [start, end) order date range."""
+    return orders.where(order_condition(statuses, start, end))

@@ -63,7 +63,8 @@ FROM valued GROUP BY 1"""
 def orders_in_month(spark: SparkSession, base_dir: str, month: str = "2025-05-01",
                     statuses=None) -> DataFrame:
     """Orders placed in one month and their total value."""
-    return A.orders_in_month(_valued(Shop(spark, base_dir)), month, statuses)
+    shop = Shop(spark, base_dir)
+    return A.orders_in_month(shop.orders, shop.items, shop.products, month, statuses)
 
 
 ORDERS_IN_MAY_2025_SQL = with_ctes(CURRENT_ORDERS, LINES, VALUED) + """
@@ -160,7 +161,7 @@ GROUP BY c.name ORDER BY revenue DESC NULLS LAST, c.name LIMIT 5"""
 def orders_in_period(spark: SparkSession, base_dir: str, statuses=("completed",),
                      start: str = "2025-01-01", end: str = "2025-07-01") -> DataFrame:
     """Current orders with a listed status in the half-open date range."""
-    return O.filter_orders(O.current_orders(Shop(spark, base_dir).orders), statuses, start, end)
+    return O.current_orders_where(Shop(spark, base_dir).orders, O.order_condition(statuses, start, end))
 
 
 COMPLETED_ORDERS_FIRST_HALF_2025_SQL = with_ctes(CURRENT_ORDERS) + """

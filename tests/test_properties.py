@@ -41,3 +41,26 @@ def test_results_do_not_depend_on_partitioning(spark, small_dir, job):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", old)
     assert results[0] == results[1] == results[2]
+
+
+def test_candidate_pruning_equals_filtering_current_rows(spark):
+    import datetime as dt
+
+    from saltveil.operators.orders import current_orders, current_orders_where, order_condition
+    ts = dt.datetime
+    # Made-up versions: order 1 was completed in May, then refunded; order 2 moved into May;
+    # order 3 moved out of May; order 4 is a plain May order with a repeated row.
+    rows = [(1, 1, dt.date(2025, 5, 3), "completed", None, ts(2025, 5, 3)),
+            (1, 1, dt.date(2025, 5, 3), "refunded", None, ts(2025, 6, 1)),
+            (2, 2, dt.date(2025, 4, 30), "completed", None, ts(2025, 4, 30)),
+            (2, 2, dt.date(2025, 5, 2), "completed", None, ts(2025, 5, 2)),
+            (3, 3, dt.date(2025, 5, 9), "completed", None, ts(2025, 5, 9)),
+            (3, 3, dt.date(2025, 6, 9), "completed", None, ts(2025, 6, 9)),
+            (4, None, dt.date(2025, 5, 20), "completed", "x", ts(2025, 5, 20)),
+            (4, None, dt.date(2025, 5, 20), "completed", "x", ts(2025, 5, 20))]
+    orders = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, status string, "
+                                         "notes string, received_at timestamp")
+    cond = order_condition(["completed"], "2025-05-01", "2025-06-01")
+    got = sorted(map(tuple, current_orders_where(orders, cond).collect()))
+    want = sorted(map(tuple, current_orders(orders).where(cond).collect()))
+    assert got == want and [r[0] for r in got] == [2, 4]
