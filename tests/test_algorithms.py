@@ -4,6 +4,7 @@ each against a brute-force answer."""
 from __future__ import annotations
 
 import math
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ from saltveil.plans import analytics as A
 from saltveil.plans import audits as V
 from saltveil.plans.jobs import assign_ticket_numbers
 from saltveil.sources.tables import Shop
+from tests.conftest import data_root
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -58,8 +60,12 @@ def test_components_match_union_find(spark):
     assert {r.node: r.label for r in got.collect()} == union_find(nodes, edges)
 
 
-def test_identity_clusters_against_brute_force(spark, small_dir):
-    shop = Shop(spark, small_dir)
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_identity_clusters_against_brute_force(spark, folder):
+    path = os.path.join(data_root(), folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} tables")
+    shop = Shop(spark, path)
     cust = shop.customers.select("customer_id", "email", "phone").collect()
     tickets = shop.tickets.select("customer_id", "email").collect()
 
