@@ -53,3 +53,8 @@ def test_current_state_limits_rows_before_the_shuffle(spark, sf_dir):
 
 def test_top_k_avoids_a_full_sort(spark, sf_dir):
     assert "TakeOrderedAndProject" in plan_text(A.top_customers_by_orders(spark, sf_dir))
+
+
+def test_date_filters_reach_the_candidate_scan(spark, sf_dir):
+    text = plan_text(A.orders_in_period(spark, sf_dir))
+    assert "GreaterThanOrEqual(order_date,2025-01-01)" in text and "LessThan(order_date,2025-07-01)" in text
