@@ -117,6 +117,12 @@ def pseudonymize(df: DataFrame, columns, vault: DataFrame, key: str = "customer_
     return out.drop("_salt")
 
 
+def lookup_pseudonym(curated_cust: DataFrame, customer_id: int, hash_col: str = "email_hash") -> DataFrame:
+    """One customer's published pseudonym by key; the equality filter reaches the scans."""
+    return (curated_cust.where(F.col("customer_id") == F.lit(customer_id).cast("bigint"))
+            .select("customer_id", hash_col))
+
+
 def join_on_pseudonym(left: DataFrame, right: DataFrame, hash_col: str = "email_hash") -> DataFrame:
     """Inner join of two separately masked tables on a pseudonym (NULLs never match).
 

@@ -191,28 +191,3 @@ def check_drift(spark, policies: DataFrame, tables: dict[str, DataFrame]) -> Dat
                      .select(F.lit(name).alias("table_name"), "column_name",
                              F.lit("unlisted").alias("issue"), F.col("n_values").cast("bigint")))
     return union_all(parts)
-
-
-def conform_strict(df: DataFrame, schema: T.StructType, table_name: str = "table") -> DataFrame:
-    """Check that every value fits its declared type before returning any row.
-
-    A value fits when it casts without loss (casting back gives the same
-    value) and a required value is not NULL. The check is one aggregate
-    pass; only when it finds nothing is the conformed DataFrame returned.
-    """
-    missing = [f.name for f in schema.fields if f.name not in df.columns]
-    if missing:
-        raise ValueError(f"{table_name}: declared columns missing: {missing}")
-    checks = []
-    for f in schema.fields:
-        src = df.schema[f.name].dataType
-        c = F.col(f.name)
-        cast = c.try_cast(f.dataType)
-        lossy = c.isNotNull() & (cast.isNull() | (cast.cast(src) != c))
-        bad = lossy if f.nullable else (c.isNull() | lossy)
-        checks.append(F.count_if(bad).alias(f.name))
-    found = df.agg(*checks).first().asDict()
-    bad_cols = {k: v for k, v in found.items() if v}
-    if bad_cols:
-        raise ValueError(f"{table_name}: values that do not fit the declared schema: {bad_cols}")
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

@@ -75,8 +75,8 @@ CURATED_SUPPORT_TICKETS_SQL = with_ctes(CURATED_TICKETS) + "SELECT * FROM ct"
 
 def lookup_email_hash(spark: SparkSession, base_dir: str, customer_id: int = 1) -> DataFrame:
     """One customer's published pseudonym; no row when unknown or unsalted."""
-    cc = M.curated_customers(Shop(spark, base_dir).customers, Shop(spark, base_dir).salts)
-    return cc.where(F.col("customer_id") == F.lit(customer_id).cast("bigint")).select("customer_id", "email_hash")
+    shop = Shop(spark, base_dir)
+    return M.lookup_pseudonym(M.curated_customers(shop.customers, shop.salts), customer_id)
 
 
 LOOKUP_CUSTOMER_ONE_HASH_SQL = with_ctes(CURATED_CUSTOMERS) + "SELECT customer_id, email_hash FROM cc WHERE customer_id = 1"

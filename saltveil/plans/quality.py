@@ -10,7 +10,7 @@ from saltveil.operators.orders import current_orders, distinct_customers
 from saltveil.operators.vault import unsalted, vault_health
 from saltveil.plans.sql_common import CURRENT_ORDERS, with_ctes
 from saltveil.sources.schemas import PRODUCTS
-from saltveil.sources.tables import Shop
+from saltveil.sources.tables import Shop, scan_table, table_path
 
 # Required (NOT NULL) columns of the four raw shop tables.
 REQUIRED_COLUMNS = {
@@ -199,7 +199,7 @@ def check_schema_drift(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def read_with_schema(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products conformed to their declared schema; fails on any value that does not fit."""
-    return Q.conform_strict(Shop(spark, base_dir).products, PRODUCTS, "shop_products")
+    return scan_table(spark, table_path(base_dir, "shop_products"), PRODUCTS)
 
 
 READ_PRODUCTS_WITH_SCHEMA_SQL = "SELECT product_id, name, category, unit_price FROM shop_products"

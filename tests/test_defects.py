@@ -18,6 +18,7 @@ from saltveil.operators.orders import order_lines
 from saltveil.operators.publish import PublishError, publish_curated, published_version
 from saltveil.plans import quality as QP
 from saltveil.sources import schemas as S
+from saltveil.sources.tables import conform_strict
 from tests.fixtures import fixed_salt, golden_tables, nullable, write_tables
 
 D = dt.date
@@ -43,7 +44,7 @@ def test_rounding_is_a_misfit_too(spark):
                          T.StructField("category", T.StringType()), T.StructField("unit_price", T.DecimalType(10, 3))])
     df = spark.createDataFrame([(1, "A", "X", Decimal("1.005"))], wide)
     with pytest.raises(ValueError):
-        Q.conform_strict(df, S.PRODUCTS)
+        conform_strict(df, S.PRODUCTS)
 
 
 def test_null_email_gives_null_hash_and_is_counted(spark):
