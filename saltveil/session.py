@@ -34,6 +34,10 @@ def build_session(app_name: str = "saltveil", master: str | None = None,
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        # Target shuffle partition size after AQE coalescing: large enough that
+        # a 100 TB job does not schedule millions of tiny tasks, small enough
+        # to sort and aggregate in executor memory.
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 * 1024 * 1024),
         "spark.sql.ansi.enabled": "true",
         "spark.sql.session.timeZone": "UTC",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
