@@ -42,14 +42,15 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         via_neighbours = (und.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
                           .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl")))
+        # The previous label rides along, so a change is seen without another join.
         step = (labels.join(via_neighbours, "node", "left")
-                .select("node", F.least("label", F.coalesce("_nl", "label")).alias("label")))
+                .select("node", F.col("label").alias("_old"),
+                        F.least("label", F.coalesce("_nl", "label")).alias("label")))
         jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
-                  .select("node", F.least("label", F.coalesce("_ll", "label")).alias("label")))
+                  .select("node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
         jumped = jumped.checkpoint(eager=True)
-        changed = (jumped.join(labels.withColumnRenamed("label", "_old"), "node")
-                   .where(F.col("label") != F.col("_old")).limit(1).count())
-        labels = jumped
+        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
+        labels = jumped.drop("_old")
         if not changed:
             return labels
     raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")

@@ -41,10 +41,11 @@ def _split(df: DataFrame, reason: F.Column, columns, loaded_path: str, quarantin
     """Write accepted rows and rejected rows (with their reason) in the declared
     columns; return the accepted rows as written.
 
-    The tagged rows are persisted on disk for the two writes, so the table
-    is read and validated once; a lost block is recomputed from lineage.
+    The tagged rows are persisted (memory, spilling to disk) for the two
+    writes, so the table is read and validated once; a lost block is
+    recomputed from lineage.
     """
-    tagged = df.withColumn("_reason", reason).persist(StorageLevel.DISK_ONLY)
+    tagged = df.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (tagged.where(F.col("_reason").isNotNull())
          .select(*columns, F.col("_reason").alias("reason"))
@@ -106,7 +107,7 @@ def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: s
     reason = F.coalesce(_required_reason(ORDER_ITEMS.fieldNames()),
                         F.when(F.col("_no_order"), F.lit("unknown order_id")),
                         F.when(F.col("_no_product"), F.lit("unknown product_id")))
-    tagged = items.withColumn("_reason", reason).persist(StorageLevel.DISK_ONLY)
+    tagged = items.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (tagged.where(F.col("_reason").isNotNull())
          .select(*ORDER_ITEMS.fieldNames(), F.col("_reason").alias("reason"))
