@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saltveil.sources.schemas import DECLARED
 
 RAW_SHOP_TABLES = ("shop_customers", "shop_products", "shop_orders", "shop_order_items")
 
@@ -76,10 +75,6 @@ def conform(df: DataFrame, schema) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
-def declared_schema(name: str):
-    return DECLARED[name]
-
-
 def conform_strict(df: DataFrame, schema: T.StructType, table_name: str = "table") -> DataFrame:
     """Check that every value fits its declared type before returning any row.
 

@@ -87,3 +87,10 @@ def test_clean_shop_has_no_constraint_findings(spark, shop):
     assert Q.unexpected_order_statuses(spark, shop).count() == 0
     assert Q.unsalted_customers(spark, shop).count() == 0
     assert Q.duplicate_customer_keys(spark, shop).count() == 0
+
+
+def test_filter_orders_by_status_and_half_open_range(spark, shop):
+    from saltveil.operators.orders import filter_orders
+    orders = spark.read.parquet(f"{shop}/shop_orders.parquet")
+    got = sorted(r.order_id for r in filter_orders(orders, ["completed"], "2025-05-05", "2025-05-20").collect())
+    assert got == [2, 3, 6]
