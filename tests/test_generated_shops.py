@@ -8,7 +8,8 @@ from decimal import Decimal
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from saltveil.operators.analytics import monthly_orders, revenue_all_vs_completed
+from saltveil.operators.analytics import (category_revenue, monthly_orders, refund_rate_by_category,
+                                          revenue_all_vs_completed)
 from saltveil.operators.orders import order_lines, orders_with_value
 
 STATUSES = ["completed", "refunded", "pending", "Completed", "completed ", None]
@@ -27,6 +28,8 @@ item_rows = st.lists(st.tuples(
 ), max_size=25)
 
 PRICES = {1: Decimal("12.00"), 2: Decimal("0.00"), 3: Decimal("8.50"), 4: Decimal("120.99")}
+# Categories as stored: case and a trailing space make distinct categories.
+CATEGORIES = {1: "Tools", 2: "tools ", 3: "Tools", 4: "Garden"}
 
 
 def build(spark, orders, items):
@@ -44,7 +47,7 @@ def build(spark, orders, items):
     o = spark.createDataFrame(rows, "order_id long, customer_id long, order_date date, status string, "
                                     "notes string, received_at timestamp")
     i = spark.createDataFrame(items, "order_id long, product_id long, quantity int")
-    p = spark.createDataFrame([(k, f"p{k}", "c", v) for k, v in PRICES.items()],
+    p = spark.createDataFrame([(k, f"p{k}", CATEGORIES[k], v) for k, v in PRICES.items()],
                               "product_id long, name string, category string, unit_price decimal(10,2)")
     return rows, o, i, p
 
@@ -69,15 +72,35 @@ def brute_force(rows, items):
         months.setdefault(m, [0, []])[0] += 1
     for o, a in amounts:
         months[o[2].replace(day=1)][1].append(a)
-    return rev_all, rev_completed, {m: (n, total(v)) for m, (n, v) in months.items()}
+    by_category = {}
+    for o, a, cat in ((o, a, CATEGORIES[pid]) for (o, a), (_, pid, _) in
+                      zip(amounts, [it for it in items if it[0] in current and it[1] in PRICES])):
+        by_category.setdefault(cat, []).append((o[3], a))
+    completed = {c: total(a for st_, a in v if st_ == "completed") for c, v in by_category.items()
+                 if any(st_ == "completed" for st_, _ in v)}
+    refunds = {}
+    for c, v in by_category.items():
+        every, refunded = total(a for _, a in v), total(a for st_, a in v if st_ == "refunded")
+        share = None if every is None or every == 0 else (0.0 if refunded is None else float(refunded) / float(every))
+        refunds[c] = (len(v), every, refunded, share)
+    return rev_all, rev_completed, {m: (n, total(v)) for m, (n, v) in months.items()}, completed, refunds
 
 
 @settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(orders=order_rows, items=item_rows)
 def test_revenue_and_months_match_brute_force(spark, orders, items):
     rows, o, i, p = build(spark, orders, items)
-    want_all, want_completed, want_months = brute_force(rows, items)
+    want_all, want_completed, want_months, want_categories, want_refunds = brute_force(rows, items)
     got = revenue_all_vs_completed(order_lines(o, i, p)).first()
     assert (got.revenue_all, got.revenue_completed) == (want_all, want_completed)
     got_months = {r.month: (r.n_orders, r.order_value) for r in monthly_orders(orders_with_value(o, i, p)).collect()}
     assert got_months == want_months
+    lines = order_lines(o, i, p)
+    assert {r.category: r.revenue for r in category_revenue(lines).collect()} == want_categories
+    got_refunds = {r.category: (r.n_lines, r.revenue_all, r.revenue_refunded, r.refund_share)
+                   for r in refund_rate_by_category(lines).collect()}
+    assert got_refunds.keys() == want_refunds.keys()
+    for c, (n, every, refunded, share) in want_refunds.items():
+        g = got_refunds[c]
+        assert g[:3] == (n, every, refunded)
+        assert (g[3] is None and share is None) or abs(g[3] - share) < 1e-12
