@@ -104,3 +104,29 @@ def test_revenue_and_months_match_brute_force(spark, orders, items):
         g = got_refunds[c]
         assert g[:3] == (n, every, refunded)
         assert (g[3] is None and share is None) or abs(g[3] - share) < 1e-12
+
+
+# Made-up emails: padded, mixed case, non-ASCII, empty and missing.
+EMAILS = st.one_of(st.none(), st.sampled_from(["a@example.com", " A@Example.com ", "zoë@exämple.org", "", "x@y"]),
+                   st.text(max_size=12))
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(customers=st.lists(st.tuples(st.integers(1, 6), EMAILS), max_size=12),
+       salted=st.sets(st.integers(1, 8), max_size=8))
+def test_curated_customers_match_hashlib(spark, customers, salted):
+    import hashlib
+
+    from saltveil.operators.masking import curated_customers
+    # Rows equal in customer_id are copies, as in the raw table.
+    first = {}
+    for cid, email in customers:
+        first.setdefault(cid, email)
+    rows = [(cid, "n", first[cid], "West", dt.date(2025, 1, 1), None) for cid, _ in customers]
+    cust = spark.createDataFrame(rows, "customer_id long, name string, email string, region string, "
+                                       "signup_date date, phone string")
+    vault = spark.createDataFrame([(i, f"{i:032x}") for i in sorted(salted)], "customer_id long, salt string")
+    got = {r.customer_id: r.email_hash for r in curated_customers(cust, vault).collect()}
+    want = {cid: (None if email is None else hashlib.sha256((email + f"{cid:032x}").encode()).hexdigest())
+            for cid, email in first.items() if cid in salted}
+    assert got == want
