@@ -94,3 +94,23 @@ def test_filter_orders_by_status_and_half_open_range(spark, shop):
     orders = spark.read.parquet(f"{shop}/shop_orders.parquet")
     got = sorted(r.order_id for r in filter_orders(orders, ["completed"], "2025-05-05", "2025-05-20").collect())
     assert got == [2, 3, 6]
+
+
+def test_schema_drift_reports_unlisted_columns(spark, shop):
+    got = {(r.table_name, r.column_name): (r.issue, r.n_values) for r in Q.check_schema_drift(spark, shop).collect()}
+    assert got == {("shop_customers", "phone"): ("unlisted", 0),
+                   ("shop_orders", "received_at"): ("unlisted", 8),
+                   ("support_tickets", "subject"): ("unlisted", 2)}
+
+
+def test_policies_compile_to_the_curated_columns(spark, shop):
+    rows = C.apply_column_policies(spark, shop).collect()
+    by_table = {}
+    for r in sorted(rows, key=lambda r: (r.table_name, r.position)):
+        by_table.setdefault(r.table_name, []).append((r.column_name, r.action, r.n_values))
+    assert by_table["shop_customers"] == [("customer_id", "keep", 5), ("region", "keep", 5),
+                                          ("signup_date", "keep", 5), ("email_hash", "hash", 5)]
+    assert by_table["shop_orders"][-1] == ("notes_len", "length", 6)
+    assert [c for c, _, _ in by_table["support_tickets"]] == ["ticket_id", "customer_id", "order_id", "opened_at",
+                                                               "channel", "email_hash", "body_len"]
+    assert by_table["support_tickets"][0][2] == 1
