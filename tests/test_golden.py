@@ -114,3 +114,25 @@ def test_policies_compile_to_the_curated_columns(spark, shop):
     assert [c for c, _, _ in by_table["support_tickets"]] == ["ticket_id", "customer_id", "order_id", "opened_at",
                                                                "channel", "email_hash", "body_len"]
     assert by_table["support_tickets"][0][2] == 1
+
+
+def test_profile_of_the_customer_table(spark, shop):
+    got = {r.column_name: (r.data_type, r.n_rows, r.n_nulls, r.n_distinct)
+           for r in Q.profile_columns(spark, shop).collect() if r.table_name == "shop_customers"}
+    assert got["customer_id"] == ("bigint", 5, 0, 5)
+    assert got["region"] == ("string", 5, 0, 3)
+    assert got["phone"] == ("string", 5, 5, 0)
+    assert got["signup_date"] == ("date", 5, 0, 5)
+
+
+def test_five_customers_cannot_hide_in_groups_of_five(spark, shop):
+    from saltveil.plans import privacy as P
+    small = {(r.region, r.n_customers) for r in P.k_anonymity_report(spark, shop).collect()}
+    assert small == {("West", 1), ("East", 1), ("Central", 1)}
+    levels = {(r.level, r.signup_bucket) for r in P.generalize_signup_dates(spark, shop).collect()}
+    assert levels == {("suppressed", None)}
+    coarse = {(r.customer_id, r.level, str(r.signup_bucket)) for r in P.generalize_signup_dates(spark, shop, k=2).collect()}
+    # West signed up in January and February (one quarter), East in February
+    # and April (one year), Central has a single customer.
+    assert coarse == {(1, "quarter", "2025-01-01"), (3, "quarter", "2025-01-01"), (2, "year", "2025-01-01"),
+                      (5, "year", "2025-01-01"), (4, "suppressed", "None")}
