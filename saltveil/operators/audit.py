@@ -97,9 +97,11 @@ def sensitive_values(sources: dict[str, DataFrame]) -> DataFrame:
 
     ``sources`` maps 'table.column' to a one-column DataFrame of values.
     """
-    return union_all([df.select(F.lit(name).alias("source_column"), F.col(df.columns[0]).alias("value"))
-                      .where(F.col("value").isNotNull()).distinct()
-                      for name, df in sources.items()])
+    tagged = union_all([df.select(F.lit(name).alias("source_column"), F.col(df.columns[0]).alias("value"))
+                        .where(F.col("value").isNotNull())
+                        for name, df in sources.items()])
+    # One deduplication over all sources: a single shuffle, partial-aggregated map-side.
+    return tagged.distinct()
 
 
 def raw_value_leaks(curated: dict[str, DataFrame], sources: dict[str, DataFrame]) -> DataFrame:
@@ -140,8 +142,8 @@ def approx_raw_value_leaks(spark: SparkSession, curated: dict[str, DataFrame],
     cells = union_all(parts)
     fps = union_all([df.select(F.lit(name).alias("source_column"), F.col(df.columns[0]).alias("_v"))
                      .where(F.col("_v").isNotNull())
-                     .select("source_column", F.xxhash64("_v").alias("fp")).distinct()
-                     for name, df in sources.items()])
+                     .select("source_column", F.xxhash64("_v").alias("fp"))
+                     for name, df in sources.items()]).distinct()
     scanned = cells.groupBy("table_name", "column_name").agg(F.sum("n").cast("bigint").alias("n_scanned"))
     hits = (cells.join(fps, "fp", "inner")
             .groupBy("table_name", "column_name", "source_column")
