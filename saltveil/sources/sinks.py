@@ -62,6 +62,12 @@ def current_version(spark: SparkSession, root: str) -> str | None:
     return row.version_path if row else None
 
 
+def version_log(spark: SparkSession, root: str) -> DataFrame:
+    """Every promoted version of ``root``, newest first: what readers saw, and from when."""
+    log = read_or_empty(spark, f"{root}/{VERSION_LOG}", VERSION_LOG_SCHEMA)
+    return log.orderBy(F.col("promoted_at").desc(), F.col("version_path").desc())
+
+
 def write_version(df: DataFrame, root: str) -> DataFrame:
     """Replace the table at ``root`` by writing and promoting a new version."""
     version = new_version(root)

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from saltveil.sources.sinks import (GEN, append_generation, compact, current_version, insert_if_absent,
-                                    read_upserted, write_table, write_version)
+                                    read_upserted, version_log, write_table, write_version)
 
 
 def test_write_modes(spark, scratch):
@@ -28,6 +28,8 @@ def test_versions_replace_without_deleting(spark, scratch):
     v2 = current_version(spark, root)
     assert v1 != v2 and first.count() == 1 and second.count() == 2
     assert spark.read.parquet(v1).count() == 1 and spark.read.parquet(v2).count() == 2
+    assert [r.version_path for r in version_log(spark, root).collect()] == [v2, v1]
+    assert version_log(spark, f"{scratch}/never_written").count() == 0
 
 
 def test_insert_if_absent_picks_the_first_row_per_new_key(spark, scratch):
