@@ -4,9 +4,8 @@ Links are never materialised as all pairs of a group. Every customer of a
 group (one normalised email or phone) is linked to the group's smallest id
 only, a star with as many edges as members, so a household or a shared
 company address holding a third of all customers still costs one edge per
-customer. Connected components are then found by iterative minimum-label
-propagation with pointer jumping; each round's labels are checkpointed to
-the shared checkpoint folder to cut lineage.
+customer. Connected components are then found by linking roots to roots; each
+round is checkpointed to the shared checkpoint folder to cut lineage.
 """
 
 from __future__ import annotations
@@ -21,39 +20,58 @@ from saltveil.session import ensure_checkpoint_dir
 
 def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges (src, dst) from every member of a group to the group's smallest member."""
+    ensure_checkpoint_dir(members.sparkSession)
     m = members.select(F.col(node).alias("src"), F.col(group).alias("_g")).where(F.col("_g").isNotNull())
-    anchors = m.groupBy("_g").agg(F.min("src").alias("dst"))
+    # Checkpointed, so that Spark can split the partitions of hot groups in the join.
+    anchors = m.groupBy("_g").agg(F.min("src").alias("dst")).checkpoint()
     return m.join(anchors, "_g", "inner").select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """node, label: the smallest node of each connected component.
 
-    Each round gives every node the smallest label among itself and its
-    neighbours, then jumps to its label's label. Rounds stop when no label
-    changes; ``max_rounds`` only guards against a non-converging input and
-    raises rather than return a partial answer.
+    Each round points every linked node at its smallest neighbour, follows these
+    pointers to their roots by doubling, and keeps only the links between
+    different roots. At most half of the linked roots survive a round, so rounds
+    grow with the logarithm of the longest chain. Every join meets a checkpointed
+    table with one row per node, which lets Spark split the partitions of hot nodes.
     """
     ensure_checkpoint_dir(nodes.sparkSession)
-    und = union_all([edges.select("src", "dst"),
-                     edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))]).distinct()
-    und = und.checkpoint(eager=True)
-    labels = nodes.select(F.col("node"), F.col("node").alias("label")).distinct().checkpoint(eager=True)
-    for _ in range(max_rounds):
-        via_neighbours = (und.join(labels.withColumnRenamed("node", "dst"), "dst", "inner")
-                          .groupBy(F.col("src").alias("node")).agg(F.min("label").alias("_nl")))
-        # The previous label rides along, so a change is seen without another join.
-        step = (labels.join(via_neighbours, "node", "left")
-                .select("node", F.col("label").alias("_old"),
-                        F.least("label", F.coalesce("_nl", "label")).alias("label")))
-        jumped = (step.join(step.select(F.col("node").alias("label"), F.col("label").alias("_ll")), "label", "left")
-                  .select("node", "_old", F.least("label", F.coalesce("_ll", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
-        changed = jumped.where(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if not changed:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    links = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct().checkpoint()
+    levels = []
+    while not links.isEmpty():
+        parents = _to_roots(_smallest_neighbours(links))
+        levels.append(parents)
+        for end in ("src", "dst"):
+            links = (links.join(parents.withColumnRenamed("node", end), end)
+                     .drop(end).withColumnRenamed("parent", end))
+        links = links.where(F.col("src") != F.col("dst")).select("src", "dst").distinct().checkpoint()
+    nodes = nodes.select("node").distinct()
+    if not levels:
+        return nodes.withColumn("label", F.col("node"))
+    labels = levels.pop()
+    while levels:
+        higher = labels.select(F.col("node").alias("parent"), F.col("parent").alias("_top"))
+        labels = (levels.pop().join(higher, "parent", "left")
+                  .select("node", F.coalesce("_top", "parent").alias("parent")).checkpoint())
+    return nodes.join(labels, "node", "left").select("node", F.coalesce("parent", "node").alias("label"))
+
+
+def _smallest_neighbours(links: DataFrame) -> DataFrame:
+    """node, parent: the smallest among each linked node and its neighbours."""
+    both = links.unionAll(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    return (both.groupBy(F.col("src").alias("node")).agg(F.min("dst").alias("_least"))
+            .select("node", F.least("node", "_least").alias("parent")).checkpoint())
+
+
+def _to_roots(parents: DataFrame) -> DataFrame:
+    """The same table with every parent replaced by the root above it."""
+    while True:
+        above = parents.select(F.col("node").alias("parent"), F.col("parent").alias("_above"))
+        jumped = parents.join(above, "parent").select("node", "parent", "_above").checkpoint()
+        parents = jumped.select("node", F.col("_above").alias("parent"))
+        if jumped.where(F.col("parent") != F.col("_above")).isEmpty():
+            return parents
 
 
 def identity_clusters(customers: DataFrame, tickets: DataFrame) -> DataFrame:
