@@ -11,12 +11,13 @@ from __future__ import annotations
 import os
 from collections import Counter
 from collections.abc import Iterator
+from string import punctuation
 
 import numpy as np
 from tokenizers import Tokenizer
 
 #: Distinct pieces remembered per worker (about 200 bytes each).
-REMEMBERED_PIECES = 400_000
+REMEMBERED_PIECES = 1_000_000
 #: Characters encoded together, which bounds a worker's memory.
 CHUNK_CHARS = 1_000_000
 
@@ -48,7 +49,8 @@ class PieceEncoder:
         self.specials = [t.content for t in self.library.get_added_tokens_decoder().values()]
         # A byte-level vocabulary keeps white space: a piece carries the space before it.
         self.lead = " " if self.library.encode("a b", add_special_tokens=False).tokens[1][0] == "Ġ" else ""
-        self.marks = dict(zip(",.", self._encode([",", "."])))
+        self.bytes_of = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
+        self.marks: dict[str, bytes] = {}
         self.ids: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
@@ -61,11 +63,14 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.ids) > REMEMBERED_PIECES:
             # Short pieces recur most.
+            self.marks.clear()
             self.ids = dict(sorted(self.ids.items(), key=lambda kv: len(kv[0]))[: REMEMBERED_PIECES // 2])
         new = pieces.difference(self.ids)
-        # A comma or full stop after a letter is always a token of its own.
-        ended = [p for p in new if p[-1:] in (",", ".") and p[-2:-1].isalpha()]
-        words = list(new.difference(ended).union(p[:-1] for p in ended).difference(self.ids, ("",)))
+        # Punctuation after letters is always a token run of its own.
+        ended = [(p, word, p[len(word):]) for p in new if (word := p.rstrip(punctuation)) != p and word.isalpha()]
+        for mark in {mark for _, _, mark in ended}.difference(self.marks):
+            self.marks[mark] = self._encode([mark])[0]
+        words = new.difference([p for p, _, _ in ended], ("",)).union([w for _, w, _ in ended]).difference(self.ids)
         plain = {w: _plain(w) for w in words}
         self.ids.update((w, self._encode_word(letters)) for w, letters in plain.items() if letters)
         other = [w for w, letters in plain.items() if not letters]
@@ -73,8 +78,7 @@ class PieceEncoder:
             self.ids.update(zip(other, self._encode_joined(other)))
         if "" in new:
             self.ids[""] = self._encode([self.lead])[0]
-        for p in ended:
-            self.ids[p] = self.ids[p[:-1]] + self.marks[p[-1]]
+        self.ids.update((p, self.ids[word] + self.marks[mark]) for p, word, mark in ended)
 
     def _encode_word(self, letters: str) -> bytes:
         """One word of letters, which is one token run: the model alone decides."""
@@ -83,7 +87,7 @@ class PieceEncoder:
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
         found = self.library.model.tokenize("Ġ" + letters if self.lead else letters)
-        return b"".join([t.id.to_bytes(4, "little") for t in found])
+        return b"".join([self.bytes_of[t.id] for t in found])
 
     def _encode_joined(self, words: list[str]) -> list[bytes]:
         """Many pieces in one call, which is far cheaper than a call for each."""
