@@ -30,10 +30,10 @@ BUCKET_BYTES = 12_000_000
 OVERLAP = 3
 
 PACKED = "bucket long, strings binary, places binary, decided binary"
-_PACKED = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("places", pa.binary()), ("decided", pa.binary())])
+PACKED_SCHEMA = pa.schema([("bucket", pa.int64()), ("strings", pa.binary()), ("places", pa.binary()), ("decided", pa.binary())])
 SPANS = "doc_id long, start int, stop int"
-_PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("words", "<i4")])
-_SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
+PLACE = np.dtype([("doc", "<i8"), ("start", "<i4"), ("words", "<i4")])
+SPAN = np.dtype([("doc", "<i8"), ("start", "<i4"), ("stop", "<i4")])
 
 
 def word_numbers(text: bytes) -> tuple[np.ndarray, np.ndarray, pa.Array]:
@@ -85,14 +85,14 @@ def first_holder(numbers: np.ndarray, starts: np.ndarray, docs: np.ndarray) -> n
     return holder
 
 
-def runs(docs: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def runs(docs: np.ndarray, starts: np.ndarray, width: int) -> np.ndarray:
     """The spans that windows at ``starts`` cover; neighbours in sequence are joined."""
     if not len(starts):
-        return np.zeros(0, _SPAN)
+        return np.zeros(0, SPAN)
     new = np.concatenate([[True], (np.diff(docs) != 0) | (np.diff(starts) != 1)])
     last = np.concatenate([np.flatnonzero(new)[1:] - 1, [len(starts) - 1]])
-    spans = np.zeros(len(last), _SPAN)
-    spans["doc"], spans["start"], spans["stop"] = docs[new], starts[new], starts[last] + WINDOW
+    spans = np.zeros(len(last), SPAN)
+    spans["doc"], spans["start"], spans["stop"] = docs[new], starts[new], starts[last] + width
     return spans
 
 
@@ -110,7 +110,7 @@ def _pack(docs: list[int], texts: list[bytes], buckets: int) -> Iterator[pa.Reco
     numbers, edges, distinct = word_numbers(text)
     starts = np.flatnonzero(row[:len(row) - WINDOW + 1] == row[WINDOW - 1:])
     earlier = first_holder(numbers, starts, owner[starts]) < owner[starts]
-    decided = runs(owner[starts[earlier]], place[starts[earlier]].astype(np.int32))
+    decided = runs(owner[starts[earlier]], place[starts[earlier]].astype(np.int32), WINDOW)
 
     hashes = np.fromiter((xxh64_intdigest(w.as_buffer()) for w in distinct), np.uint64, len(distinct))
     least = sliding_min(rolled(hashes[numbers], MER), WINDOW - MER + 1)
@@ -121,7 +121,7 @@ def _pack(docs: list[int], texts: list[bytes], buckets: int) -> Iterator[pa.Reco
     first = np.flatnonzero(new)
     last = np.concatenate([first[1:] - 1, [len(starts) - 1]]) if len(first) else first
     bucket = (least[first] % np.uint64(buckets)).astype(np.int64)
-    places = np.zeros(len(first), _PLACE)
+    places = np.zeros(len(first), PLACE)
     places["doc"], places["start"] = owner[starts[first]], place[starts[first]]
     places["words"] = starts[last] - starts[first] + WINDOW
     begin, end = edges[starts[first]].tolist(), edges[starts[last] + WINDOW].tolist()
@@ -135,7 +135,7 @@ def _pack(docs: list[int], texts: list[bytes], buckets: int) -> Iterator[pa.Reco
     if len(decided):
         rows.append((docs[0] % buckets, None, None, decided.tobytes()))
     if rows:
-        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), _PACKED.types)], schema=_PACKED)
+        yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), PACKED_SCHEMA.types)], schema=PACKED_SCHEMA)
 
 
 def packed_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[pa.RecordBatch]:
@@ -154,11 +154,11 @@ def packed_windows(batches: Iterator[pa.RecordBatch], buckets: int) -> Iterator[
 
 def _compare(table: pa.Table) -> pa.Table:
     """The spans of a bucket's windows that an earlier document holds, and those decided before."""
-    known = [np.frombuffer(x.as_py(), _SPAN) for x in table["decided"] if x.is_valid]
+    known = [np.frombuffer(x.as_py(), SPAN) for x in table["decided"] if x.is_valid]
     expand = zstandard.ZstdDecompressor().decompress
     strings = b"".join([expand(x.as_py()) for x in table["strings"] if x.is_valid])
     if strings:
-        places = np.frombuffer(b"".join([expand(x.as_py()) for x in table["places"] if x.is_valid]), _PLACE)
+        places = np.frombuffer(b"".join([expand(x.as_py()) for x in table["places"] if x.is_valid]), PLACE)
         numbers, _, _ = word_numbers(strings)
         windows = places["words"] - WINDOW + 1
         string = np.repeat(np.arange(len(places)), windows)
@@ -166,8 +166,8 @@ def _compare(table: pa.Table) -> pa.Table:
         starts = (np.cumsum(places["words"], dtype=np.int64) - places["words"])[string] + inside
         docs = places["doc"][string]
         earlier = first_holder(numbers, starts, docs) < docs
-        known.append(runs(docs[earlier], (places["start"][string] + inside)[earlier].astype(np.int32)))
-    spans = np.concatenate([np.zeros(0, _SPAN), *known])
+        known.append(runs(docs[earlier], (places["start"][string] + inside)[earlier].astype(np.int32), WINDOW))
+    spans = np.concatenate([np.zeros(0, SPAN), *known])
     return pa.table({"doc_id": spans["doc"].copy(), "start": spans["start"].copy(), "stop": spans["stop"].copy()})
 
 
