@@ -5,8 +5,9 @@ takes 1 to 4 bytes; two bits for each, four ranks to a control byte, tell how ma
 Control bytes and data bytes are stored apart, so a reader finds every length by looking
 control bytes up in a table. A corpus is a folder with two Parquet tables:
 
-- ``blocks``: runs of documents in ascending id order (``doc_ids``, ``n_tokens`` per
-  document, ``control``, ``data``, and ``start``: the ids before the block within its shard);
+- ``blocks``: a folder per shard, shards and the blocks in them in ascending document order
+  (``doc_ids``, ``n_tokens`` per document, ``control``, ``data``, and ``start``: the ids
+  before the block within its shard);
 - ``ranks``: the token id at each rank.
 
 Parquet holds the bytes because Spark then commits whole shards only, on any storage.
@@ -22,12 +23,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from saltveil.llm.storage import stored
 from saltveil.llm.tokens import chunks, encoder, tokenizer_file
 from saltveil.session import work_path
 
+PLAIN = "shard int, start long, doc_ids array<long>, n_tokens array<int>, ids binary"
+_PLAIN = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
+                    ("n_tokens", pa.list_(pa.int32())), ("ids", pa.binary())])
 BLOCK = "shard int, start long, doc_ids array<long>, n_tokens array<int>, control binary, data binary"
-_BLOCK = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_ids", pa.list_(pa.int64())),
-                    ("n_tokens", pa.list_(pa.int32())), ("control", pa.binary()), ("data", pa.binary())])
 DOCUMENT = "shard int, start long, doc_id long, n_tokens long, token_ids binary"
 _DOCUMENT = pa.schema([("shard", pa.int32()), ("start", pa.int64()), ("doc_id", pa.int64()),
                        ("n_tokens", pa.int64()), ("token_ids", pa.binary())])
@@ -55,23 +58,28 @@ def decoded(control: bytes, data: bytes, n: int) -> np.ndarray:
     return out.view("<u4").reshape(-1)
 
 
-def token_ranks(df: DataFrame, tokenizer: str, end_id: int, text_col: str = "text") -> DataFrame:
-    """(token_id, n) over all texts, each followed by ``end_id``."""
+def _encoded(df: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
+    """Blocks of whole documents with plain ids, as 16-bit numbers if the vocabulary fits."""
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, counts = encoder(tokenizer), None
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec, end, start = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
         for batch in batches:
-            if counts is None:
-                counts = np.zeros(max(codec.library.get_vocab_size(), end_id + 1), np.int64)
-            for _, run in chunks(batch.column(0).to_pylist()):
-                codec.count(run, counts)
-                counts[end_id] += len(run)
-        if counts is not None:
-            seen = np.flatnonzero(counts)
-            yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token_id", "n"])
+            keys = batch.column(0)
+            for first, run in chunks(batch.column(1).to_pylist()):
+                ids = [x + end for x in codec.encode(run)]
+                lengths = [len(x) // 4 for x in ids]
+                plain = np.frombuffer(b"".join(ids), "<u4").astype(_width(codec.library.get_vocab_size(), end_id))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([start]),
+                     pa.array([keys[first:first + len(run)].to_pylist()], pa.list_(pa.int64())),
+                     pa.array([lengths], pa.list_(pa.int32())), pa.array([plain.tobytes()])], schema=_PLAIN)
+                start += sum(lengths)
 
-    return (df.select(text_col).mapInArrow(count, "token_id long, n long")
-            .groupBy("token_id").agg(F.sum("n").alias("n")))
+    return df.repartitionByRange("doc_id").sortWithinPartitions("doc_id").mapInArrow(run, PLAIN)
+
+
+def _width(vocabulary: int, end_id: int) -> str:
+    return "<u2" if max(vocabulary, end_id + 1) <= 1 << 16 else "<u4"
 
 
 def write_token_file(df: DataFrame, path: str, tokenizer: str, end_id: int,
@@ -82,7 +90,22 @@ def write_token_file(df: DataFrame, path: str, tokenizer: str, end_id: int,
     an id stay beside each other. The rank table is as long as the vocabulary at most.
     """
     spark = df.sparkSession
-    counted = token_ranks(df, tokenizer, end_id, text_col).orderBy(F.desc("n"), "token_id").collect()
+    width = _width(encoder(tokenizer).library.get_vocab_size(), end_id)
+    docs = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
+    plain = stored(_encoded(docs, tokenizer, end_id), "token_ids", compression="zstd")
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(0, np.int64)
+        for batch in batches:
+            for ids in batch.column(0):
+                found = np.bincount(np.frombuffer(ids.as_py(), width), minlength=len(counts))
+                found[:len(counts)] += counts
+                counts = found
+        seen = np.flatnonzero(counts)
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(counts[seen])], ["token_id", "n"])
+
+    counted = (plain.select("ids").mapInArrow(count, "token_id long, n long").groupBy("token_id")
+               .agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "token_id").collect())
     by_rank = [row.token_id for row in counted]
     spark.createDataFrame(list(enumerate(by_rank)), "rank long, token_id long").coalesce(1) \
         .write.parquet(f"{path}/ranks")
@@ -90,23 +113,15 @@ def write_token_file(df: DataFrame, path: str, tokenizer: str, end_id: int,
     ranks[by_rank] = np.arange(len(by_rank))
     shared = spark.sparkContext.broadcast(ranks)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec, end, start = encoder(tokenizer), np.array([end_id], "<u4").tobytes(), 0
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys = batch.column(0)
-            for first, run in chunks(batch.column(1).to_pylist()):
-                ids = [x + end for x in codec.encode(run)]
-                lengths = [len(x) // 4 for x in ids]
-                control, data = coded(shared.value[np.frombuffer(b"".join(ids), "<u4")])
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([TaskContext.get().partitionId()], pa.int32()), pa.array([start]),
-                     pa.array([keys[first:first + len(run)].to_pylist()], pa.list_(pa.int64())),
-                     pa.array([lengths], pa.list_(pa.int32())), pa.array([control]), pa.array([data])], schema=_BLOCK)
-                start += sum(lengths)
+            for row in range(batch.num_rows):
+                control, data = coded(shared.value[np.frombuffer(batch.column(4)[row].as_py(), width)])
+                yield pa.RecordBatch.from_arrays([*(c.slice(row, 1) for c in batch.columns[:4]), pa.array([control]),
+                                                  pa.array([data])], [*_PLAIN.names[:4], "control", "data"])
 
-    (df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
-     .repartitionByRange("doc_id").sortWithinPartitions("doc_id")
-     .mapInArrow(encode, BLOCK).write.parquet(f"{path}/blocks"))
+    (plain.mapInArrow(code, BLOCK).sortWithinPartitions("shard", "start")
+     .write.partitionBy("shard").parquet(f"{path}/blocks"))
 
 
 def read_token_file(spark: SparkSession, path: str) -> DataFrame:
@@ -128,7 +143,8 @@ def read_token_file(spark: SparkSession, path: str) -> DataFrame:
                      pa.array(lengths, pa.int64()),
                      pa.array([own[4 * a:4 * b] for a, b in zip(starts, stops)], pa.binary())], schema=_DOCUMENT)
 
-    blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks")
+    columns = [part.split()[0] for part in BLOCK.split(", ")]
+    blocks = spark.read.schema(BLOCK).parquet(f"{path}/blocks").select(*columns)
     # One row per shard.
     sizes = blocks.groupBy("shard").agg(F.sum(F.aggregate("n_tokens", F.lit(0).cast("long"), lambda a, n: a + n)).alias("size"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)

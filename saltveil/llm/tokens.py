@@ -9,7 +9,6 @@ under a byte-level vocabulary, special tokens) go to the library whole.
 from __future__ import annotations
 
 import os
-from collections import Counter
 from collections.abc import Iterator
 from string import punctuation
 
@@ -63,8 +62,9 @@ class PieceEncoder:
     def _learn(self, pieces: set[str]) -> None:
         if len(self.ids) > REMEMBERED_PIECES:
             # Short pieces recur most.
+            short = {p: i for p, i in self.ids.items() if len(p) < 9}
+            self.ids = short if len(short) < REMEMBERED_PIECES // 2 else {}
             self.marks.clear()
-            self.ids = dict(sorted(self.ids.items(), key=lambda kv: len(kv[0]))[: REMEMBERED_PIECES // 2])
         new = pieces.difference(self.ids)
         # Punctuation after letters is always a token run of its own.
         ended = [(p, word, p[len(word):]) for p in new if (word := p.rstrip(punctuation)) != p and word.isalpha()]
@@ -114,24 +114,6 @@ class PieceEncoder:
             out[i] = head + b"".join(map(self.ids.__getitem__, tail))
         return out
 
-    def count(self, texts: list[str], counts: np.ndarray) -> None:
-        """Add how often each id occurs in the texts to ``counts``."""
-        seen: Counter[str] = Counter()
-        for text in texts:
-            if self._whole(text):
-                ids = np.array(self.library.encode(text, add_special_tokens=False).ids, dtype=np.int64)
-                np.add.at(counts, ids, 1)
-            elif text:
-                head, space, tail = text.partition(" ")
-                np.add.at(counts, self.library.encode(head, add_special_tokens=False).ids, 1)
-                if space:
-                    seen.update(tail.split(" "))
-        self._learn(set(seen))
-        ids = [self.ids[p] for p in seen]
-        times = np.repeat(np.fromiter(seen.values(), dtype=np.int64, count=len(seen)),
-                          [len(x) // 4 for x in ids])
-        np.add.at(counts, np.frombuffer(b"".join(ids), dtype="<u4"), times)
-
 
 def encoder(path: str) -> PieceEncoder:
     """The worker's encoder for a vocabulary file."""
