@@ -12,7 +12,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ORDERS = (1, 2, 3)
@@ -24,7 +25,7 @@ UNKNOWN = "und"
 PREDICTION = "lang_pred string, score double"
 
 
-def held_out(id_col: str, parts: int, rest: int) -> F.Column:
+def held_out(id_col: str, parts: int, rest: int) -> Column:
     """Whether a row belongs to the part of all ids that no model learns from."""
     return F.crc32(F.col(id_col).cast("string").cast("binary")) % parts == rest
 
@@ -119,28 +120,24 @@ def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_i
     return fit_languages([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
-def with_language(df: DataFrame, model: LanguageModel | None, text_col: str = "text") -> DataFrame:
-    """``df`` with ``lang_pred`` and ``score`` for every whole text.
+def language_of(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
+    """A struct of ``lang_pred`` and ``score`` for a whole text.
 
     A NULL text, one without a letter, and any text without a model is ``und`` with score 0.
+    A score near 0 means that the text is like none of the learned languages.
     """
-    shared = df.sparkSession.sparkContext.broadcast(model)
+    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
+    if model is None:
+        return unknown
+    shared = spark.sparkContext.broadcast(model)
 
     @F.pandas_udf(PREDICTION)
-    def predict(texts):
-        import pandas as pd
-
+    def predict(texts: pd.Series) -> pd.DataFrame:
         names, scores = shared.value.predict(texts.tolist())
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
-    unknown = F.struct(F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"))
-    if model is None:
-        found = unknown
-    else:
-        has_letter = F.coalesce(F.col(text_col).rlike(r"\p{L}"), F.lit(False))
-        found = F.when(has_letter, predict(F.coalesce(F.col(text_col), F.lit("")))).otherwise(unknown)
-    return df.withColumn("_found", found).withColumns(
-        {"lang_pred": F.col("_found.lang_pred"), "score": F.col("_found.score")}).drop("_found")
+    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    return F.when(has_letter, predict(F.coalesce(text, F.lit("")))).otherwise(unknown)
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:
@@ -148,4 +145,5 @@ def document_languages(spark, sf_dir: str) -> DataFrame:
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
         "doc_id", "text", "lang", held_out("doc_id", 5, 0).alias("held_out"))
     model = learn_languages(docs.where(~F.col("held_out")))
-    return with_language(docs.select("doc_id", "text", "held_out"), model).drop("text")
+    found = docs.select("doc_id", "held_out", language_of(spark, model, F.col("text")).alias("found"))
+    return found.select("doc_id", "held_out", "found.lang_pred", "found.score")

@@ -113,14 +113,11 @@ def _spans(rule: Rule, order: int) -> Column:
     return F.when(F.size(f"all_{rule.kind}") > 0, F.filter(found, lambda s: s["length"] >= rule.least)).otherwise(none)
 
 
-def with_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, text, spans: every row of ``df`` with the secrets in its whole text.
-
-    A span has start, end (exclusive, in code points), rank (the rule's place) and kind,
-    ordered by start and rank. A rule's matches don't overlap, those of different rules may.
-    A NULL text counts as empty. ``id_col`` must be unique.
-    """
-    docs = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+def _searched(df: DataFrame, rules: tuple[Rule, ...], id_col: str, text_col: str) -> DataFrame:
+    """id, text, spans, and the other columns of ``df`` in ``rest``."""
+    others = [F.col(f"`{c}`") for c in df.columns if c not in (id_col, text_col)]
+    docs = df.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"),
+                     F.struct(*others).alias("rest"))
     queries = {r.kind: q for r in rules if all(q := mandatory_trigrams(r.pattern))}
     if queries:
         docs = docs.join(stored(_candidates(docs, queries), "secret_candidates"), "id", "left")
@@ -129,13 +126,23 @@ def with_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "
         found = F.regexp_extract_all("text", F.lit(rule.search), F.lit(0))
         return F.when(F.col(f"may_{rule.kind}"), found) if rule.kind in queries else found
 
-    docs = docs.select("id", "text", *[F.coalesce(searched(r), F.array().cast("array<string>")).alias(f"all_{r.kind}") for r in rules])
+    docs = docs.select("id", "text", "rest", *[F.coalesce(searched(r), F.array().cast("array<string>")).alias(f"all_{r.kind}") for r in rules])
     spans = F.array_sort(F.concat(*[_spans(r, i) for i, r in enumerate(rules)]))
-    return docs.select("id", "text", spans.alias("spans"))
+    return docs.select("id", "text", "rest", spans.alias("spans"))
+
+
+def with_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """id, text, spans: every row of ``df`` with the secrets in its whole text.
+
+    A span has start, end (exclusive, in code points), rank (the rule's place) and kind,
+    ordered by start and rank. A rule's matches don't overlap, those of different rules may.
+    A NULL text counts as empty. ``id_col`` must be unique, but for exact repeats of a row.
+    """
+    return _searched(df, rules, id_col, text_col).select("id", "text", "spans")
 
 
 def without_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """id, text: the texts in which ``[kind]`` stands for each secret; overlapping ones become one."""
+    """``df`` with ``[kind]`` for each secret in its texts; overlapping ones become one."""
     start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
     def cut(state: Column, span: Column) -> Column:
@@ -148,7 +155,9 @@ def without_secrets(df: DataFrame, rules: tuple[Rule, ...] = RULES, id_col: str
         return F.concat(state["out"], F.substring("text", state["at"] + 1, F.length("text")))
 
     clean = F.when(F.size("spans") == 0, F.col("text")).otherwise(F.aggregate("spans", start, cut, rest))
-    return with_secrets(df, rules, id_col, text_col).select("id", clean.alias("text"))
+    columns = {id_col: F.col("id"), text_col: clean}
+    return _searched(df, rules, id_col, text_col).select(
+        *[columns.get(c, F.col(f"rest.`{c}`")).alias(c) for c in df.columns])
 
 
 def document_secrets(spark, sf_dir: str) -> DataFrame:
