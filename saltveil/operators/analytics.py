@@ -95,7 +95,8 @@ def top_customers_by_revenue(customers: DataFrame, valued_orders: DataFrame, k:
                              by: str = "name") -> DataFrame:
     """Highest revenue per ``by``, refunds included; ties by ``by`` ascending.
 
-    Lines are summed per order and orders per customer before the join
+    ``valued_orders`` are the orders with a line: a name without any is left
+    out, one whose lines have no amount has NULL revenue. Lines are summed per order and orders per customer before the join
     with customers, so the customer join sees one row per customer.
     """
     cust = distinct_customers(customers).select("customer_id", by)
@@ -157,9 +158,10 @@ def monthly_revenue_by_region(curated_cust: DataFrame, lines: DataFrame) -> Data
             .groupBy("region", "month").agg(F.sum("amount").cast(REVENUE).alias("revenue")))
 
 
-def refund_rate_by_category(lines: DataFrame) -> DataFrame:
-    agg = lines.groupBy("category").agg(
-        F.count(F.lit(1)).alias("n_lines"),
+def refund_rate_by_category(summed_lines: DataFrame) -> DataFrame:
+    """Lines, revenue and refunded share per category, from lines summed per order and category."""
+    agg = summed_lines.groupBy("category").agg(
+        F.sum("n_lines").alias("n_lines"),
         F.sum("amount").cast(REVENUE).alias("revenue_all"),
         F.sum(F.when(F.col("status") == "refunded", F.col("amount"))).cast(REVENUE).alias("revenue_refunded"))
     share = (F.when(F.col("revenue_all").isNull() | (F.col("revenue_all") == 0), F.lit(None))

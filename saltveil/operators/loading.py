@@ -10,55 +10,59 @@ the loaded tables, so a line of a rejected order is rejected too.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from saltveil.operators.common import one_row_of_counts, union_all
+from saltveil.operators.common import union_all
 from saltveil.operators.orders import current_orders
 from saltveil.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from saltveil.sources.sinks import current_version, new_version, promote
-from saltveil.sources.tables import conform
+from saltveil.session import ensure_checkpoint_dir
+from saltveil.sources.tables import conform_strict
 
 
 def loaded_table(spark: SparkSession, out_root: str, name: str, quarantine: bool = False) -> DataFrame:
-    """A table of the latest completed load under ``out_root``."""
+    """The accepted rows of a table of the latest completed load, or its rejected rows.
+
+    Rejected rows have a ``reason``, and ``copies`` if equal ones were rejected together.
+    """
     run = current_version(spark, out_root)
     if run is None:
         raise FileNotFoundError(f"no completed load under {out_root}")
-    return spark.read.parquet(f"{run}/{'quarantine' if quarantine else 'loaded'}/{name}")
+    return _side(spark, f"{run}/{name}", accepted=not quarantine)
 
 
-def _required_reason(columns) -> F.Column:
-    """The first required column that is NULL, as a rejection reason."""
-    reason = F.lit(None).cast("string")
-    for c in reversed(list(columns)):
-        reason = F.when(F.col(c).isNull(), F.lit(f"null {c}")).otherwise(reason)
-    return reason
+def _side(spark: SparkSession, path: str, accepted: bool) -> DataFrame:
+    rows = spark.read.parquet(path).where(F.col("accepted") == int(accepted)).drop("accepted")
+    return rows.drop("reason", "copies") if accepted else rows
 
 
-def _split(df: DataFrame, reason: F.Column, columns, loaded_path: str, quarantine_path: str) -> DataFrame:
-    """Write accepted rows and rejected rows (with their reason) in the declared
-    columns; return the accepted rows as written.
+def _typed(df: DataFrame, schema: T.StructType, table: str) -> DataFrame:
+    """The declared columns in their declared types; NULLs are left to the row checks."""
+    return conform_strict(df, T.StructType([T.StructField(f.name, f.dataType) for f in schema.fields]), table)
 
-    The tagged rows are persisted (memory, spilling to disk) for the two
-    writes, so the table is read and validated once; a lost block is
-    recomputed from lineage.
-    """
-    tagged = df.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (tagged.where(F.col("_reason").isNotNull())
-         .select(*columns, F.col("_reason").alias("reason"))
-         .write.parquet(quarantine_path))
-        tagged.where(F.col("_reason").isNull()).select(*columns).write.parquet(loaded_path)
-    finally:
-        tagged.unpersist()
-    return df.sparkSession.read.parquet(loaded_path)
+
+def _required_reason(columns) -> Column:
+    """The first required column that is NULL, as a rejection reason."""
+    return F.coalesce(*[F.when(F.col(c).isNull(), F.lit(f"null {c}")) for c in columns])
+
+
+def _write(df: DataFrame, reason: Column, path: str) -> DataFrame:
+    """Write all rows once, parted into accepted and rejected ones; return the accepted."""
+    (df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull().cast("int"))
+     .select([c for c in dict.fromkeys([*df.columns, "reason", "accepted"]) if not c.startswith("_")])
+     .write.partitionBy("accepted").parquet(path))
+    return _side(df.sparkSession, path, accepted=True)
 
 
 def _flag_missing(df: DataFrame, col: str, parent: DataFrame, flag: str) -> DataFrame:
-    """Add ``flag``: true when the non-NULL ``col`` matches no parent key."""
-    keys = parent.select(col).distinct().withColumn("_known", F.lit(True))
+    """Add ``flag``: true when the non-NULL ``col`` matches no parent key.
+
+    Parent keys are checkpointed, so that Spark can split the rows of a hot key, or
+    of NULL, over several tasks.
+    """
+    keys = parent.select(col).distinct().withColumn("_known", F.lit(True)).checkpoint()
     return (df.join(keys, col, "left")
             .withColumn(flag, F.col(col).isNotNull() & F.col("_known").isNull())
             .drop("_known"))
@@ -67,69 +71,62 @@ def _flag_missing(df: DataFrame, col: str, parent: DataFrame, flag: str) -> Data
 def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
     """Load customers, products, orders and lines into ``out_root``.
 
-    Each run writes ``loaded/<table>`` and ``quarantine/<table>`` into a new
-    version folder and promotes it when all four tables are written, so a
-    rerun replaces the loaded tables (readers follow ``loaded_table``) and
-    never appends to them. Returns one row of counts per table: table_name,
-    rows_read, rows_loaded, rows_rejected, rows_collapsed.
+    Each run writes every table once into a new version folder, parted into
+    accepted and rejected rows, and promotes it when all four are written. So a
+    rerun replaces the loaded tables (readers follow ``loaded_table``) and never
+    appends to them. A value that does not fit its declared type fails the load.
+    Returns one row of counts per table: table_name, rows_read, rows_loaded,
+    rows_rejected, rows_collapsed.
     """
-    loaded = {}
+    ensure_checkpoint_dir(spark)
     run = new_version(out_root)
-    paths = {t: (f"{run}/loaded/{t}", f"{run}/quarantine/{t}")
-             for t in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")}
 
     # Customers: exact repeats collapse; differing rows of one id are all rejected.
-    cust = conform(raw["shop_customers"], CUSTOMERS).distinct()
+    cust = _typed(raw["shop_customers"], CUSTOMERS, "shop_customers").distinct()
     conflicts = (cust.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_versions"))
                  .where(F.col("_versions") > 1).select("customer_id", F.lit(True).alias("_conflict")))
     cust = cust.join(conflicts, "customer_id", "left")
-    reason = F.coalesce(_required_reason(CUSTOMERS.fieldNames()),
+    reason = F.coalesce(_required_reason([c for c in CUSTOMERS.fieldNames() if c != "phone"]),
                         F.when(F.col("_conflict"), F.lit("conflicting rows for customer_id")))
-    loaded["shop_customers"] = _split(cust, reason, CUSTOMERS.fieldNames(), *paths["shop_customers"])
+    customers = _write(cust, reason, f"{run}/shop_customers")
 
     # Products: required columns only.
-    prod = conform(raw["shop_products"], PRODUCTS)
-    loaded["shop_products"] = _split(prod, _required_reason(PRODUCTS.fieldNames()), PRODUCTS.fieldNames(),
-                                     *paths["shop_products"])
+    products = _write(_typed(raw["shop_products"], PRODUCTS, "shop_products"),
+                      _required_reason(PRODUCTS.fieldNames()), f"{run}/shop_products")
 
     # Orders: the current version of each order, then required columns and customer.
-    orders = current_orders(conform(raw["shop_orders"], ORDERS))
-    orders = _flag_missing(orders, "customer_id", loaded["shop_customers"], "_no_customer")
-    required = [c for c in ORDERS.fieldNames() if c != "notes"]
-    reason = F.coalesce(_required_reason(required),
+    orders = current_orders(_typed(raw["shop_orders"], ORDERS, "shop_orders"))
+    orders = _flag_missing(orders, "customer_id", customers, "_no_customer")
+    reason = F.coalesce(_required_reason([c for c in ORDERS.fieldNames() if c != "notes"]),
                         F.when(F.col("_no_customer"), F.lit("unknown customer_id")))
-    loaded["shop_orders"] = _split(orders, reason, ORDERS.fieldNames(), *paths["shop_orders"])
+    accepted = _write(orders, reason, f"{run}/shop_orders")
 
-    # Lines: required columns, order and product; then lines of one key merge.
-    items = conform(raw["shop_order_items"], ORDER_ITEMS)
-    items = _flag_missing(items, "order_id", loaded["shop_orders"], "_no_order")
-    items = _flag_missing(items, "product_id", loaded["shop_products"], "_no_product")
+    # Lines: required columns, order and product; then accepted lines of one key merge.
+    items = _typed(raw["shop_order_items"], ORDER_ITEMS, "shop_order_items")
+    items = _flag_missing(items, "order_id", accepted, "_no_order")
+    items = _flag_missing(items, "product_id", products, "_no_product")
     reason = F.coalesce(_required_reason(ORDER_ITEMS.fieldNames()),
                         F.when(F.col("_no_order"), F.lit("unknown order_id")),
                         F.when(F.col("_no_product"), F.lit("unknown product_id")))
-    tagged = items.withColumn("_reason", reason).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        (tagged.where(F.col("_reason").isNotNull())
-         .select(*ORDER_ITEMS.fieldNames(), F.col("_reason").alias("reason"))
-         .write.parquet(paths["shop_order_items"][1]))
-        merged = (tagged.where(F.col("_reason").isNull())
-                  .groupBy("order_id", "product_id")
-                  .agg(F.sum("quantity").cast("int").alias("quantity")))
-        merged.write.parquet(paths["shop_order_items"][0])
-    finally:
-        tagged.unpersist()
+    # Equal rejected lines stay apart from others by their quantity, and are counted.
+    own = F.when(F.col("reason").isNotNull(), F.col("quantity"))
+    merged = (items.withColumn("reason", reason).groupBy("order_id", "product_id", "reason", own.alias("_own"))
+              .agg(F.when(F.col("reason").isNull(), F.sum("quantity")).otherwise(F.col("_own")).cast("int").alias("quantity"),
+                   F.count("*").alias("copies"))
+              .select("order_id", "product_id", "quantity", "reason", "copies"))
+    _write(merged, F.col("reason"), f"{run}/shop_order_items")
 
     promote(spark, out_root, run, "loaded")
-    reports = []
-    for table, (lp, qp) in paths.items():
-        written = spark.read.parquet(lp)
-        quarantined = spark.read.parquet(qp)
-        counts = one_row_of_counts({
-            "rows_read": raw[table].agg(F.count(F.lit(1))),
-            "rows_loaded": written.agg(F.count(F.lit(1))),
-            "rows_rejected": quarantined.agg(F.count(F.lit(1))),
-        })
-        reports.append(counts.select(
-            F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected",
-            (F.col("rows_read") - F.col("rows_loaded") - F.col("rows_rejected")).alias("rows_collapsed")))
-    return union_all(reports)
+    return union_all([_counts(raw[table], f"{run}/{table}", table)
+                      for table in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")])
+
+
+def _counts(raw: DataFrame, path: str, table: str) -> DataFrame:
+    written = raw.sparkSession.read.parquet(path)
+    copies = F.col("copies") if "copies" in written.columns else F.lit(1)
+    sides = written.select(F.lit(0).alias("read"), F.col("accepted").alias("loaded"),
+                           F.when(F.col("accepted") == 0, copies).otherwise(0).alias("rejected"))
+    read = raw.agg(F.count(F.lit(1)).alias("read")).select("read", F.lit(0).alias("loaded"), F.lit(0).alias("rejected"))
+    total = union_all([sides, read]).agg(*[F.sum(c).cast("bigint").alias(f"rows_{c}") for c in ("read", "loaded", "rejected")])
+    return total.select(F.lit(table).alias("table_name"), "rows_read", "rows_loaded", "rows_rejected",
+                        (F.col("rows_read") - F.col("rows_loaded") - F.col("rows_rejected")).alias("rows_collapsed"))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from saltveil.functions import line_amount
+from saltveil.session import ensure_checkpoint_dir
 
 
 def latest_per_key(df: DataFrame, key, order_by) -> DataFrame:
@@ -62,14 +63,31 @@ def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def order_lines(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """One row per line whose order and product exist, with its current order."""
-    cur = current_orders(orders).select("order_id", "customer_id", "order_date", "status")
+    """One row per line whose order and product exist, with its current order.
+
+    Current orders are checkpointed, so that Spark can split the lines of an
+    order that holds very many.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    cur = current_orders(orders).select("order_id", "customer_id", "order_date", "status").checkpoint()
     lines = priced_lines(items, products)
     return (lines.join(cur, "order_id", "inner")
             .select("order_id", "product_id", "customer_id", "order_date", "status",
                     "product_name", "category", "quantity", "unit_price", "amount"))
 
 
+def summed_lines(orders: DataFrame, items: DataFrame, products: DataFrame, *by: str) -> DataFrame:
+    """Amount, quantity and n_lines per order and ``by`` (product columns), with the current order.
+
+    Totals over orders can start from these rows as from single lines. Summing
+    first leaves one row per order and group to join, however many lines an order has.
+    """
+    cur = current_orders(orders).select("order_id", "customer_id", "order_date", "status")
+    sums = (priced_lines(items, products).groupBy("order_id", *by)
+            .agg(F.sum("amount").alias("amount"), F.sum("quantity").alias("quantity"), F.count("*").alias("n_lines")))
+    return sums.join(cur, "order_id")
+
+
 def order_values(items: DataFrame, products: DataFrame) -> DataFrame:
     """Summed line amounts per order_id, aggregated before any join with orders.
 
@@ -82,14 +100,22 @@ def order_values(items: DataFrame, products: DataFrame) -> DataFrame:
             .agg(F.sum("amount").alias("order_value")))
 
 
-def orders_with_value(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
-    """Current orders with their value; orders without priced lines keep a NULL value."""
-    return current_orders(orders).join(order_values(items, products), "order_id", "left")
+def orders_with_value(orders: DataFrame, items: DataFrame, products: DataFrame, lines_only: bool = False) -> DataFrame:
+    """Current orders with their value.
+
+    Orders without priced lines have a NULL value, or are left out with ``lines_only``.
+    """
+    return current_orders(orders).join(order_values(items, products), "order_id", "inner" if lines_only else "left")
 
 
 def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
-    """Inner join of current orders with their (deduplicated) customers."""
-    c = distinct_customers(customers).select("customer_id", "name", "region")
+    """Inner join of current orders with their (deduplicated) customers.
+
+    Customers are checkpointed, so that Spark can split the orders of a
+    customer who places very many.
+    """
+    ensure_checkpoint_dir(orders.sparkSession)
+    c = distinct_customers(customers.select("customer_id", "name", "region")).checkpoint()
     return (current_orders(orders).join(c, "customer_id", "inner")
             .select("order_id", "customer_id", "name", "region", "order_date", "status"))
 

@@ -3,10 +3,10 @@ and personal data embedded in free text."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.operators.common import union_all
+from saltveil.session import ensure_checkpoint_dir
 
 # Patterns of an email address and of a phone number inside free text.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -15,9 +15,8 @@ PHONE_PATTERN = r"\+?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
 # Generalisation levels for dates, finest first.
 DATE_LEVELS = ("day", "week", "month", "quarter", "year")
 
-# Largest number of customer emails without an '@' matched by direct
-# containment; more than this is refused rather than shipped to every task.
-MAX_UNANCHORED_EMAILS = 10_000
+# Texts are cut into pieces of this many characters to look for emails without '@'.
+PIECE = 256
 
 
 def small_groups(df: DataFrame, keys, k: int) -> DataFrame:
@@ -40,96 +39,89 @@ def generalize_dates(df: DataFrame, group_col: str, date_col: str, k: int,
     holds at least ``k`` rows; if even a year fails, rows of small year
     buckets are suppressed.
 
-    Each row is expanded once per level and bucket sizes come from one
-    aggregation, so the choice of level never brings a group to one task.
+    Levels are chosen from the counts per group and day, which are few; each
+    row then gets its one bucket. The chosen level and the small years of a
+    group travel with it as one row.
     """
     levels = F.array(*[F.struct(F.lit(i).alias("lvl"), _bucket(name, F.col(date_col)).alias("bucket"))
                        for i, name in enumerate(DATE_LEVELS)])
-    expanded = df.select(id_col, group_col, F.inline(levels))
-    sizes = expanded.groupBy(group_col, "lvl", "bucket").agg(F.count(F.lit(1)).alias("size"))
-    ok = (sizes.groupBy(group_col, "lvl").agg(F.min("size").alias("smallest"))
-          .where(F.col("smallest") >= k)
-          .groupBy(group_col).agg(F.min("lvl").alias("chosen")))
+    days = df.groupBy(group_col, date_col).agg(F.count("*").alias("n"))
+    sizes = days.select(group_col, "n", F.inline(levels)).groupBy(group_col, "lvl", "bucket").agg(F.sum("n").alias("size"))
     year = len(DATE_LEVELS) - 1
-    g = F.col(group_col)
-    chosen = (expanded.join(ok.withColumnRenamed(group_col, "_g"), g.eqNullSafe(F.col("_g")), "left")
-              .drop("_g")
-              .where(F.col("lvl") == F.coalesce(F.col("chosen"), F.lit(year))))
-    sized = chosen.join(sizes.withColumnRenamed(group_col, "_g").withColumnRenamed("lvl", "_l")
-                        .withColumnRenamed("bucket", "_b"),
-                        g.eqNullSafe(F.col("_g")) & (F.col("lvl") == F.col("_l"))
-                        & F.col("bucket").eqNullSafe(F.col("_b")), "left")
-    suppressed = F.col("chosen").isNull() & (F.col("size") < k)
+    per_level = sizes.groupBy(group_col, "lvl").agg(
+        F.min("size").alias("smallest"), F.collect_set(F.when(F.col("size") < k, F.struct("bucket"))).alias("small"))
+    chosen = (per_level.groupBy(F.col(group_col).alias("_g"))
+              .agg(F.min(F.when(F.col("smallest") >= k, F.col("lvl"))).alias("chosen"),
+                   F.max_by("small", "lvl").alias("small_years")))
+    rows = (df.select(id_col, group_col, date_col)
+            .join(chosen, F.col(group_col).eqNullSafe(F.col("_g")))
+            .withColumn("lvl", F.coalesce("chosen", F.lit(year))))
+    bucket = F.element_at(levels, F.col("lvl") + 1)["bucket"]
+    suppressed = F.col("chosen").isNull() & F.array_contains("small_years", F.struct(bucket.alias("bucket")))
     level_name = F.element_at(F.array(*[F.lit(n) for n in DATE_LEVELS]), F.col("lvl") + 1)
-    return sized.select(id_col, group_col,
-                        F.when(suppressed, F.lit("suppressed")).otherwise(level_name).alias("level"),
-                        F.when(suppressed, F.lit(None).cast("date")).otherwise(F.col("bucket")).alias("signup_bucket"))
-
-
-def _email_parts(emails: DataFrame) -> DataFrame:
-    """Distinct trimmed, lower-cased emails split at their first '@'."""
-    e = F.lower(F.trim(F.col(emails.columns[0])))
-    norm = emails.select(e.alias("email")).where(F.col("email").isNotNull()).distinct()
-    return norm.select("email",
-                       F.substring_index("email", "@", 1).alias("local"),
-                       F.instr("email", "@").alias("at"))
+    return rows.select(id_col, group_col,
+                       F.when(suppressed, F.lit("suppressed")).otherwise(level_name).alias("level"),
+                       F.when(suppressed, F.lit(None).cast("date")).otherwise(bucket).alias("signup_bucket"))
+
+
+def _around_signs(low: DataFrame, emails: DataFrame) -> DataFrame:
+    """text_id, email: what stands around each '@' of a text, cut at the lengths that emails have."""
+    at = F.instr("email", "@")
+    shapes = emails.where(at > 0).select(
+        (at - 1).alias("before"), (F.length("email") - at).alias("after"),
+        F.regexp_count("email", F.lit("@")).alias("signs")).distinct().collect()
+    if not shapes:
+        return emails.limit(0).select(F.lit(0).alias("text_id"), "email")
+    most = {name: max(getattr(s, name) for s in shapes) for name in ("before", "after", "signs")}
+    pieces = F.split("t", "@", -1)
+    # An email's first '@' follows a part without one; its rest may hold more.
+    around = F.transform(F.sequence(F.lit(1), F.size("pieces") - 1), lambda i: F.struct(
+        F.right(F.get("pieces", i - 1), F.lit(most["before"])).alias("left"),
+        F.left(F.concat_ws("@", F.transform(F.slice("pieces", i + 1, most["signs"]),
+                                            lambda x: F.left(x, F.lit(most["after"])))), F.lit(most["after"])).alias("right")))
+    signs = (low.where(F.contains("t", F.lit("@"))).select("text_id", pieces.alias("pieces"))
+             .select("text_id", F.inline(around)))
+    cuts = F.array(*[F.struct(F.lit(b).alias("before"), F.lit(a).alias("after"))
+                     for b, a in sorted({(s.before, s.after) for s in shapes})])
+    return (signs.select("text_id", "left", "right", F.inline(cuts))
+            .where((F.length("left") >= F.col("before")) & (F.length("right") >= F.col("after")))
+            .select("text_id", F.concat(F.expr("right(left, before)"), F.lit("@"), F.expr("left(right, after)")).alias("email")))
+
+
+def _anywhere(low: DataFrame, emails: DataFrame) -> DataFrame:
+    """text_id, email: all parts of a text as long as an email without '@' is."""
+    lengths = [r.n for r in emails.where(~F.contains("email", F.lit("@")) & (F.col("email") != ""))
+               .select(F.length("email").alias("n")).distinct().orderBy("n").collect()]
+    if not lengths:
+        return emails.limit(0).select(F.lit(0).alias("text_id"), "email")
+    last = F.floor((F.length("t") - 1) / PIECE).cast("int")
+    pieces = F.transform(F.sequence(F.lit(0), last),
+                         lambda i: F.substring("t", i * PIECE + 1, F.lit(PIECE + lengths[-1] - 1)))
+    return (low.where(F.length("t") >= lengths[0]).select("text_id", F.explode(pieces).alias("piece"))
+            .select("text_id", "piece", F.explode(F.sequence(F.lit(1), F.lit(PIECE))).alias("start"))
+            .select("text_id", "piece", "start", F.explode(F.array(*map(F.lit, lengths))).alias("n"))
+            .where(F.col("start") + F.col("n") - 1 <= F.length("piece"))
+            .select("text_id", F.substring("piece", F.col("start"), F.col("n")).alias("email")))
 
 
 def texts_containing(texts: DataFrame, emails: DataFrame) -> DataFrame:
     """Ids of texts that contain, case-insensitively, one of the emails.
 
-    Exact substring containment without pairing every text with every email:
-    an occurrence of ``local@rest`` puts ``local`` (which holds no '@')
-    directly before some '@' of the text. Each '@' of a text yields the
-    suffixes of the text before it, up to the longest local part, and these
-    meet the emails' local parts in an equi-join; a match is confirmed by
-    comparing the text after the '@' with the rest of the email. Emails
-    without an '@' are few by nature; a size-checked list of them is tested
-    by direct containment within each text's row.
+    Texts are cut where an email could stand, at the lengths that emails have,
+    and these candidates are joined with the emails as wholes. So a text meets
+    only the emails that it holds, however many share a part.
 
     ``texts`` has columns ``text_id`` and ``text``; ``emails`` one column.
     """
-    parts = _email_parts(emails)
-    stats = parts.agg(F.max(F.when(F.col("at") > 0, F.length("local"))).alias("max_local"),
-                      F.count_if(F.col("at") == 0).alias("unanchored"),
-                      F.count_if(F.col("email") == "").alias("empty")).first()
+    ensure_checkpoint_dir(texts.sparkSession)
+    email = F.lower(F.trim(F.col(emails.columns[0]))).alias("email")
+    known = emails.select(email).where(F.col("email").isNotNull()).distinct().checkpoint()
     low = texts.select("text_id", F.lower(F.col("text")).alias("t")).where(F.col("t").isNotNull())
-    found = []
-    if stats.empty:
+    if not known.where(F.col("email") == "").isEmpty():
         # The empty string is contained in every text.
-        found.append(low.select("text_id"))
-    if stats.max_local is not None:
-        max_local = int(stats.max_local)
-        # Pieces between '@'s; each piece but the last is followed by an '@'
-        # whose 1-based position is the running length of the text so far.
-        # The window groups one text's pieces, bounded by that text's length.
-        pieces = (low.where(F.instr("t", "@") > 0)
-                  .select("text_id", "t", F.posexplode(F.split("t", "@", -1)).alias("i", "before"))
-                  .withColumn("_n", F.size(F.split("t", "@", -1))))
-        per_text = Window.partitionBy("text_id").orderBy("i").rowsBetween(Window.unboundedPreceding, 0)
-        ats = (pieces.withColumn("at", F.sum(F.length("before") + 1).over(per_text))
-               .where(F.col("i") < F.col("_n") - 1)
-               .select("text_id", "t", "at", "before"))
-        suffix_len = F.sequence(F.lit(0), F.least(F.length("before"), F.lit(max_local)))
-        cands = (ats.select("text_id", "t", "at", "before", F.explode(suffix_len).alias("n"))
-                 .select("text_id", "t", "at",
-                         F.expr("substring(before, length(before) - n + 1, n)").alias("local")))
-        anchored = parts.where(F.col("at") > 0).select(
-            "local", F.expr("substring(email, at + 1)").alias("rest"))
-        hits = (cands.join(anchored, "local", "inner")
-                .where(F.expr("substring(t, at + 1, length(rest)) = rest"))
-                .select("text_id"))
-        found.append(hits)
-    if stats.unanchored:
-        if stats.unanchored > MAX_UNANCHORED_EMAILS:
-            raise ValueError(f"{stats.unanchored} emails without '@' exceed the checked bound")
-        # A size-checked list, tested inside each text's own row: no join.
-        plain = [r.email for r in parts.where((F.col("at") == 0) & (F.col("email") != "")).collect()]
-        listed = F.array(*[F.lit(e) for e in plain])
-        found.append(low.where(F.exists(listed, lambda e: F.contains(F.col("t"), e))).select("text_id"))
-    if not found:
-        return low.select("text_id").where(F.lit(False))
-    return union_all(found).distinct()
+        return low.select("text_id").distinct()
+    candidates = _around_signs(low, known).unionAll(_anywhere(low, known))
+    return candidates.join(known, "email", "left_semi").select("text_id").distinct()
 
 
 def embedded_pii(texts: DataFrame, table_name: str, column_name: str, customer_emails: DataFrame) -> DataFrame:

@@ -104,27 +104,21 @@ def status_transitions(orders: DataFrame) -> DataFrame:
 def profile_columns(tables: dict[str, DataFrame]) -> DataFrame:
     """table_name, column_name, data_type, n_rows, n_nulls, n_distinct per column.
 
-    One aggregate pass per table computes every column's statistics; the
-    values themselves never leave the aggregation.
+    Every column is grouped on its own, so no row is repeated per column, and
+    strings are told apart by their SHA-256, so no long text is shuffled.
     """
     parts = []
     for name, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("_n_rows")]
-        for i, f in enumerate(fields):
-            aggs.append(F.count_if(F.col(f.name).isNull()).alias(f"_nulls_{i}"))
-            aggs.append(F.count_distinct(F.col(f.name)).alias(f"_distinct_{i}"))
-        wide = df.agg(*aggs)
-        stats = F.array(*[
-            F.struct(F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
-                     F.lit(i).alias("position"),
-                     F.col(f"_nulls_{i}").cast("bigint").alias("n_nulls"),
-                     F.col(f"_distinct_{i}").cast("bigint").alias("n_distinct"))
-            for i, f in enumerate(fields)])
-        parts.append(wide.select(F.lit(name).alias("table_name"), F.col("_n_rows").alias("n_rows"),
-                                 F.inline(stats))
-                     .select("table_name", "column_name", "data_type",
-                             F.col("n_rows").cast("bigint").alias("n_rows"), "n_nulls", "n_distinct"))
+        for f in df.schema.fields:
+            column = F.col(f"`{f.name}`")
+            value = F.unhex(F.sha2(column.cast("binary"), 256)) if f.dataType == T.StringType() else column
+            counts = df.select(value.alias("v")).groupBy("v").agg(F.count("*").alias("n"))
+            parts.append(counts.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+                F.coalesce(F.sum(F.when(F.col("v").isNull(), F.col("n"))), F.lit(0)).alias("n_nulls"),
+                F.count("v").alias("n_distinct"),
+            ).select(F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"),
+                     F.lit(f.dataType.simpleString()).alias("data_type"), "n_rows", "n_nulls", "n_distinct"))
     return union_all(parts)
 
 

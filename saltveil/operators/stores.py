@@ -9,10 +9,12 @@ from saltveil.operators import masking as M
 from saltveil.operators.orders import latest_per_key
 from saltveil.operators.vault import sync_salts, unsalted
 from saltveil.sources.schemas import CUSTOMERS
-from saltveil.sources.sinks import GEN, append_generation, insert_if_absent, read_upserted, write_version
+from saltveil.sources.sinks import (GEN, append_generation, compact, current_version, insert_if_absent,
+                                    last_generation, new_version, promote, read_upserted, write_version)
 
 CUSTOMER_COLUMNS = CUSTOMERS.fieldNames()
-
+#: Merges whose leftovers a reader has to rank before the table is written anew.
+MERGES_BEFORE_COMPACTION = 20
 
 
 def customer_precedence():
@@ -60,14 +62,34 @@ def current_customers(spark: SparkSession, table_path: str) -> DataFrame:
     return read_upserted(spark, table_path, "customer_id", customer_precedence()).select(*CUSTOMER_COLUMNS)
 
 
-def upsert_orders(spark: SparkSession, table_path: str, batch: DataFrame) -> DataFrame:
-    """Merge order rows into the current-orders table; the latest arrival wins."""
-    append_generation(batch, table_path)
-    return current_stored_orders(spark, table_path)
-
+def upsert_orders(spark: SparkSession, root: str, batch: DataFrame) -> DataFrame:
+    """Merge order rows into the current-orders table at ``root``; the latest arrival wins.
 
-def current_stored_orders(spark: SparkSession, table_path: str) -> DataFrame:
-    return read_upserted(spark, table_path, "order_id", order_precedence())
+    Only rows later than the stored ones are added, so merging a batch again adds
+    nothing. After MERGES_BEFORE_COMPACTION merges the table is written anew
+    with one row per order, as a new version.
+    """
+    path = current_version(spark, root)
+    latest = latest_per_key(batch.where(F.col("order_id").isNotNull()), "order_id", order_precedence()[0])
+    if path is None:
+        path = new_version(root)
+        append_generation(latest, path)
+        promote(spark, root, path)
+        return current_stored_orders(spark, root)
+    known = (spark.read.parquet(path).groupBy("order_id").agg(F.max("received_at").alias("_stored"))
+             .withColumnRenamed("order_id", "_id"))
+    newer = latest.join(known, F.col("order_id") == F.col("_id"), "left").where(
+        F.col("_stored").isNull() | (F.col("received_at") > F.col("_stored"))).drop("_id", "_stored")
+    append_generation(newer, path)
+    if last_generation(spark, path) >= MERGES_BEFORE_COMPACTION:
+        target = new_version(root)
+        compact(spark, path, "order_id", order_precedence(), target)
+        promote(spark, root, target)
+    return current_stored_orders(spark, root)
+
+
+def current_stored_orders(spark: SparkSession, root: str) -> DataFrame:
+    return read_upserted(spark, current_version(spark, root), "order_id", order_precedence())
 
 
 class UnsaltedCustomersError(RuntimeError):
@@ -75,14 +97,14 @@ class UnsaltedCustomersError(RuntimeError):
 
 
 def refresh_curated_customers(spark: SparkSession, customers_path: str, feed: DataFrame,
-                              vault_path: str, curated_root: str) -> DataFrame:
+                              vault_path: str, curated_root: str, vault_base: DataFrame | None = None) -> DataFrame:
     """Apply the feed, salt new customers, and republish curated customers.
 
     The upserted table and the vault are written and read back before any
     hash is computed; publication is refused while any customer lacks a salt.
     """
     customers = upsert_customers(spark, table_path=customers_path, feed=feed)
-    vault = sync_salts(spark, customers, vault_path)
+    vault = sync_salts(spark, customers, vault_path, base=vault_base)
     if unsalted(customers, vault).limit(1).count():
         raise UnsaltedCustomersError("customers without a salt after the sync")
     return write_version(M.curated_customers(customers, vault), curated_root)

@@ -9,31 +9,26 @@ a lazy plan would draw new random salts on every evaluation.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.functions import is_lower_hex, secure_salt
 from saltveil.operators.common import one_row_of_counts
 from saltveil.sources.schemas import SALT_KEYS
+from saltveil.sources.sinks import read_or_empty
 
 
 class VaultError(RuntimeError):
     """The vault holds a repeated key after a sync."""
 
 
-def read_vault(spark: SparkSession, vault_path: str) -> DataFrame:
+def read_vault(spark: SparkSession, vault_path: str, base: DataFrame | None = None) -> DataFrame:
     """The stored vault; a vault that was never written is empty.
 
-    Only a missing path counts as empty: any other read error propagates,
-    because treating it as empty would re-salt every customer.
+    ``base`` holds salts kept elsewhere, which syncs never write or copy.
     """
-    try:
-        return spark.read.parquet(vault_path).select("customer_id", "salt")
-    except AnalysisException as e:
-        if (e.getCondition() or "") == "PATH_NOT_FOUND":
-            return spark.createDataFrame([], SALT_KEYS)
-        raise
+    stored = read_or_empty(spark, vault_path, SALT_KEYS).select("customer_id", "salt")
+    return stored if base is None else base.select("customer_id", "salt").unionAll(stored)
 
 
 def unsalted(entities: DataFrame, vault: DataFrame, key: str = "customer_id") -> DataFrame:
@@ -43,18 +38,21 @@ def unsalted(entities: DataFrame, vault: DataFrame, key: str = "customer_id") ->
 
 
 def sync_salts(spark: SparkSession, entities: DataFrame, vault_path: str,
-               key: str = "customer_id") -> DataFrame:
+               key: str = "customer_id", base: DataFrame | None = None) -> DataFrame:
     """Salt every entity without a salt; return the vault as written.
 
+    New salts go to ``vault_path`` only. An existing vault can stay where it
+    is as ``base``: its salts count as stored, and nothing is written to it.
+
     Raises VaultError when the written vault holds a key twice (a second
     concurrent writer); the vault must have a single writer.
     """
-    stored = read_vault(spark, vault_path)
+    stored = read_vault(spark, vault_path, base)
     new = (unsalted(entities, stored, key)
            .select(F.col(key).alias("customer_id"))
            .withColumn("salt", secure_salt(F.col("customer_id"))))
     new.write.mode("append").parquet(vault_path)
-    vault = read_vault(spark, vault_path)
+    vault = read_vault(spark, vault_path, base)
     repeated = vault.groupBy("customer_id").count().where(F.col("count") > 1).limit(1).count()
     if repeated:
         raise VaultError(f"salt vault {vault_path} holds a customer_id more than once")

@@ -22,6 +22,10 @@ def _lines(shop: Shop) -> DataFrame:
     return O.order_lines(shop.orders, shop.items, shop.products)
 
 
+def _summed(shop: Shop, *by: str) -> DataFrame:
+    return O.summed_lines(shop.orders, shop.items, shop.products, *by)
+
+
 def _valued(shop: Shop) -> DataFrame:
     return O.orders_with_value(shop.orders, shop.items, shop.products)
 
@@ -40,7 +44,7 @@ COUNT_ORDERS_SQL = "SELECT count(DISTINCT order_id) AS orders_visible FROM shop_
 
 def revenue_all_vs_completed(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue of all current orders and of completed ones, in one pass."""
-    return A.revenue_all_vs_completed(_lines(Shop(spark, base_dir)))
+    return A.revenue_all_vs_completed(_summed(Shop(spark, base_dir)))
 
 
 REVENUE_ALL_VS_COMPLETED_SQL = with_ctes(CURRENT_ORDERS, LINES) + """
@@ -74,7 +78,7 @@ FROM valued WHERE order_date >= DATE '2025-05-01' AND order_date < DATE '2025-06
 
 def category_revenue(spark: SparkSession, base_dir: str, statuses=("completed",)) -> DataFrame:
     """Revenue per product category from completed orders, highest first."""
-    rev = A.category_revenue(_lines(Shop(spark, base_dir)), statuses)
+    rev = A.category_revenue(_summed(Shop(spark, base_dir), "category"), statuses)
     return rev.orderBy(F.col("revenue").desc_nulls_last(), "category")
 
 
@@ -85,7 +89,7 @@ FROM lines WHERE status = 'completed' GROUP BY category"""
 
 def top_category_completed(spark: SparkSession, base_dir: str) -> DataFrame:
     """The category with the most completed revenue."""
-    return A.top_category(A.category_revenue(_lines(Shop(spark, base_dir))))
+    return A.top_category(A.category_revenue(_summed(Shop(spark, base_dir), "category")))
 
 
 TOP_COMPLETED_CATEGORY_SQL = with_ctes(CURRENT_ORDERS, LINES) + """
@@ -149,7 +153,8 @@ GROUP BY c.name ORDER BY orders DESC, c.name LIMIT 5"""
 def top_customers_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Top names by revenue, refunds included; namesakes merge."""
     shop = Shop(spark, base_dir)
-    return A.top_customers_by_revenue(shop.customers, _valued(shop), k)
+    valued = O.orders_with_value(shop.orders, shop.items, shop.products, lines_only=True)
+    return A.top_customers_by_revenue(shop.customers, valued, k)
 
 
 TOP_FIVE_NAMES_BY_REVENUE_SQL = with_ctes(CURRENT_ORDERS, LINES, VALUED) + """
@@ -215,7 +220,7 @@ FROM valued v JOIN cc ON cc.customer_id = v.customer_id GROUP BY cc.customer_id,
 def monthly_revenue_by_region(spark: SparkSession, base_dir: str) -> DataFrame:
     """Completed revenue per published region and order month."""
     shop = Shop(spark, base_dir)
-    return A.monthly_revenue_by_region(_curated_customers(shop), _lines(shop))
+    return A.monthly_revenue_by_region(_curated_customers(shop), _summed(shop))
 
 
 MONTHLY_COMPLETED_REVENUE_BY_REGION_SQL = with_ctes(CURRENT_ORDERS, LINES, CURATED_CUSTOMERS) + """
@@ -227,7 +232,7 @@ WHERE l.status = 'completed' GROUP BY 1, 2"""
 
 def refund_rate_by_category(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of each category's revenue that was refunded."""
-    return A.refund_rate_by_category(_lines(Shop(spark, base_dir)))
+    return A.refund_rate_by_category(_summed(Shop(spark, base_dir), "category"))
 
 
 REFUND_SHARE_PER_CATEGORY_SQL = with_ctes(CURRENT_ORDERS, LINES) + """
@@ -242,7 +247,7 @@ FROM (SELECT category, count(*) AS n_lines, CAST(sum(amount) AS DECIMAL(31,2)) A
 
 def product_sales_ranking(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products ranked by completed revenue, with units sold."""
-    return A.product_sales_ranking(_lines(Shop(spark, base_dir)))
+    return A.product_sales_ranking(_summed(Shop(spark, base_dir), "product_id", "product_name"))
 
 
 PRODUCT_SALES_RANKING_SQL = with_ctes(CURRENT_ORDERS, LINES) + """

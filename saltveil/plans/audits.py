@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saltveil.operators import audit as V
 from saltveil.operators import masking as M
 from saltveil.operators.analytics import REVENUE
-from saltveil.operators.orders import order_lines
+from saltveil.operators.orders import summed_lines
 from saltveil.operators.vault import unsalted
 from saltveil.plans.curated import curated_layer
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, LINES, with_ctes
@@ -142,7 +142,7 @@ FROM cc JOIN ct ON ct.email_hash = cc.email_hash"""
 def curated_revenue_reconciliation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue on raw tables against revenue reachable through curated customers."""
     shop = Shop(spark, base_dir)
-    per_customer = (order_lines(shop.orders, shop.items, shop.products)
+    per_customer = (summed_lines(shop.orders, shop.items, shop.products)
                     .groupBy("customer_id").agg(F.sum("amount").alias("amount")))
     raw_ids = shop.customers.select("customer_id").distinct().withColumn("_raw", F.lit(True))
     hashed = (curated_layer(shop)["shop_customers"].where(F.col("email_hash").isNotNull())

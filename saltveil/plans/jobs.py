@@ -41,7 +41,7 @@ SELECT ticket_id, row_number() OVER (ORDER BY opened_at, ticket_id) AS ticket_no
 LOADED_TABLE_COUNTS_SQL = """
 WITH cust AS (SELECT DISTINCT * FROM shop_customers),
 cust_ok AS (SELECT * FROM cust WHERE customer_id IS NOT NULL AND name IS NOT NULL AND email IS NOT NULL
-              AND region IS NOT NULL AND signup_date IS NOT NULL AND phone IS NOT NULL
+              AND region IS NOT NULL AND signup_date IS NOT NULL
               AND customer_id IN (SELECT customer_id FROM cust GROUP BY customer_id HAVING count(*) = 1)),
 prod_ok AS (SELECT * FROM shop_products WHERE product_id IS NOT NULL AND name IS NOT NULL
               AND category IS NOT NULL AND unit_price IS NOT NULL),

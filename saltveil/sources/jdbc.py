@@ -17,10 +17,14 @@ def slice_predicates(column: str, lower: int, upper: int, n: int) -> list[str]:
     """SQL predicates, one per slice, that partition every possible key exactly once."""
     if n < 1:
         raise ValueError("need at least one slice")
-    if n == 1 or upper <= lower:
-        return ["1 = 1"]
+    if n > 1 and upper <= lower:
+        # Bounds that span nothing say nothing about the keys, so remainders part them.
+        return [f"MOD({column}, {n}) = 0 OR {column} IS NULL",
+                *[f"MOD({column}, {n}) IN ({i}, {i - n})" for i in range(1, n)]]
     step = max(1, (upper - lower) // n)
     edges = [lower + i * step for i in range(1, n) if lower + i * step < upper]
+    if not edges:
+        return ["1 = 1"]
     preds = [f"{column} < {edges[0]} OR {column} IS NULL"]
     for lo, hi in zip(edges, edges[1:]):
         preds.append(f"{column} >= {lo} AND {column} < {hi}")

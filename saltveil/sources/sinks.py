@@ -16,7 +16,6 @@ table size, and merging the same rows twice changes nothing a reader sees.
 from __future__ import annotations
 
 import datetime as dt
-import time
 import uuid
 
 from pyspark.errors import AnalysisException
@@ -105,15 +104,18 @@ def insert_if_absent(spark: SparkSession, incoming: DataFrame, path: str, key: s
     return spark.read.parquet(path)
 
 
-def next_generation() -> int:
-    """A generation number that grows with wall-clock time (nanoseconds)."""
-    return time.time_ns()
+def last_generation(spark: SparkSession, path: str) -> int | None:
+    """The highest generation stored at ``path``, or None for a new table."""
+    stored = read_or_empty(spark, path, f"{GEN} long")
+    return stored.agg(F.max(GEN)).first()[0]
 
 
 def append_generation(batch: DataFrame, path: str, generation: int | None = None) -> None:
-    """Append a batch of rows to an upserted table as one new generation."""
-    gen = next_generation() if generation is None else generation
-    batch.withColumn(GEN, F.lit(gen).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
+    """Append a batch of rows to an upserted table as one new generation, after all stored ones."""
+    if generation is None:
+        last = last_generation(batch.sparkSession, path)
+        generation = 0 if last is None else last + 1
+    batch.withColumn(GEN, F.lit(generation).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
 
 
 def read_upserted(spark: SparkSession, path: str, key, precedence) -> DataFrame:

@@ -66,20 +66,22 @@ class Shop:
         return self.table("column_policies")
 
 
-def conform(df: DataFrame, schema) -> DataFrame:
-    """Select exactly the declared columns, cast to their declared types.
-
-    Under ANSI mode a value that does not fit its type raises instead of
-    turning NULL, so a wrong value can never pass silently.
-    """
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+def _widest(source: T.DataType, target: T.DataType) -> T.DataType:
+    """The type in which a value is compared before and after its cast."""
+    if isinstance(source, T.StringType):
+        if isinstance(target, (T.DecimalType, T.IntegralType)):
+            return T.DecimalType(38, 18)
+        if isinstance(target, T.DateType):
+            return T.TimestampType()
+        return target
+    return source
 
 
 def conform_strict(df: DataFrame, schema: T.StructType, table_name: str = "table") -> DataFrame:
     """Check that every value fits its declared type before returning any row.
 
-    A value fits when it casts without loss (casting back gives the same
-    value) and a required value is not NULL. The check is one aggregate
+    A value fits when it casts without loss (``1.5`` as text is 1.50 exactly,
+    ``1.239`` is not) and a required value is not NULL. The check is one aggregate
     pass; only when it finds nothing is the conformed DataFrame returned.
     """
     missing = [f.name for f in schema.fields if f.name not in df.columns]
@@ -88,12 +90,15 @@ def conform_strict(df: DataFrame, schema: T.StructType, table_name: str = "table
     checks = []
     for f in schema.fields:
         src = df.schema[f.name].dataType
+        if src == f.dataType and f.nullable:
+            continue
         c = F.col(f.name)
         cast = c.try_cast(f.dataType)
-        lossy = c.isNotNull() & (cast.isNull() | (cast.cast(src) != c))
+        wide = _widest(src, f.dataType)
+        lossy = c.isNotNull() & (cast.isNull() | ~cast.cast(wide).eqNullSafe(c.try_cast(wide)))
         bad = lossy if f.nullable else (c.isNull() | lossy)
         checks.append(F.count_if(bad).alias(f.name))
-    found = df.agg(*checks).first().asDict()
+    found = df.agg(*checks).first().asDict() if checks else {}
     bad_cols = {k: v for k, v in found.items() if v}
     if bad_cols:
         raise ValueError(f"{table_name}: values that do not fit the declared schema: {bad_cols}")

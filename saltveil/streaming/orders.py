@@ -17,8 +17,10 @@ from pyspark.sql.streaming import StreamingQuery
 from saltveil.functions import code_points
 from saltveil.operators.orders import latest_per_key
 from saltveil.sources.schemas import ORDERS
-from saltveil.sources.sinks import GEN, read_upserted
+from saltveil.sources.sinks import GEN, last_generation, read_upserted
 
+#: Generations set apart for the batches of one checkpoint.
+BATCHES_PER_RUN = 1 << 32
 CURATED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "notes_len")
 
 
@@ -74,7 +76,10 @@ def start_order_counts_by_day(spark: SparkSession, source_dir: str, sink_path: s
               .groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders")))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        _write_generation(batch, sink_path, batch_id)
+        # A new checkpoint counts from batch 0 again; its totals must still beat those of earlier runs.
+        last = last_generation(batch.sparkSession, sink_path)
+        run = 0 if last is None else last // BATCHES_PER_RUN + (batch_id == 0)
+        _write_generation(batch, sink_path, run * BATCHES_PER_RUN + batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))

@@ -10,11 +10,12 @@ from saltveil.sources.schemas import SIGNUP_FEED
 
 
 def start_salt_sync(spark: SparkSession, feed_dir: str, vault_path: str, checkpoint_path: str,
-                    available_now: bool = True, max_files_per_trigger: int | None = None) -> StreamingQuery:
+                    available_now: bool = True, max_files_per_trigger: int | None = None,
+                    base: DataFrame | None = None) -> StreamingQuery:
     """Give each newly arriving customer one salt, never changing a stored one.
 
     Each micro-batch runs the vault sync: distinct new ids, anti-joined with
-    the stored vault, get fresh random salts appended. A batch replayed
+    the stored vault (and ``base``, see ``sync_salts``), get fresh random salts appended. A batch replayed
     after a stop finds its ids already salted and appends nothing, so a
     restart never re-salts a customer.
     """
@@ -23,7 +24,7 @@ def start_salt_sync(spark: SparkSession, feed_dir: str, vault_path: str, checkpo
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
 
     def sync(batch: DataFrame, batch_id: int) -> None:
-        sync_salts(spark, batch.select("customer_id"), vault_path)
+        sync_salts(spark, batch.select("customer_id"), vault_path, base=base)
 
     writer = (reader.parquet(feed_dir).writeStream.foreachBatch(sync)
               .option("checkpointLocation", checkpoint_path))
@@ -31,5 +32,5 @@ def start_salt_sync(spark: SparkSession, feed_dir: str, vault_path: str, checkpo
     return writer.start()
 
 
-def read_synced_vault(spark: SparkSession, vault_path: str) -> DataFrame:
-    return read_vault(spark, vault_path)
+def read_synced_vault(spark: SparkSession, vault_path: str, base: DataFrame | None = None) -> DataFrame:
+    return read_vault(spark, vault_path, base)

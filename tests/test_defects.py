@@ -4,6 +4,7 @@ clean data proves nothing)."""
 from __future__ import annotations
 
 import datetime as dt
+import os
 from decimal import Decimal
 
 import pytest
@@ -160,6 +161,7 @@ def test_publication_refuses_a_leak_and_promotes_nothing(spark, scratch):
     with pytest.raises(PublishError, match="raw_value_leaks"):
         publish_curated(spark, raw, policies, f"{scratch}/vault", f"{scratch}/curated", sensitive)
     assert published_version(spark, f"{scratch}/curated") is None
+    assert not os.path.exists(f"{scratch}/curated")
 
 
 def test_clean_publication_is_promoted(spark, scratch):

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from saltveil.operators.analytics import (category_revenue, monthly_orders, refund_rate_by_category,
                                           revenue_all_vs_completed)
-from saltveil.operators.orders import order_lines, orders_with_value
+from saltveil.operators.orders import order_lines, orders_with_value, summed_lines
 
 STATUSES = ["completed", "refunded", "pending", "Completed", "completed ", None]
 
@@ -95,7 +95,7 @@ def test_revenue_and_months_match_brute_force(spark, orders, items):
     assert (got.revenue_all, got.revenue_completed) == (want_all, want_completed)
     got_months = {r.month: (r.n_orders, r.order_value) for r in monthly_orders(orders_with_value(o, i, p)).collect()}
     assert got_months == want_months
-    lines = order_lines(o, i, p)
+    lines = summed_lines(o, i, p, "category")
     assert {r.category: r.revenue for r in category_revenue(lines).collect()} == want_categories
     got_refunds = {r.category: (r.n_lines, r.revenue_all, r.revenue_refunded, r.refund_share)
                    for r in refund_rate_by_category(lines).collect()}

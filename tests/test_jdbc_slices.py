@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from saltveil.sources.jdbc import slice_predicates
 
 
-@pytest.mark.parametrize("lower,upper,n", [(0, 100, 4), (10, 20, 7), (5, 5, 3), (0, 3, 10), (-50, 50, 1)])
+@pytest.mark.parametrize("lower,upper,n", [(0, 100, 4), (10, 20, 7), (5, 5, 3), (0, 3, 10), (-50, 50, 1), (1, 2, 4), (9, 1, 3)])
 def test_each_row_in_exactly_one_slice(spark, lower, upper, n):
     keys = [None, -1000, lower - 1, lower, lower + 1, (lower + upper) // 2, upper - 1, upper, upper + 1, 10 ** 12]
     df = spark.createDataFrame([(k,) for k in keys], "order_id long")

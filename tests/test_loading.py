@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+from pyspark.sql import functions as F
+
 from saltveil.operators.loading import load_shop_tables, loaded_table
 from saltveil.sources import schemas as S
 from tests.fixtures import nullable
@@ -58,3 +61,18 @@ def test_rerun_replaces_the_loaded_tables(spark, scratch):
     load_shop_tables(spark, raw, scratch)
     assert loaded_table(spark, scratch, "shop_customers").count() == 1
     assert loaded_table(spark, scratch, "shop_order_items").count() == 1
+
+
+def test_a_value_that_would_be_rounded_fails_the_load(spark, scratch):
+    raw = raw_tables(spark)
+    price = F.when(F.col("product_id") == 10, F.lit("1.239")).otherwise(F.lit("1.5"))
+    raw["shop_products"] = raw["shop_products"].withColumn("unit_price", price)
+    with pytest.raises(ValueError, match="unit_price': 1"):
+        load_shop_tables(spark, raw, scratch)
+
+
+def test_a_missing_phone_is_loaded(spark, scratch):
+    raw = raw_tables(spark)
+    raw["shop_customers"] = raw["shop_customers"].withColumn("phone", F.lit(None).cast("string"))
+    load_shop_tables(spark, raw, scratch)
+    assert loaded_table(spark, scratch, "shop_customers").count() == 1

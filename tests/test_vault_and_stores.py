@@ -7,12 +7,14 @@ import hashlib
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from saltveil.functions import salted_sha256
+from saltveil.operators import stores
 from saltveil.operators.stores import (current_stored_orders, insert_new_customers, upsert_customers,
                                        upsert_orders)
 from saltveil.operators.vault import sync_salts, vault_health
-from saltveil.sources.sinks import append_generation
+from saltveil.sources.sinks import append_generation, current_version
 from tests.fixtures import fixed_salt, golden_tables, nullable
 
 D, TS = dt.date, dt.datetime
@@ -102,6 +104,26 @@ def test_order_upserts_do_not_depend_on_merge_order(spark, scratch):
         assert got == {1: "completed", 2: None}, name
 
 
+def test_merging_orders_again_stores_nothing_new(spark, scratch, monkeypatch):
+    schema = nullable(golden_tables()["shop_orders"][1])
+    batch = spark.createDataFrame([(i, 1, D(2025, 5, 1), "pending", None, TS(2025, 5, 1, 10)) for i in range(9)], schema)
+    root = f"{scratch}/orders"
+    upsert_orders(spark, root, batch.unionAll(batch))
+    upsert_orders(spark, root, batch)
+    assert spark.read.parquet(current_version(spark, root)).count() == 9
+    monkeypatch.setattr(stores, "MERGES_BEFORE_COMPACTION", 1)
+    later = batch.withColumn("received_at", F.col("received_at") + F.expr("INTERVAL 1 DAY"))
+    assert upsert_orders(spark, root, later.withColumn("status", F.lit("completed"))).where("status = 'completed'").count() == 9
+    assert spark.read.parquet(current_version(spark, root)).count() == 9
+
+
+def test_a_vault_kept_elsewhere_is_not_written(spark, scratch):
+    base = spark.createDataFrame([(1, "a" * 32)], "customer_id long, salt string")
+    vault = {r.customer_id: r.salt for r in sync_salts(spark, customers(spark, [1, 2]), f"{scratch}/new", base=base).collect()}
+    assert vault[1] == "a" * 32 and set(vault) == {1, 2}
+    assert [r.customer_id for r in spark.read.parquet(f"{scratch}/new").collect()] == [2]
+
+
 def test_results_do_not_depend_on_partitioning(spark, sf_dir):
     from saltveil.plans.analytics import revenue_by_pseudonym
     base = sorted(map(tuple, revenue_by_pseudonym(spark, sf_dir).collect()))
