@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.functions import month_start, utc_date
-from saltveil.operators.orders import current_orders, current_orders_where, distinct_customers, order_values
+from saltveil.operators.orders import (current_orders, current_orders_where, distinct_customers, latest_per_key,
+                                       order_values)
 from saltveil.operators.ranking import assign_consecutive, top_k
+from saltveil.session import ensure_checkpoint_dir
 
 REVENUE = "decimal(31,2)"
 
@@ -259,3 +261,26 @@ def cohort_retention(curated_cust: DataFrame, valued_orders: DataFrame) -> DataF
     return (active.join(sizes, "cohort_month", "inner")
             .select("cohort_month", "months_since", "n_active", "cohort_size",
                     (F.col("n_active").cast("double") / F.col("cohort_size").cast("double")).alias("retention")))
+
+
+def ticket_resolution_times(tickets: DataFrame, changes: DataFrame) -> DataFrame:
+    """Per month and channel: tickets, resolved ones, and the mean and median hours to their closing.
+
+    A ticket is resolved if its latest change is a closing. The median is taken at its
+    place in a distributed numbering, so no task holds all times of a channel.
+    """
+    ensure_checkpoint_dir(tickets.sparkSession)
+    last = latest_per_key(changes.select("ticket_id", "status", "changed_at"), "ticket_id", F.col("changed_at").desc())
+    closed = last.where(F.lower(F.trim("status")) == "closed").select("ticket_id", "changed_at").checkpoint()
+    hours = (F.unix_micros("changed_at") - F.unix_micros("opened_at")) / F.lit(3.6e9)
+    timed = (tickets.select("ticket_id", "opened_at", "channel").join(closed, "ticket_id", "left")
+             .select("ticket_id", month_start(utc_date("opened_at")).alias("month"), "channel", hours.alias("hours")))
+    group = ["month", "channel"]
+    counts = timed.groupBy(*group).agg(F.count("*").alias("n_tickets"), F.count("hours").alias("n_resolved"),
+                                       F.avg("hours").alias("mean_hours"))
+    ranked = assign_consecutive(timed.where(F.col("hours").isNotNull()), [*group, "hours", "ticket_id"], "_n")
+    first = ranked.groupBy(*group).agg(F.min("_n").alias("_first"), F.count("*").alias("_size"))
+    low, high = (F.col("_first") + F.floor((F.col("_size") - i) / 2) for i in (1, 0))
+    median = (ranked.join(F.broadcast(first), group).where((F.col("_n") == low) | (F.col("_n") == high))
+              .groupBy(*group).agg(F.avg("hours").alias("median_hours")))
+    return counts.join(median, group, "left").select(*group, "n_tickets", "n_resolved", "mean_hours", "median_hours")

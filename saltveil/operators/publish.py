@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from saltveil.operators import audit as V
 from saltveil.operators import masking as M
 from saltveil.operators.common import union_all
+from saltveil.operators.published import CONTENTS
 from saltveil.operators.quality import check_drift
 from saltveil.operators.vault import sync_salts, unsalted
 from saltveil.session import work_path
@@ -81,9 +82,11 @@ def publish_curated(spark: SparkSession, raw: dict[str, DataFrame], policies: Da
     version = new_version(out_root)
     for name in ("_drift", *names):
         spark.read.parquet(f"{private}/{name}").write.parquet(f"{version}/{name}")
-    promote(spark, out_root, version, ",".join(names))
-    return union_all([
+    contents = union_all([
         written[name].agg(F.count(F.lit(1)).alias("n_rows"))
         .select(F.lit(name).alias("table_name"), F.col("n_rows").cast("bigint"),
                 F.lit(",".join(columns[name])).alias("columns"))
         for name in names])
+    contents.withColumn("version_path", F.lit(version)).coalesce(1).write.parquet(f"{version}/{CONTENTS}")
+    promote(spark, out_root, version, ",".join(names))
+    return spark.read.parquet(f"{version}/{CONTENTS}").drop("version_path")

@@ -160,6 +160,7 @@ def top_customers_by_revenue(spark: SparkSession, base_dir: str, k: int = 5) ->
 TOP_FIVE_NAMES_BY_REVENUE_SQL = with_ctes(CURRENT_ORDERS, LINES, VALUED) + """
 SELECT c.name, CAST(sum(v.order_value) AS DECIMAL(31,2)) AS revenue
 FROM valued v JOIN (SELECT DISTINCT customer_id, name FROM shop_customers) c ON c.customer_id = v.customer_id
+WHERE v.order_id IN (SELECT order_id FROM lines)
 GROUP BY c.name ORDER BY revenue DESC NULLS LAST, c.name LIMIT 5"""
 
 
@@ -314,3 +315,20 @@ COHORT_RETENTION_SQL = with_ctes(CURRENT_ORDERS, CURATED_CUSTOMERS) + """
 SELECT a.cohort_month, a.months_since, a.n_active, s.cohort_size,
        CAST(a.n_active AS DOUBLE) / s.cohort_size AS retention
 FROM active a JOIN sizes s ON s.cohort_month = a.cohort_month"""
+
+
+def ticket_resolution_times(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How long support tickets take to be resolved, without reading what customers wrote."""
+    shop = Shop(spark, base_dir)
+    return A.ticket_resolution_times(shop.tickets, shop.table("ticket_changes"))
+
+
+TICKET_RESOLUTION_TIMES_SQL = """
+WITH last AS (SELECT * FROM ticket_changes
+              QUALIFY row_number() OVER (PARTITION BY ticket_id ORDER BY changed_at DESC) = 1),
+timed AS (SELECT date_trunc('month', t.opened_at)::DATE AS month, t.channel,
+                 (epoch_us(l.changed_at) - epoch_us(t.opened_at)) / 3.6e9 AS hours
+          FROM support_tickets t LEFT JOIN last l ON l.ticket_id = t.ticket_id AND lower(trim(l.status)) = 'closed')
+SELECT month, channel, count(*) AS n_tickets, count(hours) AS n_resolved,
+       avg(hours) AS mean_hours, median(hours) AS median_hours
+FROM timed GROUP BY 1, 2"""

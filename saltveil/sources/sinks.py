@@ -49,7 +49,10 @@ def new_version(root: str) -> str:
 
 def promote(spark: SparkSession, root: str, version: str, note: str = "") -> None:
     """Record ``version`` as the current version of the table at ``root``."""
-    row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), note)]
+    last = version_log(spark, root).agg(F.max("promoted_at")).first()[0]
+    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    # A clock set back must not make an older version the current one.
+    row = [(version, max(now, last + dt.timedelta(microseconds=1)) if last else now, note)]
     spark.createDataFrame(row, VERSION_LOG_SCHEMA) \
         .write.mode("append").parquet(f"{root}/{VERSION_LOG}")
 

@@ -15,7 +15,7 @@ import pytest
 from saltveil.session import CHECKPOINT_DIR_KEY, build_session
 
 SHOP_TABLE_NAMES = ("shop_customers", "shop_products", "shop_orders", "shop_order_items",
-                    "salt_keys", "signup_feed", "support_tickets", "column_policies")
+                    "salt_keys", "signup_feed", "support_tickets", "ticket_changes", "column_policies")
 
 
 def data_root() -> str:

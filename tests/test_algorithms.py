@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from saltveil.operators import identity
 from saltveil.operators.identity import connected_components, identity_clusters
 from saltveil.operators.privacy import texts_containing
 from saltveil.operators.ranking import assign_consecutive
@@ -60,6 +61,26 @@ def test_components_match_union_find(spark):
     assert {r.node: r.label for r in got.collect()} == union_find(nodes, edges)
 
 
+def test_a_long_chain_takes_few_rounds(spark, monkeypatch):
+    rounds = []
+    follow = identity._to_roots
+    monkeypatch.setattr(identity, "_to_roots", lambda parents: rounds.append(1) or follow(parents))
+    # A chain of 1,000 nodes whose ids rise and fall along the way.
+    chain = [i * 617 % 1009 for i in range(1000)]
+    got = connected_components(spark.createDataFrame([(n,) for n in chain], "node long"),
+                               spark.createDataFrame(list(zip(chain, chain[1:])), "src long, dst long"))
+    assert {r.label for r in got.collect()} == {0} and len(rounds) <= 10
+
+
+def test_many_emails_without_a_sign_or_with_one_local_part(spark):
+    # Invented addresses of one shop's customers: all start alike, or lack an '@'.
+    emails = [f"info@{i}.example" for i in range(20_000)] + [f"user{i:05d}" for i in range(20_000)]
+    texts = [(i, f"write to info@{i * 50}.example today") for i in range(300)] + [(999, "ask USER00042!"), (1000, "info@ user")]
+    got = {r.text_id for r in texts_containing(spark.createDataFrame(texts, "text_id long, text string"),
+                                               spark.createDataFrame([(e,) for e in emails], "email string")).collect()}
+    assert got == set(range(300)) | {999}
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_identity_clusters_against_brute_force(spark, folder):
     path = os.path.join(data_root(), folder)

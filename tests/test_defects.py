@@ -15,7 +15,8 @@ from saltveil.operators import audit as V
 from saltveil.operators import masking as M
 from saltveil.operators import quality as Q
 from saltveil.operators.analytics import revenue_all_vs_completed
-from saltveil.operators.orders import order_lines
+from saltveil.operators.analytics import top_customers_by_revenue
+from saltveil.operators.orders import order_lines, orders_with_value
 from saltveil.operators.publish import PublishError, publish_curated, published_version
 from saltveil.plans import quality as QP
 from saltveil.sources import schemas as S
@@ -181,3 +182,13 @@ def test_clean_publication_is_promoted(spark, scratch):
     assert version is not None
     assert spark.read.parquet(f"{version}/shop_customers").columns == ["customer_id", "region", "signup_date",
                                                                        "email_hash"]
+
+
+def test_top_customers_have_lines(spark):
+    orders = frame(spark, "shop_orders")
+    items = frame(spark, "shop_order_items", [(1, 1, None), (2, 1, 3)])
+    valued = orders_with_value(orders, items, frame(spark, "shop_products"), lines_only=True)
+    found = {r.name: r.revenue for r in top_customers_by_revenue(frame(spark, "shop_customers"), valued, 5).collect()}
+    buyers = {r.customer_id for r in orders.where("order_id IN (1, 2)").collect()}
+    names = {r.name for r in frame(spark, "shop_customers").collect() if r.customer_id in buyers}
+    assert set(found) == names

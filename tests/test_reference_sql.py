@@ -38,6 +38,7 @@ CASES = [
     (A.refund_rate_by_category, A.REFUND_SHARE_PER_CATEGORY_SQL),
     (A.product_sales_ranking, A.PRODUCT_SALES_RANKING_SQL),
     (A.ticket_volume_by_channel, A.TICKET_VOLUME_BY_MONTH_AND_CHANNEL_SQL),
+    (A.ticket_resolution_times, A.TICKET_RESOLUTION_TIMES_SQL),
     (A.customer_activity_by_pseudonym, A.ACTIVITY_PER_PSEUDONYM_SQL),
     (C.curated_customers, C.CURATED_CUSTOMERS_SQL),
     (C.curated_orders, C.CURATED_ORDERS_SQL),
