@@ -63,7 +63,9 @@ def orders_in_month(orders: DataFrame, items: DataFrame, products: DataFrame, mo
     cond = (F.col("order_date") >= first) & (F.col("order_date") < F.add_months(first, 1))
     if statuses is not None:
         cond = cond & F.col("status").isin(list(statuses))
-    cur = current_orders_where(orders, cond).select("order_id")
+    ensure_checkpoint_dir(orders.sparkSession)
+    # Checkpointed, so that Spark can split the lines of an order that holds very many.
+    cur = current_orders_where(orders, cond).select("order_id").checkpoint()
     values = order_values(items.join(cur, "order_id", "left_semi"), products)
     return (cur.join(values, "order_id", "left")
             .agg(F.count(F.lit(1)).alias("n_orders"),
@@ -85,7 +87,7 @@ def top_category(category_rev: DataFrame) -> DataFrame:
 def top_customers_by_orders(customers: DataFrame, orders: DataFrame, k: int = 5,
                             by: str = "name") -> DataFrame:
     """Most orders per ``by`` (namesakes merge by default); all statuses count."""
-    cust = distinct_customers(customers).select("customer_id", by)
+    cust = distinct_customers(customers, "customer_id", by)
     per_customer = (current_orders(orders).where(F.col("customer_id").isNotNull())
                     .groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders")))
     counts = (per_customer.join(cust, "customer_id", "inner")
@@ -101,7 +103,7 @@ def top_customers_by_revenue(customers: DataFrame, valued_orders: DataFrame, k:
     out, one whose lines have no amount has NULL revenue. Lines are summed per order and orders per customer before the join
     with customers, so the customer join sees one row per customer.
     """
-    cust = distinct_customers(customers).select("customer_id", by)
+    cust = distinct_customers(customers, "customer_id", by)
     rev = (orders_per_customer(valued_orders)
            .join(cust, "customer_id", "inner")
            .groupBy(by).agg(F.sum("_value").cast(REVENUE).alias("revenue")))

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from saltveil.functions import is_lower_hex, month_start, utc_date
 from saltveil.operators.common import one_row_of_counts, union_all
+from saltveil.session import ensure_checkpoint_dir
 
 # Raw personal columns that must never appear in curated output, as
 # (raw table, column).
@@ -187,13 +188,15 @@ def pseudonym_join_coverage(curated_cust: DataFrame, curated_tix: DataFrame) ->
     curated customer on it, those matching their own customer, and the share joined.
 
     Customer pseudonyms are reduced to distinct values before the join, and
-    each ticket meets its own customer on customer_id, one row per ticket.
+    each ticket meets its own customer on customer_id, one row per ticket. Both
+    are checkpointed, so that Spark can split the tickets of a busy customer.
     """
+    ensure_checkpoint_dir(curated_cust.sparkSession)
     tix = curated_tix.where(F.col("email_hash").isNotNull()).select("customer_id", "opened_at", "channel",
                                                                        "email_hash")
     known = (curated_cust.where(F.col("email_hash").isNotNull()).select("email_hash").distinct()
-             .withColumn("_joined", F.lit(True)))
-    own = curated_cust.select("customer_id", F.col("email_hash").alias("_own_hash"))
+             .withColumn("_joined", F.lit(True))).checkpoint()
+    own = curated_cust.select("customer_id", F.col("email_hash").alias("_own_hash")).checkpoint()
     flagged = tix.join(known, "email_hash", "left").join(own, "customer_id", "left")
     return (flagged.groupBy(month_start(utc_date("opened_at")).alias("month"), "channel")
             .agg(F.count(F.lit(1)).alias("n_tickets"),

@@ -81,14 +81,17 @@ def identity_clusters(customers: DataFrame, tickets: DataFrame) -> DataFrame:
     a ticket of one carries the other's normalised email. Nodes are the
     customers of the table; guest tickets link nobody.
     """
+    ensure_checkpoint_dir(customers.sparkSession)
     cust = customers.select("customer_id",
                             normalized_email("email").alias("_email"),
                             normalized_phone("phone").alias("_phone")).distinct()
-    nodes = cust.select(F.col("customer_id").alias("node")).distinct()
+    # Checkpointed, so that Spark can split the tickets of a busy customer or address.
+    nodes = cust.select(F.col("customer_id").alias("node")).distinct().checkpoint()
+    addresses = cust.select("_email").where(F.col("_email").isNotNull()).distinct().checkpoint()
     ticket_links = (tickets.where(F.col("customer_id").isNotNull())
                     .select("customer_id", normalized_email("email").alias("_email"))
                     .join(nodes.withColumnRenamed("node", "customer_id"), "customer_id", "left_semi")
-                    .join(cust.select("_email").where(F.col("_email").isNotNull()).distinct(), "_email", "left_semi"))
+                    .join(addresses, "_email", "left_semi"))
     by_email = union_all([cust.select("customer_id", "_email"), ticket_links.select("customer_id", "_email")])
     edges = union_all([star_edges(by_email, "customer_id", "_email"),
                        star_edges(cust, "customer_id", "_phone")])

@@ -46,9 +46,12 @@ def current_orders_where(orders: DataFrame, cond) -> DataFrame:
     return current_orders(orders.join(candidates, "order_id", "left_semi")).where(cond)
 
 
-def distinct_customers(customers: DataFrame) -> DataFrame:
-    """One row per customer_id; repeated rows of a customer are exact copies."""
-    return customers.dropDuplicates(["customer_id"])
+def distinct_customers(customers: DataFrame, *columns: str) -> DataFrame:
+    """One row per customer_id, in ``columns`` or all; repeated rows of a customer are exact copies.
+
+    Named columns are deduplicated as they are, by hashing instead of sorting.
+    """
+    return customers.select(*columns).distinct() if columns else customers.dropDuplicates(["customer_id"])
 
 
 def priced_lines(items: DataFrame, products: DataFrame) -> DataFrame:
@@ -115,7 +118,7 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
     customer who places very many.
     """
     ensure_checkpoint_dir(orders.sparkSession)
-    c = distinct_customers(customers.select("customer_id", "name", "region")).checkpoint()
+    c = distinct_customers(customers, "customer_id", "name", "region").checkpoint()
     return (current_orders(orders).join(c, "customer_id", "inner")
             .select("order_id", "customer_id", "name", "region", "order_date", "status"))
 

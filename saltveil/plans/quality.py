@@ -104,7 +104,7 @@ WHERE NOT EXISTS (SELECT 1 FROM shop_order_items i WHERE i.order_id = cur.order_
 def unsalted_customers(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers without a salt, who would vanish from curated customers."""
     shop = Shop(spark, base_dir)
-    cust = distinct_customers(shop.customers).select("customer_id", "signup_date")
+    cust = distinct_customers(shop.customers, "customer_id", "signup_date")
     return cust.join(unsalted(cust, shop.salts), "customer_id", "inner")
 
 
