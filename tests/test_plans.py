@@ -7,7 +7,10 @@ import contextlib
 import io
 
 import pytest
+from pyspark.sql import functions as F
 
+from saltveil.operators.loading import _flag_missing
+from saltveil.operators.orders import customer_orders, order_lines
 from saltveil.plans import analytics as A
 from saltveil.plans import audits as V
 from saltveil.plans import curated as C
@@ -58,3 +61,41 @@ def test_top_k_avoids_a_full_sort(spark, sf_dir):
 def test_date_filters_reach_the_candidate_scan(spark, sf_dir):
     text = plan_text(A.orders_in_period(spark, sf_dir))
     assert "GreaterThanOrEqual(order_date,2025-01-01)" in text and "LessThan(order_date,2025-07-01)" in text
+
+
+HOT_KEYS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k", "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k", "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+}
+
+
+@pytest.fixture()
+def splitting(spark):
+    """Thresholds low enough for a test's few rows to count as a hot partition."""
+    before = {key: spark.conf.get(key, None) for key in HOT_KEYS}
+    for key, value in HOT_KEYS.items():
+        spark.conf.set(key, value)
+    yield
+    for key, value in before.items():
+        spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def split_joins(df) -> int:
+    df.collect()
+    return df._jdf.queryExecution().executedPlan().toString().count("skew=true")
+
+
+def test_hot_keys_are_split_between_tasks(spark, splitting):
+    # Half of all orders belong to customer 1, and half of all lines to order 1.
+    half = F.when(F.col("id") % 2 == 0, F.lit(1)).otherwise(F.col("id"))
+    ids = spark.range(1, 60_001, numPartitions=6)
+    orders = ids.select(F.col("id").alias("order_id"), half.alias("customer_id"), F.lit("2025-01-01").cast("date").alias("order_date"),
+                        F.uuid().alias("status"), F.lit("2025-01-01").cast("timestamp").alias("received_at"))
+    customers = ids.select(F.col("id").alias("customer_id"), F.lit("n").alias("name"), F.lit("r").alias("region"))
+    items = ids.select(half.alias("order_id"), F.lit(1).cast("long").alias("product_id"), F.col("id").alias("quantity"))
+    products = spark.createDataFrame([(1, "p", "c", 2)], "product_id long, name string, category string, unit_price int") \
+        .withColumn("unit_price", F.col("unit_price").cast("decimal(10,2)"))
+    assert split_joins(customer_orders(customers, orders))
+    assert split_joins(order_lines(orders, items, products))
+    assert split_joins(_flag_missing(items, "order_id", orders, "missing"))
