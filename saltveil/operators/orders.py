@@ -138,3 +138,16 @@ def order_condition(statuses=None, start=None, end=None):
 def filter_orders(orders: DataFrame, statuses=None, start=None, end=None) -> DataFrame:
     """Restrict by exact status and a half-open [start, end) order date range."""
     return orders.where(order_condition(statuses, start, end))
+
+
+def order_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The rows of ``after`` that ``before`` lacks or holds differently, with ``change`` added or changed.
+
+    Both have one row per order_id and the same columns. Putting these rows into
+    ``before`` gives ``after``, as long as no order disappears.
+    """
+    columns = [c for c in after.columns if c != "order_id"]
+    old = before.select("order_id", F.struct(*columns).alias("_old"))
+    changed = F.when(F.col("_old").isNull(), F.lit("added")).when(~F.struct(*columns).eqNullSafe(F.col("_old")), F.lit("changed"))
+    return (after.join(old, "order_id", "left").withColumn("change", changed).where(F.col("change").isNotNull())
+            .select("order_id", "change", *columns))

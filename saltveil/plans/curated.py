@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.operators import masking as M
+from saltveil.operators.orders import order_changes
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, with_ctes
 from saltveil.session import work_path
 from saltveil.sources.tables import Shop
@@ -107,3 +108,22 @@ def apply_column_policies(spark: SparkSession, base_dir: str) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def published_order_changes(spark: SparkSession, base_dir: str, cutoff: str = "2025-12-01 00:00:00") -> DataFrame:
+    """What changed in curated orders through rows received since ``cutoff`` (UTC), for readers who catch up."""
+    orders = Shop(spark, base_dir).orders
+    return order_changes(M.curated_orders(orders.where(F.col("received_at") < F.lit(cutoff).cast("timestamp"))),
+                         M.curated_orders(orders))
+
+
+ORDER_CHANGES_SINCE_DECEMBER_2025_SQL = """
+WITH versions AS (SELECT order_id, customer_id, order_date, status, CAST(length(notes) AS INTEGER) AS notes_len,
+                         received_at, timezone('UTC', received_at) < TIMESTAMP '2025-12-01' AS early FROM shop_orders),
+after AS (SELECT * FROM versions QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC) = 1),
+before AS (SELECT * FROM versions WHERE early QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY received_at DESC) = 1)
+SELECT a.order_id, CASE WHEN b.order_id IS NULL THEN 'added' ELSE 'changed' END AS change,
+       a.customer_id, a.order_date, a.status, a.notes_len
+FROM after a LEFT JOIN before b ON b.order_id = a.order_id
+WHERE b.order_id IS NULL OR (a.customer_id, a.order_date, a.status, a.notes_len)
+      IS DISTINCT FROM (b.customer_id, b.order_date, b.status, b.notes_len)"""

@@ -45,6 +45,7 @@ CASES = [
     (C.curated_order_items, C.CURATED_ORDER_ITEMS_SQL),
     (C.curated_products, C.CURATED_PRODUCTS_SQL),
     (C.curated_support_tickets, C.CURATED_SUPPORT_TICKETS_SQL),
+    (C.published_order_changes, C.ORDER_CHANGES_SINCE_DECEMBER_2025_SQL),
     (C.lookup_email_hash, C.LOOKUP_CUSTOMER_ONE_HASH_SQL),
     (Q.null_counts, Q.NULL_COUNTS_SQL),
     (Q.duplicate_customer_keys, Q.DUPLICATE_CUSTOMER_KEYS_SQL),
