@@ -116,7 +116,8 @@ def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_i
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
     ids = labelled.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
-    rows = labelled.join(ids.select("id"), "id", "left_semi").orderBy(F.xxhash64("id"), "id").collect()
+    # At most per_language ids for each language.
+    rows = labelled.join(F.broadcast(ids.select("id")), "id", "left_semi").orderBy(F.xxhash64("id"), "id").collect()
     return fit_languages([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
