@@ -1,7 +1,7 @@
 """Removing word passages that an earlier document already holds.
 
 Every window of 13 words is compared with all others. Windows are dealt to buckets by
-their minimiser, the smallest hash of three words in a row inside them. Neighbouring
+their minimiser, the smallest hash of two words in a row inside them. Neighbouring
 windows mostly share it, so such a run travels as one string, about three times the
 text in all instead of thirteen. Sorting the windows of a bucket then counts them exactly.
 
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 WINDOW = 13
-MER = 3
+MER = 2
 #: Bytes of text looked at together, and bytes of strings in a bucket.
 CHUNK_BYTES = 4_000_000
 BUCKET_BYTES = 12_000_000
@@ -128,7 +128,7 @@ def _pack(docs: list[int], texts: list[bytes], buckets: int) -> Iterator[pa.Reco
 
     by_bucket = np.argsort(bucket, kind="stable")
     cuts = np.flatnonzero(np.diff(bucket[by_bucket], prepend=-1, append=-1))
-    squeeze = zstandard.ZstdCompressor(level=1).compress
+    squeeze = zstandard.ZstdCompressor(level=3).compress
     rows = [(int(bucket[group[0]]), squeeze(b"".join([text[begin[i]:end[i]] for i in group.tolist()])),
              squeeze(places[group].tobytes()), None)
             for group in (by_bucket[a:b] for a, b in zip(cuts[:-1], cuts[1:]))]
