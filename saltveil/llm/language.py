@@ -21,6 +21,8 @@ ORDERS = (1, 2, 3)
 HASH_BITS = 18
 #: Characters whose n-grams are looked up together.
 CHUNK_CHARS = 1_000_000
+#: A language's texts are sampled in so many parts first.
+PARTS = 64
 UNKNOWN = "und"
 PREDICTION = "lang_pred string, score double"
 
@@ -114,8 +116,11 @@ def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_i
     """
     labelled = df.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"), F.col(lang_col).alias("lang")) \
         .where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("id"), "id")
-    ids = labelled.select("id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language)
+    ids = labelled.select("id", "lang")
+    # A language may hold most rows, so its parts are cut before they meet in one task.
+    for part in (["lang", F.pmod(F.xxhash64("id"), F.lit(PARTS))], ["lang"]):
+        order = Window.partitionBy(*part).orderBy(F.xxhash64("id"), "id")
+        ids = ids.withColumn("n", F.row_number().over(order)).where(F.col("n") <= per_language).drop("n")
     # At most per_language ids for each language.
     rows = labelled.join(F.broadcast(ids.select("id")), "id", "left_semi").orderBy(F.xxhash64("id"), "id").collect()
     return fit_languages([r.text for r in rows], [r.lang for r in rows]) if rows else None
