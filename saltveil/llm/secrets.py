@@ -34,6 +34,18 @@ class Rule:
         return re.sub(r"^(\[[^]]*\])\+$", rf"\1{{{self.least},}}", self.pattern)
 
 
+#: A line break in a key, also one written as \n, with the indents around it.
+_BREAK = r"[ \t]*+(?:\r?\n|(?:\\+r)?\\+n)[ \t>]*+"
+#: A private key up to its END line, or without one up to its last line of base64. Everything
+#: is possessive, so that long texts need no deep recursion.
+_PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:[^-]++|-(?!----))*+-----END [A-Z ]*PRIVATE KEY-----|"
+    # Headers of an encrypted key, and the empty line after them.
+    rf"(?:{_BREAK}(?:Proc-Type|DEK-Info): [^\r\n\\]*+(?:{_BREAK}(?={_BREAK}))?+)*+"
+    # Lines of nothing but base64, or long runs of it where line breaks were lost.
+    rf"(?:{_BREAK}[A-Za-z0-9+/=]++(?![ \t]*+[^\s\\\"'])|[\s\"'>]*+[A-Za-z0-9+/=]{{40,}}+)*+)")
+
 #: The kinds that every scan reports, in this order.
 BASE_RULES = (
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+))""", 2, 12),
@@ -42,7 +54,7 @@ BASE_RULES = (
 )
 #: Further credentials with a format of their own.
 RULES = BASE_RULES + (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", _PRIVATE_KEY),
     Rule("code_host", r"(ghp|gho|ghu|ghs|ghr|github_pat)_[A-Za-z0-9_]+", 0, 30),
     Rule("chat_bot", r"xox[abprs]-[A-Za-z0-9-]+", 0, 20),
     Rule("web_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
@@ -52,7 +64,9 @@ RULES = BASE_RULES + (
 def mandatory_trigrams(pattern: str) -> list[set[str]]:
     """Sets of lower-case trigrams: each match holds all trigrams of at least one set."""
     ways = _ways(re._parser.parse(pattern))
-    return [{s[i:i + 3] for s in runs for i in range(len(s) - 2)} for runs in ways]
+    sets = [{s[i:i + 3] for s in runs for i in range(len(s) - 2)} for runs in ways]
+    # A set that holds all of another asks for more than that one and finds nothing new.
+    return [s for s in sets if not any(other < s for other in sets)]
 
 
 def _ways(parsed) -> list[list[str]]:
