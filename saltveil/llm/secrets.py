@@ -138,7 +138,8 @@ def _searched(df: DataFrame, rules: tuple[Rule, ...], id_col: str, text_col: str
 
     def searched(rule: Rule) -> Column:
         found = F.regexp_extract_all("text", F.lit(rule.search), F.lit(0))
-        return F.when(F.col(f"may_{rule.kind}"), found) if rule.kind in queries else found
+        # Rows without an id can't be told apart in the postings, so every pattern searches them.
+        return F.when(F.col("id").isNull() | F.col(f"may_{rule.kind}"), found) if rule.kind in queries else found
 
     docs = docs.select("id", "text", "rest", *[F.coalesce(searched(r), F.array().cast("array<string>")).alias(f"all_{r.kind}") for r in rules])
     spans = F.array_sort(F.concat(*[_spans(r, i) for i, r in enumerate(rules)]))
