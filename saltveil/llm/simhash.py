@@ -17,7 +17,7 @@ from itertools import combinations, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -28,6 +28,8 @@ from saltveil.operators.identity import connected_components
 SEED = 42
 #: The code's generator: x^11 + x^10 + x^6 + x^5 + x^4 + x^2 + 1.
 GENERATOR = 0b110001110101
+#: Holds all ids, and above them 64-bit hashes.
+KEY = "decimal(20,0)"
 #: (shift, bits) of the three segments of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
 
@@ -50,17 +52,29 @@ def fingerprint(text: bytes | None, shingle: int) -> int:
     return int(np.packbits(2 * ones > len(hashes), bitorder="little").view("<i8")[0])
 
 
+def row_key(id_col: str = "doc_id", text_col: str = "text") -> Column:
+    """A row's id or, without one, a number above all ids that equal texts share."""
+    text = F.coalesce(F.col(text_col).cast("binary"), F.lit(b""))
+    stand_in = (F.xxhash64(text).cast(KEY) + F.lit(str(1 << 64)).cast(KEY)).cast(KEY)
+    return F.coalesce(F.col(id_col).cast("long").cast(KEY), stand_in)
+
+
+def _id(key: str) -> Column:
+    """The id that a row key stands for, NULL for the key of a text."""
+    return F.when(F.col(key) < F.lit(str(1 << 63)).cast(KEY), F.col(key).cast("long"))
+
+
 def fingerprints(df: DataFrame, shingle: int, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """doc_id, fingerprint of every whole text."""
+    """key, fingerprint of every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [fingerprint(x.as_py(), shingle) for x in batch.column(1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(values, pa.int64())],
-                                             ["doc_id", "fingerprint"])
+                                             ["key", "fingerprint"])
 
-    rows = df.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text"))
-    return rows.mapInArrow(run, "doc_id long, fingerprint long")
+    rows = df.select(row_key(id_col, text_col).alias("key"), F.col(text_col).cast("binary").alias("text"))
+    return rows.mapInArrow(run, f"key {KEY}, fingerprint long")
 
 
 def _syndromes(words: np.ndarray) -> np.ndarray:
@@ -121,6 +135,14 @@ def _linked(groups: DataFrame) -> DataFrame:
             .where("src != dst").select("src", "dst").distinct())
 
 
+def _labelled(df: DataFrame, shingle: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """key, fingerprint of every row; fingerprint, node, label of every distinct fingerprint."""
+    prints = stored(fingerprints(df, shingle, id_col, text_col), "simhash")
+    groups = stored(prints.groupBy("fingerprint").agg(F.min("key").alias("node")), "simhash_groups")
+    labels = connected_components(groups, _linked(groups))
+    return prints, stored(groups.join(labels, "node").select("fingerprint", "node", "label"), "simhash_labels")
+
+
 def near_duplicates(df: DataFrame, shingle: int = 3, id_col: str = "doc_id",
                     text_col: str = "text") -> DataFrame:
     """doc_id, fingerprint, component_id of every row of ``df``.
@@ -128,13 +150,26 @@ def near_duplicates(df: DataFrame, shingle: int = 3, id_col: str = "doc_id",
     Documents link when their fingerprints differ in two bits at most;
     ``component_id`` is the smallest document that links lead to. NULL, empty and blank
     texts have fingerprint 0 and link like any other; texts with fewer words than a
-    shingle count as one shingle.
+    shingle count as one shingle. Rows without an id link too; ``component_id`` is NULL
+    where no linked row has one.
     """
-    prints = stored(fingerprints(df, shingle, id_col, text_col), "simhash")
-    groups = stored(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")), "simhash_groups")
-    labels = connected_components(groups, _linked(groups))
-    found = stored(groups.join(labels, "node").select("fingerprint", F.col("label").alias("component_id")), "simhash_labels")
-    return prints.join(found, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    prints, found = _labelled(df, shingle, id_col, text_col)
+    return prints.join(found, "fingerprint").select(_id("key").alias("doc_id"), "fingerprint", _id("label").alias("component_id"))
+
+
+def without_near_duplicates(df: DataFrame, shingle: int = 3, id_col: str = "doc_id",
+                            text_col: str = "text") -> DataFrame:
+    """One row of ``df`` for each group of near duplicates: that of the smallest id.
+
+    A row without an id stays only if no row of its group has one. Of repeated rows one stays.
+    """
+    _, found = _labelled(df, shingle, id_col, text_col)
+    keyed = df.withColumn("_key", row_key(id_col, text_col))
+    # Repeats shrink to one row per input partition before they meet in one task.
+    order = Window.partitionBy("_key").orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
+    single = keyed.withColumn("_place", F.row_number().over(order)).where("_place = 1")
+    kept = found.where("node = label").select(F.col("node").alias("_key"))
+    return single.join(kept, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
 
 
 def near_duplicate_components(spark, sf_dir: str) -> DataFrame:

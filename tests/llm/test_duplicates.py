@@ -95,6 +95,12 @@ def test_near_duplicates_equal_brute_force(spark, table, texts):
     assert got == {i: (prints[i], label[i]) for i in prints}
 
 
+def test_near_duplicates_of_rows_without_an_id(spark):
+    rows = [(None, "one two three four"), (None, "five six seven eight"), (None, "nine ten"), (7, "nine ten")]
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (0, 7), (7, 7)]
+
+
 def test_words_one_bit_apart_share_a_codeword():
     import numpy as np
 
