@@ -84,6 +84,17 @@ class LanguageModel:
             scores += np.clip(found.max(axis=1), 0, 1).tolist()
         return names, scores
 
+    def known(self, texts: list[str]) -> list[float]:
+        """The share of each text's n-grams that any landmark holds."""
+        shares = []
+        for _, run in _batches(texts):
+            held, total = np.zeros(len(run)), np.zeros(len(run))
+            for owner, hashed in _grams(run):
+                held += np.bincount(owner, self.columns[hashed] > 0, len(run))
+                total += np.bincount(owner, minlength=len(run))
+            shares += (held / np.maximum(total, 1)).tolist()
+        return shares
+
 
 def fit_languages(texts: list[str], languages: list[str], landmarks: int = 50, ridge: float = 0.1) -> LanguageModel:
     """Fit the classifier; the first ``landmarks`` texts of each language stand for all."""
@@ -146,6 +157,25 @@ def language_of(spark: SparkSession, model: LanguageModel | None, text: Column)
     return F.when(has_letter, predict(F.coalesce(text, F.lit("")))).otherwise(unknown)
 
 
+def known_share(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
+    """The share of a text's n-grams that the learned languages have, whatever its length.
+
+    Only letters and the gaps between words count. A NULL text, one without a letter, and
+    any text without a model has share 0.
+    """
+    if model is None:
+        return F.lit(0.0)
+    shared = spark.sparkContext.broadcast(model)
+
+    @F.pandas_udf("double")
+    def known(texts: pd.Series) -> pd.Series:
+        return pd.Series(shared.value.known(texts.tolist()), dtype="float64")
+
+    has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
+    letters = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " ")
+    return F.when(has_letter, known(letters)).otherwise(0.0)
+
+
 def document_languages(spark, sf_dir: str) -> DataFrame:
     """The language of every document, learned from four fifths of them."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select(
