@@ -8,6 +8,7 @@ the operating system's secure random source.
 from __future__ import annotations
 
 import os
+from string import ascii_lowercase, ascii_uppercase
 
 import pandas as pd
 from pyspark.sql import Column
@@ -59,6 +60,11 @@ def utc_date(ts) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_micros(col(ts)) / F.lit(MICROS_PER_DAY)).cast("int"))
 
 
+def ascii_lower(text) -> Column:
+    """A-Z in lower case, all other characters as they are."""
+    return F.translate(col(text), ascii_uppercase, ascii_lowercase)
+
+
 def normalized_email(email) -> Column:
     """Trimmed, lower-cased email; empty becomes NULL."""
     e = F.lower(F.trim(col(email)))

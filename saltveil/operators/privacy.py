@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.session import ensure_checkpoint_dir
+from saltveil.operators.embedded import values_in_texts
 
 # Patterns of an email address and of a phone number inside free text.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -15,10 +15,6 @@ PHONE_PATTERN = r"\+?\(?[0-9]{3}\)?[ .-]?[0-9]{3}[ .-]?[0-9]{4}"
 # Generalisation levels for dates, finest first.
 DATE_LEVELS = ("day", "week", "month", "quarter", "year")
 
-# Texts are cut into pieces of this many characters to look for emails without '@'.
-PIECE = 256
-
-
 def small_groups(df: DataFrame, keys, k: int) -> DataFrame:
     """Groups of ``keys`` holding fewer than ``k`` rows, with their size."""
     return (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_customers"))
@@ -64,64 +60,17 @@ def generalize_dates(df: DataFrame, group_col: str, date_col: str, k: int,
                        F.when(suppressed, F.lit(None).cast("date")).otherwise(bucket).alias("signup_bucket"))
 
 
-def _around_signs(low: DataFrame, emails: DataFrame) -> DataFrame:
-    """text_id, email: what stands around each '@' of a text, cut at the lengths that emails have."""
-    at = F.instr("email", "@")
-    shapes = emails.where(at > 0).select(
-        (at - 1).alias("before"), (F.length("email") - at).alias("after"),
-        F.regexp_count("email", F.lit("@")).alias("signs")).distinct().collect()
-    if not shapes:
-        return emails.limit(0).select(F.lit(0).alias("text_id"), "email")
-    most = {name: max(getattr(s, name) for s in shapes) for name in ("before", "after", "signs")}
-    pieces = F.split("t", "@", -1)
-    # An email's first '@' follows a part without one; its rest may hold more.
-    around = F.transform(F.sequence(F.lit(1), F.size("pieces") - 1), lambda i: F.struct(
-        F.right(F.get("pieces", i - 1), F.lit(most["before"])).alias("left"),
-        F.left(F.concat_ws("@", F.transform(F.slice("pieces", i + 1, most["signs"]),
-                                            lambda x: F.left(x, F.lit(most["after"])))), F.lit(most["after"])).alias("right")))
-    signs = (low.where(F.contains("t", F.lit("@"))).select("text_id", pieces.alias("pieces"))
-             .select("text_id", F.inline(around)))
-    cuts = F.array(*[F.struct(F.lit(b).alias("before"), F.lit(a).alias("after"))
-                     for b, a in sorted({(s.before, s.after) for s in shapes})])
-    return (signs.select("text_id", "left", "right", F.inline(cuts))
-            .where((F.length("left") >= F.col("before")) & (F.length("right") >= F.col("after")))
-            .select("text_id", F.concat(F.expr("right(left, before)"), F.lit("@"), F.expr("left(right, after)")).alias("email")))
-
-
-def _anywhere(low: DataFrame, emails: DataFrame) -> DataFrame:
-    """text_id, email: all parts of a text as long as an email without '@' is."""
-    lengths = [r.n for r in emails.where(~F.contains("email", F.lit("@")) & (F.col("email") != ""))
-               .select(F.length("email").alias("n")).distinct().orderBy("n").collect()]
-    if not lengths:
-        return emails.limit(0).select(F.lit(0).alias("text_id"), "email")
-    last = F.floor((F.length("t") - 1) / PIECE).cast("int")
-    pieces = F.transform(F.sequence(F.lit(0), last),
-                         lambda i: F.substring("t", i * PIECE + 1, F.lit(PIECE + lengths[-1] - 1)))
-    return (low.where(F.length("t") >= lengths[0]).select("text_id", F.explode(pieces).alias("piece"))
-            .select("text_id", "piece", F.explode(F.sequence(F.lit(1), F.lit(PIECE))).alias("start"))
-            .select("text_id", "piece", "start", F.explode(F.array(*map(F.lit, lengths))).alias("n"))
-            .where(F.col("start") + F.col("n") - 1 <= F.length("piece"))
-            .select("text_id", F.substring("piece", F.col("start"), F.col("n")).alias("email")))
-
-
 def texts_containing(texts: DataFrame, emails: DataFrame) -> DataFrame:
-    """Ids of texts that contain, case-insensitively, one of the emails.
-
-    Texts are cut where an email could stand, at the lengths that emails have,
-    and these candidates are joined with the emails as wholes. So a text meets
-    only the emails that it holds, however many share a part.
+    """Ids of texts that contain, case-insensitively, one of the emails without its outer spaces.
 
     ``texts`` has columns ``text_id`` and ``text``; ``emails`` one column.
     """
-    ensure_checkpoint_dir(texts.sparkSession)
-    email = F.lower(F.trim(F.col(emails.columns[0]))).alias("email")
-    known = emails.select(email).where(F.col("email").isNotNull()).distinct().checkpoint()
-    low = texts.select("text_id", F.lower(F.col("text")).alias("t")).where(F.col("t").isNotNull())
+    known = emails.select(F.lower(F.trim(F.col(emails.columns[0]))).alias("email"))
+    low = texts.select("text_id", F.lower("text").alias("text")).where(F.col("text").isNotNull())
     if not known.where(F.col("email") == "").isEmpty():
         # The empty string is contained in every text.
         return low.select("text_id").distinct()
-    candidates = _around_signs(low, known).unionAll(_anywhere(low, known))
-    return candidates.join(known, "email", "left_semi").select("text_id").distinct()
+    return values_in_texts(low, known).select("text_id").distinct()
 
 
 def embedded_pii(texts: DataFrame, table_name: str, column_name: str, customer_emails: DataFrame) -> DataFrame:

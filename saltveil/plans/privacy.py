@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from saltveil.operators import masking as M
 from saltveil.operators import privacy as P
 from saltveil.operators.common import union_all
+from saltveil.operators.embedded import customers_in_texts
 from saltveil.operators.identity import identity_clusters
 from saltveil.operators.orders import current_orders
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURRENT_ORDERS, with_ctes
@@ -75,6 +76,36 @@ SELECT t AS table_name, c AS column_name, count(*) AS n_texts,
 FROM hits GROUP BY 1, 2"""
 
 
+def customers_named_in_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers whose name, email or phone stands in order notes or ticket bodies, whoever wrote them."""
+    shop = Shop(spark, base_dir)
+    return customers_in_texts(shop.customers, {
+        "orders": shop.orders.select(F.col("order_id").alias("text_id"), F.col("notes").alias("text")),
+        "tickets": shop.tickets.select(F.col("ticket_id").alias("text_id"), F.col("body").alias("text"))})
+
+
+CUSTOMERS_NAMED_IN_TEXTS_SQL = r"""
+WITH texts AS (
+  SELECT 'orders' AS source, order_id AS id, notes AS t FROM shop_orders UNION
+  SELECT 'tickets', ticket_id, body FROM support_tickets),
+folded AS (
+  SELECT source, id, translate(t, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS low,
+         regexp_replace(t, '[ ().-]', '', 'g') AS packed FROM texts WHERE t IS NOT NULL),
+vals AS (
+  SELECT customer_id, 'name' AS value_type, translate(trim(name, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS v
+  FROM shop_customers UNION
+  SELECT customer_id, 'email', translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') FROM shop_customers UNION
+  SELECT customer_id, 'phone', right(regexp_replace(phone, '[^0-9]', '', 'g'), 10) FROM shop_customers
+  WHERE length(regexp_replace(phone, '[^0-9]', '', 'g')) >= 10),
+hits AS (
+  SELECT value_type = 'phone' AS is_phone, v, source, id FROM (SELECT DISTINCT value_type, v FROM vals WHERE v <> '') d
+  JOIN folded ON contains(CASE WHEN value_type = 'phone' THEN packed ELSE low END, v)),
+counts AS (
+  SELECT is_phone, v, count(DISTINCT id) FILTER (WHERE source = 'orders') AS n_orders,
+         count(DISTINCT id) FILTER (WHERE source = 'tickets') AS n_tickets FROM hits GROUP BY ALL)
+SELECT customer_id, value_type, n_orders, n_tickets FROM vals JOIN counts c ON c.v = vals.v AND c.is_phone = (value_type = 'phone')"""
+
+
 def customer_identity_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer ids grouped into people or households through shared emails and phones."""
     shop = Shop(spark, base_dir)

@@ -71,6 +71,7 @@ CASES = [
     (P.k_anonymity_report, P.K_ANONYMITY_SMALL_GROUPS_SQL),
     (P.generalize_signup_dates, P.GENERALIZED_SIGNUP_DATES_SQL),
     (P.embedded_pii_in_text, P.EMBEDDED_PII_IN_TEXT_SQL),
+    (P.customers_named_in_texts, P.CUSTOMERS_NAMED_IN_TEXTS_SQL),
     (J.load_shop_tables, J.LOADED_TABLE_COUNTS_SQL),
     (J.upsert_orders_latest, J.CURRENT_ORDERS_TABLE_SQL),
     (J.assign_ticket_numbers, J.TICKET_NUMBERS_SQL),

@@ -60,7 +60,7 @@ def test_order_counts_stream_counts_each_order_once(spark, small_dir, scratch):
 
 def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
     vault = f"{scratch}/vault"
-    spark.createDataFrame([(1, fixed_salt(1))], "customer_id long, salt string").write.parquet(vault)
+    stored = spark.createDataFrame([(1, fixed_salt(1))], "customer_id long, salt string")
     schema = ("customer_id long, name string, email string, region string, signup_date date, "
               "phone string, received_at timestamp")
     # Made-up signups; customer 2 arrives twice with a corrected email.
@@ -70,10 +70,10 @@ def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
             (3, "C", "c@example.com", "East", dt.date(2025, 1, 1), None, dt.datetime(2025, 12, 23))]
     source, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
     spark.createDataFrame(rows[:2], schema).write.mode("append").parquet(source)
-    start_salt_sync(spark, source, vault, ckpt).awaitTermination()
+    start_salt_sync(spark, source, vault, ckpt, base=stored).awaitTermination()
     before = {r.customer_id: r.salt for r in read_synced_vault(spark, vault).collect()}
     spark.createDataFrame(rows[2:], schema).write.mode("append").parquet(source)
-    start_salt_sync(spark, source, vault, ckpt).awaitTermination()
+    start_salt_sync(spark, source, vault, ckpt, base=stored).awaitTermination()
     after = {r.customer_id: r.salt for r in read_synced_vault(spark, vault).collect()}
     assert set(after) == {1, 2, 3} and read_synced_vault(spark, vault).count() == 3
     assert after[1] == fixed_salt(1) and after[2] == before[2]
