@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from saltveil.functions import is_lower_hex, month_start, utc_date
+from saltveil.functions import ascii_lower, is_lower_hex, month_start, utc_date
 from saltveil.operators.common import one_row_of_counts, union_all
 from saltveil.session import ensure_checkpoint_dir
 
@@ -160,6 +160,26 @@ def approx_raw_value_leaks(spark: SparkSession, curated: dict[str, DataFrame],
                     F.coalesce("n_scanned", F.lit(0)).cast("bigint").alias("n_scanned")))
 
 
+def guessed_pseudonyms(layers: dict[str, DataFrame], known: list[DataFrame], hash_col: str = "email_hash") -> DataFrame:
+    """How many published pseudonyms are the plain digest of a value that an attacker knows.
+
+    ``known`` holds single columns of values. Each is tried as it is, without outer spaces, and
+    that in lower case (A-Z). One row per layer: n_customers with a pseudonym, n_guessed.
+    Pseudonyms are counted before the join, so one that many rows share meets its guess once.
+    """
+    value = union_all([df.select(F.col(df.columns[0]).alias("value")) for df in known]).where(F.col("value").isNotNull()).distinct()
+    trimmed = F.trim("value")
+    guesses = (value.select(F.explode(F.array("value", trimmed, ascii_lower(trimmed))).alias("value"))
+               .select(F.sha2("value", 256).alias("hash")).distinct().withColumn("guessed", F.lit(True)))
+    published = union_all([df.where(F.col(hash_col).isNotNull()).groupBy(F.lit(name).alias("layer"), F.col(hash_col).alias("hash"))
+                           .agg(F.count("*").alias("n")) for name, df in layers.items()])
+    totals = (published.join(guesses, "hash", "left").groupBy("layer")
+              .agg(F.sum("n").alias("n_customers"), F.sum(F.when(F.col("guessed"), F.col("n"))).alias("n_guessed")))
+    names = value.sparkSession.createDataFrame([(name,) for name in layers], "layer string")
+    return names.join(totals, "layer", "left").select(
+        "layer", *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_customers", "n_guessed")])
+
+
 def verification_report(forbidden: DataFrame, hashes: DataFrame, leaks: DataFrame,
                         unsalted: DataFrame, consistency: DataFrame) -> DataFrame:
     """check_name, passed, n_findings for each audit of a curated layer.

@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from saltveil.operators import analytics as A
 from saltveil.operators import masking as M
 from saltveil.operators import orders as O
+from saltveil.operators.activity import rolling_customers, write_daily_customers
 from saltveil.operators.ranking import preview
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, LINES, VALUED, with_ctes
+from saltveil.session import work_path
 from saltveil.sources.tables import Shop
 
 
@@ -332,3 +334,17 @@ timed AS (SELECT date_trunc('month', t.opened_at)::DATE AS month, t.channel,
 SELECT month, channel, count(*) AS n_tickets, count(hours) AS n_resolved,
        avg(hours) AS mean_hours, median(hours) AS median_hours
 FROM timed GROUP BY 1, 2"""
+
+
+def active_customers_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct customers with an order in the day, week and 30 days up to each date, from stored summaries."""
+    path = f"{work_path(spark, 'active_customers')}/daily_customers"
+    return rolling_customers(write_daily_customers(Shop(spark, base_dir).orders, path))
+
+
+ACTIVE_CUSTOMERS_BY_DAY_SQL = with_ctes(CURRENT_ORDERS) + """
+, active AS (SELECT DISTINCT order_date, customer_id FROM cur)
+, days AS (SELECT DISTINCT order_date AS day FROM cur)
+SELECT day, count(DISTINCT customer_id) FILTER (WHERE order_date = day) AS customers_1d,
+       count(DISTINCT customer_id) FILTER (WHERE order_date > day - 7) AS customers_7d, count(DISTINCT customer_id) AS customers_30d
+FROM days JOIN active ON order_date BETWEEN day - 29 AND day GROUP BY day"""

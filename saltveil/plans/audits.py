@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from saltveil.operators import audit as V
 from saltveil.operators import masking as M
 from saltveil.operators.analytics import REVENUE
-from saltveil.operators.orders import summed_lines
+from saltveil.operators.orders import distinct_customers, summed_lines
 from saltveil.operators.vault import unsalted
 from saltveil.plans.curated import curated_layer
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, LINES, with_ctes
@@ -186,3 +186,23 @@ SELECT CAST(date_trunc('month', ct.opened_at) AS DATE) AS month, ct.channel,
 FROM ct LEFT JOIN cc own ON own.customer_id = ct.customer_id
 WHERE ct.email_hash IS NOT NULL
 GROUP BY 1, 2"""
+
+
+def rainbow_table_attack(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Guess published emails by the plain digests of known ones, with the salts and as if there were none."""
+    shop = Shop(spark, base_dir)
+    salted = M.curated_customers(shop.customers, shop.salts)
+    unsalted_hashes = (distinct_customers(shop.customers).join(shop.salts, "customer_id", "left_semi")
+                       .select("customer_id", F.sha2("email", 256).alias("email_hash")))
+    return V.guessed_pseudonyms({"salted": salted, "unsalted": unsalted_hashes}, [shop.feed.select("email"), shop.tickets.select("email")])
+
+
+GUESSED_PSEUDONYMS_SQL = with_ctes(CURATED_CUSTOMERS) + """
+, known AS (SELECT email AS e FROM signup_feed WHERE email IS NOT NULL UNION SELECT email FROM support_tickets WHERE email IS NOT NULL)
+, guesses AS (SELECT sha256(e) AS h FROM known UNION SELECT sha256(trim(e, ' ')) FROM known
+              UNION SELECT sha256(translate(trim(e, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')) FROM known)
+, layers AS (SELECT 'salted' AS layer, email_hash AS h FROM cc
+             UNION ALL SELECT 'unsalted', sha256(email) FROM (SELECT DISTINCT * FROM shop_customers)
+             WHERE customer_id IN (SELECT customer_id FROM salt_keys))
+SELECT l.layer, count(h) AS n_customers, count(*) FILTER (WHERE h IN (SELECT h FROM guesses)) AS n_guessed
+FROM (VALUES ('salted'), ('unsalted')) AS l(layer) LEFT JOIN layers USING (layer) GROUP BY 1"""

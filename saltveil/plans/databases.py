@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from saltveil.operators.databases import mask_database, orders_with_masked_customers
+from saltveil.operators.inference import infer_relationships as relationships_of
+from saltveil.operators.inference import infer_table_keys as keys_of
 from saltveil.operators.masking import HASH, KEEP, LENGTH, ColumnRule
 from saltveil.session import work_path
 from saltveil.sources.tables import read_table
@@ -33,3 +35,18 @@ ORDERS_WITH_CUSTOMERS_SQL = """
 SELECT o_orderkey, o_orderstatus, o_totalprice, c_nationkey, c_mktsegment,
        (SELECT count(*) FROM events WHERE user_id = o_custkey) AS n_events
 FROM orders LEFT JOIN customer ON c_custkey = o_custkey"""
+
+
+#: The shop's tables, as somebody finds them who knows nothing else.
+SHOP_TABLES = ("shop_customers", "shop_products", "shop_orders", "shop_order_items", "salt_keys", "signup_feed",
+               "support_tickets", "ticket_changes", "column_policies")
+
+
+def infer_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which columns of the shop's tables hold the same values, without being told what to compare."""
+    return relationships_of({name: read_table(spark, base_dir, name) for name in SHOP_TABLES})
+
+
+def infer_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which sets of columns identify a row in each of the shop's tables."""
+    return keys_of({name: read_table(spark, base_dir, name) for name in SHOP_TABLES})

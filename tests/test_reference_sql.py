@@ -40,6 +40,7 @@ CASES = [
     (A.ticket_volume_by_channel, A.TICKET_VOLUME_BY_MONTH_AND_CHANNEL_SQL),
     (A.ticket_resolution_times, A.TICKET_RESOLUTION_TIMES_SQL),
     (A.customer_activity_by_pseudonym, A.ACTIVITY_PER_PSEUDONYM_SQL),
+    (A.active_customers_by_day, A.ACTIVE_CUSTOMERS_BY_DAY_SQL),
     (C.curated_customers, C.CURATED_CUSTOMERS_SQL),
     (C.curated_orders, C.CURATED_ORDERS_SQL),
     (C.curated_order_items, C.CURATED_ORDER_ITEMS_SQL),
@@ -68,6 +69,7 @@ CASES = [
     (V.tickets_joined_by_hash, V.TICKETS_JOINED_BY_HASH_SQL),
     (V.curated_revenue_reconciliation, V.REVENUE_RECONCILIATION_SQL),
     (V.pseudonym_join_coverage, V.PSEUDONYM_JOIN_COVERAGE_SQL),
+    (V.rainbow_table_attack, V.GUESSED_PSEUDONYMS_SQL),
     (P.k_anonymity_report, P.K_ANONYMITY_SMALL_GROUPS_SQL),
     (P.generalize_signup_dates, P.GENERALIZED_SIGNUP_DATES_SQL),
     (P.embedded_pii_in_text, P.EMBEDDED_PII_IN_TEXT_SQL),
