@@ -28,7 +28,8 @@ def _write_generation(df: DataFrame, path: str, batch_id: int) -> None:
     df.withColumn(GEN, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
 
 
-def _source(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+    """Order rows as they land in a folder."""
     reader = spark.readStream.schema(ORDERS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -49,7 +50,7 @@ def start_curated_orders(spark: SparkSession, source_dir: str, sink_path: str, c
                               code_points("notes").alias("notes_len"), "received_at")
         _write_generation(latest_per_key(masked, "order_id", [F.col("received_at").desc()]), sink_path, batch_id)
 
-    writer = (_source(spark, source_dir, max_files_per_trigger).writeStream
+    writer = (order_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -70,7 +71,7 @@ def start_order_counts_by_day(spark: SparkSession, source_dir: str, sink_path: s
     of any lateness still counts, and versions or repeats of an order count
     once. Updated day totals are merged into the sink each batch.
     """
-    counts = (_source(spark, source_dir, max_files_per_trigger)
+    counts = (order_stream(spark, source_dir, max_files_per_trigger)
               .select("order_id", "order_date")
               .dropDuplicates(["order_id", "order_date"])
               .groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders")))

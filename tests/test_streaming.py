@@ -3,13 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.operators.masking import curated_orders
+from saltveil.operators.orders import summed_lines
 from saltveil.sources.tables import Shop
 from saltveil.streaming.orders import (read_curated_orders, read_order_counts_by_day, start_curated_orders,
                                        start_order_counts_by_day)
+from saltveil.streaming import revenue
+from saltveil.streaming.revenue import read_category_revenue, start_category_revenue
 from saltveil.streaming.salts import read_synced_vault, start_salt_sync
 from tests.fixtures import fixed_salt
 
@@ -58,6 +63,29 @@ def test_order_counts_stream_counts_each_order_once(spark, small_dir, scratch):
     assert got == want
 
 
+def test_category_revenue_is_current_after_every_batch(spark, small_dir, scratch, monkeypatch):
+    shop = Shop(spark, small_dir)
+    monkeypatch.setattr(revenue, "PART_IDS", 500)
+    parts = land(shop.orders, scratch, 4)
+    source, path = f"{scratch}/landing", f"{scratch}/revenue"
+    order = [2, 0, 3, 1, 0]  # Late versions, and one slice delivered again.
+    for i, piece in enumerate(order):
+        parts[piece].write.mode("append").parquet(source)
+        start_category_revenue(spark, source, shop.items, shop.products, path).awaitTermination()
+        arrived = reduce(DataFrame.unionAll, [parts[p] for p in set(order[:i + 1])])
+        completed = summed_lines(arrived, shop.items, shop.products, "category").where("status = 'completed'")
+        want = completed.groupBy(F.trunc("order_date", "month"), "category").agg(F.count("*"), F.sum("amount"))
+        assert sorted(map(tuple, read_category_revenue(spark, path).collect())) == sorted(map(tuple, want.collect()))
+    # A batch that runs again after a stop writes its rows a second time.
+    before = sorted(map(tuple, read_category_revenue(spark, path).collect()))
+    for name in ("changes", "orders"):
+        again = spark.read.parquet(f"{path}/{name}").where(F.col("_gen") == 1).checkpoint()
+        writer = again.write.mode("append")
+        (writer.partitionBy("part") if name == "orders" else writer).parquet(f"{path}/{name}")
+    start_category_revenue(spark, source, shop.items, shop.products, path).awaitTermination()
+    assert sorted(map(tuple, read_category_revenue(spark, path).collect())) == before
+
+
 def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
     vault = f"{scratch}/vault"
     stored = spark.createDataFrame([(1, fixed_salt(1))], "customer_id long, salt string")
