@@ -2,14 +2,15 @@
 
 Corpus text repeats its words, so a text is cut at single spaces, where neither a
 byte-level nor a word-level BPE vocabulary lets a token cross, and each distinct piece is
-encoded once per worker. Texts where a cut could change the result (runs of spaces
-under a byte-level vocabulary, special tokens) go to the library whole.
+encoded once per worker. Single line breaks are cut as well: the word after one becomes a
+piece of its own, instead of a rare pair with the word before. Texts where a cut could change
+the result (runs of spaces under a byte-level vocabulary, special tokens) go to the library whole.
 """
 
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from string import punctuation
 
 import numpy as np
@@ -24,6 +25,9 @@ CHUNK_CHARS = 1_000_000
 BYTE_LETTERS = {b: 256 + i for i, b in enumerate(
     b for b in range(256) if not (33 <= b <= 126 or 161 <= b <= 172 or 174 <= b))}
 
+#: Begins a piece that follows a line break instead of a space.
+BREAK = "\0"
+
 _open: dict[str, "PieceEncoder"] = {}
 
 
@@ -37,6 +41,18 @@ def _plain(word: str) -> str:
     return word if word.isalpha() and (word.isascii() or max(word) < "\u0100") else ""
 
 
+class Remembered(dict):
+    """The ids of pieces, each encoded when it is first asked for."""
+
+    def __init__(self, encode: Callable[[str], bytes], known: dict[str, bytes] | None = None):
+        super().__init__(known or {})
+        self.encode = encode
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = self.encode(piece)
+        return ids
+
+
 class PieceEncoder:
     """Encodes texts to little-endian unsigned 32-bit ids, remembering pieces."""
 
@@ -49,54 +65,48 @@ class PieceEncoder:
         # A byte-level vocabulary keeps white space: a piece carries the space before it.
         self.lead = " " if self.library.encode("a b", add_special_tokens=False).tokens[1][0] == "Ġ" else ""
         self.bytes_of = [i.to_bytes(4, "little") for i in range(self.library.get_vocab_size())]
-        self.marks: dict[str, bytes] = {}
-        self.ids: dict[str, bytes] = {}
+        self.newline = self._encode_text("\n")
+        self.marks = Remembered(self._encode_text)
+        self.ids = Remembered(self._encode_piece)
+
+    def _encode_text(self, text: str) -> bytes:
+        return np.array(self.library.encode(text, add_special_tokens=False).ids, dtype="<u4").tobytes()
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         return [np.array(e.ids, dtype="<u4").tobytes()
                 for e in self.library.encode_batch(texts, add_special_tokens=False)]
 
     def _whole(self, text: str) -> bool:
-        return (self.lead and "  " in text) or any(s in text for s in self.specials)
+        return (self.lead and "  " in text) or BREAK in text or any(s in text for s in self.specials)
 
-    def _learn(self, pieces: set[str]) -> None:
-        if len(self.ids) > REMEMBERED_PIECES:
-            # Short pieces recur most.
-            short = {p: i for p, i in self.ids.items() if len(p) < 9}
-            self.ids = short if len(short) < REMEMBERED_PIECES // 2 else {}
-            self.marks.clear()
-        new = pieces.difference(self.ids)
+    def _cut(self, text: str) -> list[str]:
+        """The text between its single spaces and, where white space is kept, lone line breaks."""
+        if not self.lead:
+            return text.replace("\n", " ").split(" ")
+        if "\n" in text and not any(
+                not line or line[0].isspace() or line[-1].isspace() for line in text.split("\n")):
+            text = text.replace("\n", " " + BREAK)
+        return text.split(" ")
+
+    def _encode_piece(self, piece: str) -> bytes:
+        if not piece:
+            return self._encode_text(self.lead)
+        after = piece[0] == BREAK
         # Punctuation after letters is always a token run of its own.
-        ended = [(p, word, p[len(word):]) for p in new if (word := p.rstrip(punctuation)) != p and word.isalpha()]
-        for mark in {mark for _, _, mark in ended}.difference(self.marks):
-            self.marks[mark] = self._encode([mark])[0]
-        words = new.difference([p for p, _, _ in ended], ("",)).union([w for _, w, _ in ended]).difference(self.ids)
-        plain = {w: _plain(w) for w in words}
-        self.ids.update((w, self._encode_word(letters)) for w, letters in plain.items() if letters)
-        other = [w for w, letters in plain.items() if not letters]
-        if other:
-            self.ids.update(zip(other, self._encode_joined(other)))
-        if "" in new:
-            self.ids[""] = self._encode([self.lead])[0]
-        self.ids.update((p, self.ids[word] + self.marks[mark]) for p, word, mark in ended)
-
-    def _encode_word(self, letters: str) -> bytes:
+        word = piece.rstrip(punctuation)
+        if word != piece and (word[1:] if after else word).isalpha():
+            return self.ids[word] + self.marks[piece[len(word):]]
+        if letters := _plain(piece[1:] if after else piece):
+            return self.newline + self._encode_word(letters, "") if after else self._encode_word(letters, self.lead and "Ġ")
+        return self._encode_text("\n" + piece[1:] if after else self.lead + piece)
+
+    def _encode_word(self, letters: str, before: str) -> bytes:
         """One word of letters, which is one token run: the model alone decides."""
         if not self.lead:
             letters = letters.lower()
         if not letters.isascii():
             letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
-        found = self.library.model.tokenize("Ġ" + letters if self.lead else letters)
-        return b"".join([self.bytes_of[t.id] for t in found])
-
-    def _encode_joined(self, words: list[str]) -> list[bytes]:
-        """Many pieces in one call, which is far cheaper than a call for each."""
-        found = self.library.encode(self.lead + " ".join(words), add_special_tokens=False)
-        ends = np.cumsum([len(w) + 1 for w in words]) - 1 + len(self.lead)
-        stops = np.fromiter((stop for _, stop in found.offsets), dtype=np.int64)
-        cuts = np.searchsorted(stops, ends, side="right") * 4
-        ids = np.array(found.ids, dtype="<u4").tobytes()
-        return [ids[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist())]
+        return b"".join([self.bytes_of[t.id] for t in self.library.model.tokenize(before + letters)])
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text."""
@@ -105,13 +115,16 @@ class PieceEncoder:
         for i, ids in zip(whole, self._encode([texts[i] for i in whole])):
             out[i] = ids
         skip = set(whole)
+        cut = [(i, self._cut(t)) for i, t in enumerate(texts) if t and i not in skip]
         # The first piece has no space before it, so it is encoded on its own.
-        rest = [(i, *t.partition(" ")) for i, t in enumerate(texts) if t and i not in skip]
-        first = self._encode([head for _, head, _, _ in rest])
-        pieces = [tail.split(" ") if space else [] for _, _, space, tail in rest]
-        self._learn(set().union(*pieces))
-        for (i, *_), head, tail in zip(rest, first, pieces):
-            out[i] = head + b"".join(map(self.ids.__getitem__, tail))
+        first = self._encode([pieces.pop(0) for _, pieces in cut])
+        if len(self.ids) > REMEMBERED_PIECES:
+            # Short pieces recur most.
+            short = {p: i for p, i in self.ids.items() if len(p) < 9}
+            self.ids = Remembered(self._encode_piece, short if len(short) < REMEMBERED_PIECES // 2 else None)
+            self.marks.clear()
+        for (i, pieces), head in zip(cut, first):
+            out[i] = head + b"".join(map(self.ids.__getitem__, pieces))
         return out
 
 

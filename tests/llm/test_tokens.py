@@ -14,6 +14,7 @@ BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 # Invented texts with white space, punctuation and letters that a piecewise encoding could get wrong.
 TEXTS = ["", " ", "  ", "a", " a", "a ", "a  b", "a   b", "\n a", "a\n b \n c\n\n d\t e", "don't  I'll <|endoftext|> x",
          "É́ ́a\x1cb \x85c　d", "Σας ΟΔΟΣ Σ", "a\x1c !\x1d b", "one, two. three!!! l' x_y 1,5 naïve", "ﬁ Ǆ İstanbul",
+         "one.\nTwo,\nthree\n4\n(five)\nsix\n", "one.\n\nTwo\n\n\nthree \n four\r\nfive\t\n\tsix", "a\nb \0c\nd", "a\n\u0301b\nÉté! c\n|",
          "the end, the end. " * 400]
 
 
