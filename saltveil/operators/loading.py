@@ -50,9 +50,11 @@ def _required_reason(columns) -> Column:
 
 def _write(df: DataFrame, reason: Column, path: str) -> DataFrame:
     """Write all rows once, parted into accepted and rejected ones; return the accepted."""
-    (df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull().cast("int"))
-     .select([c for c in dict.fromkeys([*df.columns, "reason", "accepted"]) if not c.startswith("_")])
-     .write.partitionBy("accepted").parquet(path))
+    rows = (df.withColumn("reason", reason).withColumn("accepted", F.col("reason").isNull().cast("int"))
+            .select([c for c in dict.fromkeys([*df.columns, "reason", "accepted"]) if not c.startswith("_")]))
+    rows.write.partitionBy("accepted").parquet(path)
+    # A file without rows keeps the columns of an empty table.
+    rows.drop("accepted").limit(0).write.mode("append").parquet(f"{path}/accepted=1")
     return _side(df.sparkSession, path, accepted=True)
 
 

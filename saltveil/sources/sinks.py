@@ -50,9 +50,11 @@ def new_version(root: str) -> str:
 def promote(spark: SparkSession, root: str, version: str, note: str = "") -> None:
     """Record ``version`` as the current version of the table at ``root``."""
     last = version_log(spark, root).agg(F.max("promoted_at")).first()[0]
-    now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    # A clock set back must not make an older version the current one.
-    row = [(version, max(now, last + dt.timedelta(microseconds=1)) if last else now, note)]
+    now = dt.datetime.now(dt.timezone.utc)
+    if last:
+        # A clock set back must not make an older version the current one. Collected times are local.
+        now = max(now, last.astimezone(dt.timezone.utc) + dt.timedelta(microseconds=1))
+    row = [(version, now, note)]
     spark.createDataFrame(row, VERSION_LOG_SCHEMA) \
         .write.mode("append").parquet(f"{root}/{VERSION_LOG}")
 
@@ -114,11 +116,14 @@ def last_generation(spark: SparkSession, path: str) -> int | None:
 
 
 def append_generation(batch: DataFrame, path: str, generation: int | None = None) -> None:
-    """Append a batch of rows to an upserted table as one new generation, after all stored ones."""
+    """Append a batch of rows to an upserted table as one new generation, after all stored ones.
+
+    The generation's folder is written directly, so even a batch without rows leaves the table's columns.
+    """
     if generation is None:
         last = last_generation(batch.sparkSession, path)
         generation = 0 if last is None else last + 1
-    batch.withColumn(GEN, F.lit(generation).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
+    batch.write.mode("append").parquet(f"{path}/{GEN}={generation}")
 
 
 def read_upserted(spark: SparkSession, path: str, key, precedence) -> DataFrame:

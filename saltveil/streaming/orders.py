@@ -17,17 +17,13 @@ from pyspark.sql.streaming import StreamingQuery
 from saltveil.functions import code_points
 from saltveil.operators.orders import latest_per_key
 from saltveil.sources.schemas import ORDERS
-from saltveil.sources.sinks import GEN, last_generation, read_upserted
+from saltveil.sources.sinks import GEN, append_generation, last_generation, read_upserted
 
 #: Generations set apart for the batches of one checkpoint.
 BATCHES_PER_RUN = 1 << 32
 CURATED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "notes_len")
 
 
-def _write_generation(df: DataFrame, path: str, batch_id: int) -> None:
-    df.withColumn(GEN, F.lit(batch_id).cast("bigint")).write.mode("append").partitionBy(GEN).parquet(path)
-
-
 def order_stream(spark: SparkSession, source_dir: str, max_files_per_trigger: int | None) -> DataFrame:
     """Order rows as they land in a folder."""
     reader = spark.readStream.schema(ORDERS)
@@ -48,7 +44,7 @@ def start_curated_orders(spark: SparkSession, source_dir: str, sink_path: str, c
     def merge(batch: DataFrame, batch_id: int) -> None:
         masked = batch.select("order_id", "customer_id", "order_date", "status",
                               code_points("notes").alias("notes_len"), "received_at")
-        _write_generation(latest_per_key(masked, "order_id", [F.col("received_at").desc()]), sink_path, batch_id)
+        append_generation(latest_per_key(masked, "order_id", [F.col("received_at").desc()]), sink_path, batch_id)
 
     writer = (order_stream(spark, source_dir, max_files_per_trigger).writeStream
               .foreachBatch(merge).option("checkpointLocation", checkpoint_path))
@@ -80,7 +76,7 @@ def start_order_counts_by_day(spark: SparkSession, source_dir: str, sink_path: s
         # A new checkpoint counts from batch 0 again; its totals must still beat those of earlier runs.
         last = last_generation(batch.sparkSession, sink_path)
         run = 0 if last is None else last // BATCHES_PER_RUN + (batch_id == 0)
-        _write_generation(batch, sink_path, run * BATCHES_PER_RUN + batch_id)
+        append_generation(batch, sink_path, run * BATCHES_PER_RUN + batch_id)
 
     writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import time
+
 import pytest
 from pyspark.sql import functions as F
 
-from saltveil.sources.sinks import (GEN, append_generation, compact, current_version, insert_if_absent,
+from saltveil.sources.sinks import (GEN, append_generation, compact, current_version, insert_if_absent, promote,
                                     read_upserted, version_log, write_table, write_version)
 
 
@@ -51,3 +53,21 @@ def test_compaction_keeps_the_current_rows(spark, scratch):
     after = sorted(map(tuple, compact(spark, path, "k", order, target).collect()))
     assert before == after == [(1, "c", 2), (2, "b", 1)]
     assert spark.read.parquet(path).select(GEN).distinct().count() == 3
+
+
+def test_versions_are_dated_in_utc_on_any_machine(spark, scratch, monkeypatch):
+    try:
+        for zone in ("Asia/Tokyo", "America/New_York"):
+            monkeypatch.setenv("TZ", zone)
+            time.tzset()
+            promote(spark, f"{scratch}/table", f"{scratch}/table/versions/{zone[:4]}")
+            stored = version_log(spark, f"{scratch}/table").select(F.unix_micros("promoted_at")).first()[0]
+            assert abs(stored / 1e6 - time.time()) < 60
+    finally:
+        monkeypatch.undo()
+        time.tzset()
+
+
+def test_an_empty_upserted_table_keeps_its_columns(spark, scratch):
+    append_generation(spark.createDataFrame([], "id long, name string"), f"{scratch}/table")
+    assert read_upserted(spark, f"{scratch}/table", "id", [F.col(GEN).desc()]).columns == ["id", "name"]
