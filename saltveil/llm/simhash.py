@@ -135,6 +135,11 @@ def _linked(groups: DataFrame) -> DataFrame:
             .where("src != dst").select("src", "dst").distinct())
 
 
+def whole_row(df: DataFrame) -> Column:
+    """All columns of ``df`` as one, ``row``; ``row.*`` gives them back."""
+    return F.struct(*[F.col(f"`{c}`") for c in df.columns]).alias("row")
+
+
 def _labelled(df: DataFrame, shingle: int, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
     """key, fingerprint of every row; fingerprint, node, label of every distinct fingerprint."""
     prints = stored(fingerprints(df, shingle, id_col, text_col), "simhash")
@@ -164,12 +169,13 @@ def without_near_duplicates(df: DataFrame, shingle: int = 3, id_col: str = "doc_
     A row without an id stays only if no row of its group has one. Of repeated rows one stays.
     """
     _, found = _labelled(df, shingle, id_col, text_col)
-    keyed = df.withColumn("_key", row_key(id_col, text_col))
+    # The columns travel inside one, so that none can clash with a name used here.
+    keyed = df.select(row_key(id_col, text_col).alias("key"), whole_row(df))
     # Repeats shrink to one row per input partition before they meet in one task.
-    order = Window.partitionBy("_key").orderBy(F.xxhash64(*[F.col(f"`{c}`") for c in df.columns]))
-    single = keyed.withColumn("_place", F.row_number().over(order)).where("_place = 1")
-    kept = found.where("node = label").select(F.col("node").alias("_key"))
-    return single.join(kept, "_key", "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
+    order = Window.partitionBy("key").orderBy(F.xxhash64("row"))
+    single = keyed.withColumn("place", F.row_number().over(order)).where("place = 1")
+    kept = found.where("node = label").select(F.col("node").alias("key"))
+    return single.join(kept, "key", "left_semi").select("row.*")
 
 
 def near_duplicate_components(spark, sf_dir: str) -> DataFrame:
