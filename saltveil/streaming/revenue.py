@@ -33,7 +33,8 @@ CHANGES_SCHEMA = f"month date, category string, n_orders long, n_amounts long, r
 AMOUNTS_SCHEMA = "order_id long, category string, amount decimal(31,2), part long"
 
 
-def _part() -> Column:
+def order_part() -> Column:
+    """The part of the stored tables that an order_id belongs to."""
     return F.floor(F.col("order_id") / PART_IDS)
 
 
@@ -43,7 +44,7 @@ def _amounts(spark: SparkSession, items: DataFrame, products: DataFrame, root: s
     if stored is None:
         stored = new_version(root)
         (priced_lines(items, products).groupBy("order_id", "category").agg(F.sum("amount").cast("decimal(31,2)").alias("amount"))
-         .withColumn("part", _part()).repartition("part", F.pmod("order_id", F.lit(8))).write.partitionBy("part").parquet(stored))
+         .withColumn("part", order_part()).repartition("part", F.pmod("order_id", F.lit(8))).write.partitionBy("part").parquet(stored))
         promote(spark, root, stored)
     return stored
 
@@ -72,7 +73,7 @@ def start_category_revenue(spark: SparkSession, source_dir: str, items: DataFram
     def merge(batch: DataFrame, batch_id: int) -> None:
         new = latest_per_key(batch.select("order_id", month_start("order_date").alias("month"),
                                           F.coalesce(F.col("status") == "completed", F.lit(False)).alias("completed"), "received_at"),
-                             "order_id", F.col("received_at").desc()).withColumn("part", _part()).persist()
+                             "order_id", F.col("received_at").desc()).withColumn("part", order_part()).persist()
         parts = [r.part for r in new.select("part").distinct().collect()]
         in_parts = F.col("part").isin(parts)
         before = read_or_empty(spark, f"{path}/orders", ORDERS_SCHEMA).where(in_parts & (F.col(GEN) < batch_id))

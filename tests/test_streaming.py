@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+from collections import Counter
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -10,12 +12,14 @@ from pyspark.sql import functions as F
 
 from saltveil.operators.masking import curated_orders
 from saltveil.operators.orders import summed_lines
+from saltveil.sources.schemas import ORDERS
 from saltveil.sources.tables import Shop
 from saltveil.streaming.orders import (read_curated_orders, read_order_counts_by_day, start_curated_orders,
                                        start_order_counts_by_day)
 from saltveil.streaming import revenue
 from saltveil.streaming.revenue import read_category_revenue, start_category_revenue
 from saltveil.streaming.salts import read_synced_vault, start_salt_sync
+from saltveil.streaming.top_customers import read_top_customers, start_top_customers
 from tests.fixtures import fixed_salt
 
 
@@ -86,6 +90,27 @@ def test_category_revenue_is_current_after_every_batch(spark, small_dir, scratch
     assert sorted(map(tuple, read_category_revenue(spark, path).collect())) == before
 
 
+def test_top_customers_of_each_day_in_any_order_of_arrival(spark, scratch):
+    rng = random.Random(8)
+    # Made-up orders: versions with another customer or none, repeats, and days that bring only later versions.
+    rows = [(i, rng.choice([1, 1, 2, 3, 4, 5, 6, 7, None]), dt.date(2025, 1, 1), "pending", None,
+             dt.datetime(2025, 1, rng.randint(1, 25), rng.randint(0, 23))) for i in rng.choices(range(90), k=260)]
+    rows = list({(r[0], r[5]): r for r in rows}.values())
+    source, path, seen = f"{scratch}/landing", f"{scratch}/top", []
+    for part in (rows[150:], rows[:80], rows[80:150] + rows[:20]):
+        spark.createDataFrame(part, ORDERS).write.mode("append").parquet(source)
+        start_top_customers(spark, source, path).awaitTermination()
+        seen += part
+        first = {}
+        for r in sorted(seen, key=lambda r: r[5]):
+            first.setdefault(r[0], r)
+        want = []
+        for day in sorted({r[5].date() for r in seen}):
+            n = Counter(r[1] for r in first.values() if r[1] and r[5].date() <= day)
+            want += [(day, i, c, k) for i, (c, k) in enumerate(sorted(n.items(), key=lambda x: (-x[1], x[0]))[:5], 1)]
+        assert sorted(map(tuple, read_top_customers(spark, path).collect())) == want
+
+
 def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
     vault = f"{scratch}/vault"
     stored = spark.createDataFrame([(1, fixed_salt(1))], "customer_id long, salt string")
