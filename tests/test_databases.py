@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import pathlib
 
 import duckdb
 import pytest
@@ -80,7 +81,6 @@ def test_a_sync_reads_only_the_parts_of_its_keys(spark, scratch):
     keys = spark.createDataFrame([(7,), (7,), (9001,), (None,)], "id long")
     touched = {r[0] for r in keys.where("id IS NOT NULL").select(part_of(F.col("id").cast("string"))).collect()}
     # Damage every other part: a sync that read one of them would fail.
-    import pathlib
     for file in pathlib.Path(vault).glob("part=*/*.parquet"):
         if int(file.parent.name.split("=")[1]) not in touched:
             file.write_bytes(b"damaged for this test")

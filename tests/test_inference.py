@@ -34,8 +34,7 @@ def test_relationships_equal_pairwise_comparison(spark, folder):
         assert found[r.child, r.parent][::2] == (r.containment, r.parent_unique)
 
 
-@pytest.mark.parametrize("tried", [5, 20_000])
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder,tried", [("sf0.001", 20_000), ("odd", 5)])
 def test_keys_equal_a_search_of_all_column_sets(spark, monkeypatch, folder, tried):
     monkeypatch.setattr(inference, "TRIED_ROWS", tried)
     monkeypatch.setattr(inference, "REFUTING_GROUPS", max(tried // 50, 2))

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from saltveil.operators.masking import curated_orders
 from saltveil.operators.orders import summed_lines
-from saltveil.sources.schemas import ORDERS
+from saltveil.sources.schemas import ORDERS, SIGNUP_FEED
 from saltveil.sources.tables import Shop
+from saltveil.streaming.early_orders import read_early_orders, start_early_orders
 from saltveil.streaming.orders import (read_curated_orders, read_order_counts_by_day, start_curated_orders,
                                        start_order_counts_by_day)
 from saltveil.streaming import revenue
@@ -111,6 +112,29 @@ def test_top_customers_of_each_day_in_any_order_of_arrival(spark, scratch):
         assert sorted(map(tuple, read_top_customers(spark, path).collect())) == want
 
 
+def test_early_orders_are_reported_once_at_any_pace(spark, scratch):
+    day = lambda n, hour=0: dt.datetime(2025, 1, n, hour)
+    order = lambda i, customer, at: (i, customer, dt.date(2025, 1, 1), "pending", None, at)
+    signup = lambda customer, at: (customer, "Made Up", None, "West", dt.date(2025, 1, 1), None, at)
+    known = spark.createDataFrame([(1,)], "customer_id long")
+    source, feed, path = f"{scratch}/orders", f"{scratch}/signups", f"{scratch}/early"
+
+    def run(orders, signups):
+        spark.createDataFrame(orders, ORDERS).write.mode("append").parquet(source)
+        spark.createDataFrame(signups, SIGNUP_FEED).write.mode("append").parquet(feed)
+        start_early_orders(spark, source, feed, known, path).awaitTermination()
+        return sorted((r.order_id, r.customer_arrived_at) for r in read_early_orders(spark, path).collect())
+
+    # Orders run far ahead of the signups: nothing can be said yet.
+    assert run([order(1, 1, day(1)), order(2, 2, day(2)), order(3, 3, day(2)), order(4, None, day(2)), order(5, 5, day(3)), order(6, 6, day(3)),
+                order(7, 7, day(28))], [signup(3, day(2))]) == []
+    # A later version names a customer; a signup comes twice.
+    assert run([order(4, 9, day(29)), order(2, 2, day(29))], [signup(2, day(9)), signup(2, day(9, 5)), signup(8, day(9, 6))]) == [(2, day(9))]
+    assert run([], [signup(5, day(12))]) == [(2, day(9)), (5, None), (6, None)]
+    assert run([], []) == [(2, day(9)), (5, None), (6, None)]
+    assert sorted(r.order_id for r in read_early_orders(spark, path, ended=True).collect()) == [2, 5, 6, 7]
+
+
 def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
     vault = f"{scratch}/vault"
     stored = spark.createDataFrame([(1, fixed_salt(1))], "customer_id long, salt string")
