@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from saltveil.operators.embedded import values_in_texts
+from saltveil.operators.orders import distinct_customers, summed_lines
 
 # Patterns of an email address and of a phone number inside free text.
 EMAIL_PATTERN = r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"
@@ -21,6 +22,24 @@ def small_groups(df: DataFrame, keys, k: int) -> DataFrame:
             .where(F.col("n_customers") < k))
 
 
+def safe_sales(customers: DataFrame, orders: DataFrame, items: DataFrame, products: DataFrame, k: int = 5) -> DataFrame:
+    """n_customers, n_orders and revenue per month, region, category and status, without small groups.
+
+    Groups of fewer than ``k`` customers are left out, and there are no totals, from which a
+    withheld figure could be found by subtraction. Counted are lines whose current order,
+    product and customer exist. Sales are summed per customer first, which leaves few rows of
+    any customer to join and makes each row of a group one customer.
+    """
+    own = (summed_lines(orders, items, products, "category")
+           .groupBy("customer_id", F.trunc("order_date", "month").alias("month"), "category", "status")
+           .agg(F.count("*").alias("n_orders"), F.sum("amount").alias("revenue")))
+    return (own.join(distinct_customers(customers, "customer_id", "region"), "customer_id")
+            .groupBy("month", "region", "category", "status")
+            .agg(F.count("*").alias("n_customers"), F.sum("n_orders").alias("n_orders"),
+                 F.sum("revenue").cast("decimal(31,2)").alias("revenue"))
+            .where(F.col("n_customers") >= k))
+
+
 def _bucket(level: str, d):
     if level == "day":
         return d

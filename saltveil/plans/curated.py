@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.operators import masking as M
+from saltveil.operators.history import pseudonym_history
 from saltveil.operators.orders import order_changes
+from saltveil.operators.vault import sync_salts
 from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURATED_TICKETS, CURRENT_ORDERS, with_ctes
 from saltveil.session import work_path
+from saltveil.sources.sinks import write_version
 from saltveil.sources.tables import Shop
 
 
@@ -127,3 +130,29 @@ SELECT a.order_id, CASE WHEN b.order_id IS NULL THEN 'added' ELSE 'changed' END
 FROM after a LEFT JOIN before b ON b.order_id = a.order_id
 WHERE b.order_id IS NULL OR (a.customer_id, a.order_date, a.status, a.notes_len)
       IS DISTINCT FROM (b.customer_id, b.order_date, b.status, b.notes_len)"""
+
+
+def customer_pseudonym_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every pseudonym a customer has had, with its dates, as a table of the curated zone.
+
+    Customers without a salt get one first, in a vault beside the stored one.
+    """
+    shop, root = Shop(spark, base_dir), work_path(spark, "pseudonym_history")
+    ids = shop.customers.select("customer_id").unionAll(shop.feed.select("customer_id"))
+    vault = sync_salts(spark, ids, f"{root}/private/salt_keys", base=shop.salts)
+    return write_version(pseudonym_history(shop.customers, shop.feed, vault), f"{root}/curated/pseudonym_history")
+
+
+# email_hash is NULL where the stored vault has no salt; the job draws a random one there.
+PSEUDONYM_PERIODS_SQL = """
+WITH emails AS (
+  SELECT DISTINCT customer_id, email, CAST(NULL AS TIMESTAMP) AS since FROM shop_customers
+  UNION SELECT customer_id, email, timezone('UTC', received_at) FROM signup_feed),
+placed AS (
+  SELECT *, row_number() OVER w AS place, lag(email) OVER w AS before FROM emails
+  WINDOW w AS (PARTITION BY customer_id ORDER BY since NULLS FIRST)),
+starts AS (SELECT * FROM placed WHERE place = 1 OR email IS DISTINCT FROM before)
+SELECT s.customer_id, row_number() OVER p AS period, sha256(s.email || k.salt) AS email_hash,
+       s.since AS valid_from, lead(s.since) OVER p AS valid_to
+FROM starts s LEFT JOIN salt_keys k ON k.customer_id = s.customer_id
+WINDOW p AS (PARTITION BY s.customer_id ORDER BY s.since NULLS FIRST)"""

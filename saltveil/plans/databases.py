@@ -1,4 +1,4 @@
-"""Jobs over databases that were never masked or documented."""
+"""Jobs over databases that were never masked or documented, and a copy to rehearse masking on."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from saltveil.operators.databases import mask_database, orders_with_masked_custo
 from saltveil.operators.inference import infer_relationships as relationships_of
 from saltveil.operators.inference import infer_table_keys as keys_of
 from saltveil.operators.masking import HASH, KEEP, LENGTH, ColumnRule
+from saltveil.operators.rehearsal import copied_rows
+from saltveil.operators.rehearsal import copy_for_rehearsal as copy_tables
 from saltveil.session import work_path
 from saltveil.sources.tables import read_table
 
@@ -50,3 +52,26 @@ def infer_relationships(spark: SparkSession, base_dir: str) -> DataFrame:
 def infer_table_keys(spark: SparkSession, base_dir: str) -> DataFrame:
     """Which sets of columns identify a row in each of the shop's tables."""
     return keys_of({name: read_table(spark, base_dir, name) for name in SHOP_TABLES})
+
+
+def copy_for_rehearsal(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Copy about a sixteenth of the shop, with all that it refers to, and count what was copied."""
+    tables = {name: read_table(spark, base_dir, name) for name in
+              ("shop_customers", "shop_products", "shop_orders", "shop_order_items", "support_tickets", "ticket_changes")}
+    return copied_rows(tables, copy_tables(spark, tables, work_path(spark, "rehearsal")))
+
+
+COPIED_ROWS_SQL = """
+WITH tickets AS (SELECT * FROM support_tickets WHERE sha256(CAST(coalesce(customer_id, ticket_id) AS VARCHAR)) LIKE '0%'),
+order_ids AS (SELECT order_id FROM shop_orders WHERE sha256(CAST(coalesce(customer_id, order_id) AS VARCHAR)) LIKE '0%'
+              UNION SELECT order_id FROM tickets),
+copied AS (SELECT * FROM shop_orders WHERE order_id IN (FROM order_ids)),
+referred AS (SELECT customer_id FROM copied UNION SELECT customer_id FROM tickets)
+SELECT 'shop_products' AS table_name, count(*) AS n_rows, count(*) AS n_copied FROM shop_products
+UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM copied)
+UNION ALL SELECT 'support_tickets', (SELECT count(*) FROM support_tickets), (SELECT count(*) FROM tickets)
+UNION ALL SELECT 'shop_customers', count(*), count(*) FILTER (sha256(CAST(customer_id AS VARCHAR)) LIKE '0%'
+    OR customer_id IN (SELECT customer_id FROM referred WHERE customer_id IS NOT NULL)) FROM shop_customers
+UNION ALL SELECT 'shop_order_items', count(*), count(*) FILTER (
+    order_id IN (SELECT order_id FROM order_ids WHERE order_id IS NOT NULL)) FROM shop_order_items
+UNION ALL SELECT 'ticket_changes', count(*), count(*) FILTER (ticket_id IN (SELECT ticket_id FROM tickets)) FROM ticket_changes"""

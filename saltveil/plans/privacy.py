@@ -11,7 +11,9 @@ from saltveil.operators.common import union_all
 from saltveil.operators.embedded import customers_in_texts
 from saltveil.operators.identity import identity_clusters
 from saltveil.operators.orders import current_orders
-from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURRENT_ORDERS, with_ctes
+from saltveil.plans.sql_common import CURATED_CUSTOMERS, CURRENT_ORDERS, LINES, with_ctes
+from saltveil.session import work_path
+from saltveil.sources.sinks import write_version
 from saltveil.sources.tables import Shop
 
 
@@ -25,6 +27,20 @@ K_ANONYMITY_SMALL_GROUPS_SQL = with_ctes(CURATED_CUSTOMERS) + """
 SELECT region, signup_date, count(*) AS n_customers FROM cc GROUP BY region, signup_date HAVING count(*) < 5"""
 
 
+def publish_safe_aggregates(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
+    """Publish sales figures for readers who may not see rows, as a table of the curated zone."""
+    shop = Shop(spark, base_dir)
+    return write_version(P.safe_sales(shop.customers, shop.orders, shop.items, shop.products, k),
+                         f"{work_path(spark, 'safe_aggregates')}/curated/sales")
+
+
+SALES_OF_FIVE_CUSTOMERS_OR_MORE_SQL = with_ctes(CURRENT_ORDERS, LINES) + """
+SELECT CAST(date_trunc('month', l.order_date) AS DATE) AS month, c.region, l.category, l.status,
+       count(DISTINCT l.customer_id) AS n_customers, count(DISTINCT l.order_id) AS n_orders, sum(l.amount) AS revenue
+FROM lines l JOIN (SELECT DISTINCT customer_id, region FROM shop_customers) c ON c.customer_id = l.customer_id
+GROUP BY ALL HAVING count(DISTINCT l.customer_id) >= 5"""
+
+
 def generalize_signup_dates(spark: SparkSession, base_dir: str, k: int = 5) -> DataFrame:
     """Per region, the finest date level at which every group holds k customers."""
     shop = Shop(spark, base_dir)

@@ -10,6 +10,7 @@ import pytest
 from saltveil.plans import analytics as A
 from saltveil.plans import audits as V
 from saltveil.plans import curated as C
+from saltveil.plans import databases as D
 from saltveil.plans import jobs as J
 from saltveil.plans import privacy as P
 from saltveil.plans import quality as Q
@@ -74,6 +75,8 @@ CASES = [
     (P.generalize_signup_dates, P.GENERALIZED_SIGNUP_DATES_SQL),
     (P.embedded_pii_in_text, P.EMBEDDED_PII_IN_TEXT_SQL),
     (P.customers_named_in_texts, P.CUSTOMERS_NAMED_IN_TEXTS_SQL),
+    (P.publish_safe_aggregates, P.SALES_OF_FIVE_CUSTOMERS_OR_MORE_SQL),
+    (D.copy_for_rehearsal, D.COPIED_ROWS_SQL),
     (J.load_shop_tables, J.LOADED_TABLE_COUNTS_SQL),
     (J.upsert_orders_latest, J.CURRENT_ORDERS_TABLE_SQL),
     (J.assign_ticket_numbers, J.TICKET_NUMBERS_SQL),
