@@ -8,6 +8,7 @@ the equal third precedes one of them; else two segments are equal. A key is the
 segment joined with a codeword index of the next. The binary Golay code splits all 23-bit
 words into spheres of radius 3, and a word whose single-bit neighbours lie in other
 spheres takes those indices too (1 or 6 in all), so words one bit apart share an index.
+Fingerprints that share a key are compared; a key that very many share is split exactly.
 """
 
 from __future__ import annotations
@@ -32,6 +33,8 @@ GENERATOR = 0b110001110101
 KEY = "decimal(20,0)"
 #: (shift, bits) of the three segments of a fingerprint.
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
+#: Up to so many fingerprints of one key are compared with each other.
+COMPARED = 32
 
 
 def fingerprint(text: bytes | None, shingle: int) -> int:
@@ -113,7 +116,8 @@ def _keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 new[:, 1:] = indices[:, 1:] != indices[:, :-1]
                 row, _ = np.nonzero(new)
                 keys = (i << 34) | (same[row] << 12) | indices[new]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(signed[row])], ["key", "fingerprint"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(signed[row]), batch.column(1).slice(at, 20_000).take(pa.array(row))],
+                                                 ["key", "fingerprint", "node"])
 
 
 def _linked(groups: DataFrame) -> DataFrame:
@@ -121,18 +125,20 @@ def _linked(groups: DataFrame) -> DataFrame:
 
     ``groups`` has one row per distinct fingerprint with its smallest document, ``node``.
     """
-    keyed = groups.select("fingerprint").mapInArrow(_keys, "key long, fingerprint long")
-    shared = (keyed.groupBy("key").agg(F.min("fingerprint").alias("low"), F.max("fingerprint").alias("high"))
-              .where("low < high").select("key"))
-    candidates = keyed.join(shared, "key", "left_semi").select("fingerprint").distinct()
+    keyed = stored(groups.select("fingerprint", "node").mapInArrow(_keys, f"key long, fingerprint long, node {KEY}"), "simhash_keys")
+    shared = stored(keyed.groupBy("key").agg((F.count("*") > COMPARED).alias("crowded"), F.count("*").alias("n"))
+                    .where("n > 1").select("key", "crowded"), "simhash_shared")
+    one = keyed.join(shared.where("NOT crowded"), "key").select("key", "fingerprint", "node")
+    pairs = (one.toDF("key", "a", "src").join(one.toDF("key", "b", "dst"), "key")
+             .where((F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= 2)).select("src", "dst"))
     # Two fingerprints within two bits have a common neighbour within one bit of both. A word
-    # has 65 such neighbours, so these groups are small and hold no false pair.
+    # has 65 such neighbours, so crowded keys fall into small groups that hold no false pair.
     flips = F.array(F.lit(0).cast("long"), *[F.lit(1 << b if b < 63 else -(1 << 63)).cast("long") for b in range(64)])
-    near = (groups.join(candidates, "fingerprint", "left_semi")
+    near = (keyed.join(shared.where("crowded"), "key", "left_semi").select("node", "fingerprint").distinct()
             .select("node", "fingerprint", F.explode(flips).alias("flip"))
             .select(F.col("node").alias("src"), F.col("fingerprint").bitwiseXOR(F.col("flip")).alias("between")))
-    return (near.withColumn("dst", F.min("src").over(Window.partitionBy("between")))
-            .where("src != dst").select("src", "dst").distinct())
+    split = near.withColumn("dst", F.min("src").over(Window.partitionBy("between"))).where("src != dst").select("src", "dst")
+    return pairs.unionAll(split).distinct()
 
 
 def whole_row(df: DataFrame) -> Column:

@@ -8,10 +8,11 @@ import re
 import pytest
 import xxhash
 
-from saltveil.llm import passages, substrings
+from saltveil.llm import passages, simhash, substrings
 from saltveil.llm.passages import without_repeated_passages
 from saltveil.llm.simhash import codeword_indices, near_duplicates
 from saltveil.llm.substrings import without_repeated_strings
+from saltveil.operators.identity import connected_components
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -95,6 +96,26 @@ def test_near_duplicates_equal_brute_force(spark, table, texts):
     assert got == {i: (prints[i], label[i]) for i in prints}
 
 
+@pytest.mark.parametrize("compared", [1, 4, 1000])
+def test_links_equal_brute_force_however_crowded_the_keys(spark, compared, monkeypatch):
+    monkeypatch.setattr(simhash, "COMPARED", compared)
+    rng = random.Random(5)
+    prints = {0, 1 << 63}
+    for _ in range(12):
+        center = rng.getrandbits(64)
+        prints |= {center ^ sum(1 << b for b in rng.sample(range(64), rng.randint(0, 3))) for _ in range(25)}
+    prints = sorted(prints)
+    label = {p: i for i, p in enumerate(prints)}
+    changed = True
+    while changed:
+        least = {a: min(label[b] for b in prints if (a ^ b).bit_count() <= 2) for a in prints}
+        changed, label = least != label, least
+    rows = [(i, p - (1 << 64) if p >> 63 else p) for i, p in enumerate(prints)]
+    groups = spark.createDataFrame(rows, "node long, fingerprint long").selectExpr(f"CAST(node AS {simhash.KEY}) AS node", "fingerprint")
+    got = {int(r.node): int(r.label) for r in connected_components(groups, simhash._linked(groups)).collect()}
+    assert got == {i: label[p] for i, p in enumerate(prints)}
+
+
 def test_near_duplicates_of_rows_without_an_id(spark):
     rows = [(None, "one two three four"), (None, "five six seven eight"), (None, "nine ten"), (7, "nine ten")]
     found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
