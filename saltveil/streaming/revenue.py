@@ -38,6 +38,14 @@ def order_part() -> Column:
     return F.floor(F.col("order_id") / PART_IDS)
 
 
+def append_parts(df: DataFrame, path: str, batch_id: int, part: str) -> None:
+    """Append a batch's rows to a table split by ``part``.
+
+    The rows of a part meet in one task first. Else every task would write a file for every part.
+    """
+    df.repartition(part).withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(part).parquet(path)
+
+
 def _amounts(spark: SparkSession, items: DataFrame, products: DataFrame, root: str) -> str:
     """The stored amounts of all orders; written when the stream first starts."""
     stored = current_version(spark, root)
@@ -80,7 +88,7 @@ def start_category_revenue(spark: SparkSession, source_dir: str, items: DataFram
         amounts = read_or_empty(spark, amounts_path, AMOUNTS_SCHEMA).where(in_parts).select("order_id", "category", "amount")
         changes = _changes(new, latest_per_key(before, "order_id", F.col("received_at").desc()), amounts)
         changes.withColumn(GEN, F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(f"{path}/changes")
-        new.withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy("part").parquet(f"{path}/orders")
+        append_parts(new, f"{path}/orders", batch_id, "part")
         new.unpersist()
 
     writer = (order_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
