@@ -18,7 +18,7 @@ from saltveil.operators.orders import latest_per_key
 from saltveil.sources.schemas import SIGNUP_FEED
 from saltveil.sources.sinks import GEN, read_or_empty
 from saltveil.streaming.orders import order_stream
-from saltveil.streaming.revenue import PART_IDS, order_part
+from saltveil.streaming.revenue import PART_IDS, append_parts, order_part
 
 CLOCK_SCHEMA = f"source string, latest long, {GEN} long"
 SEEN_SCHEMA = f"order_id long, {GEN} long, part long"
@@ -45,8 +45,8 @@ def _judged(waiting: DataFrame, path: str, last_batch: int, patience: int) -> Da
             .select("order_id", "customer_id", "order_arrived_at", F.when(late <= patience, F.col("at")).alias("customer_arrived_at")))
 
 
-def _write(df: DataFrame, path: str, batch_id: int, *by: str) -> None:
-    df.withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy(*by).parquet(path)
+def _write(df: DataFrame, path: str, batch_id: int) -> None:
+    df.withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").parquet(path)
 
 
 def start_early_orders(spark: SparkSession, orders_dir: str, feed_dir: str, customers: DataFrame, path: str,
@@ -69,16 +69,16 @@ def start_early_orders(spark: SparkSession, orders_dir: str, feed_dir: str, cust
         batch = batch.persist()
         _write(batch.groupBy("source").agg(F.max(F.unix_micros("received_at")).alias("latest")), f"{path}/clock", batch_id)
         signups = batch.where("source = 'signups' AND customer_id IS NOT NULL").groupBy("customer_id").agg(F.min("received_at").alias("arrived_at"))
-        _write(signups.withColumn("part", F.floor(F.col("customer_id") / PART_IDS)), f"{path}/customers", batch_id, "part")
+        append_parts(signups.withColumn("part", F.floor(F.col("customer_id") / PART_IDS)), f"{path}/customers", batch_id, "part")
 
         first = latest_per_key(batch.where("source = 'orders'").drop("source"), "order_id", F.col("received_at").asc()).withColumn("part", order_part())
         parts = [r.part for r in first.select("part").distinct().collect()]
         seen = read_or_empty(spark, f"{path}/seen", SEEN_SCHEMA).where(F.col("part").isin(parts) & (F.col(GEN) < batch_id))
         new = first.join(seen.select("order_id"), "order_id", "left_anti")
         unknown = new.where("customer_id IS NOT NULL").join(customers.select("customer_id"), "customer_id", "left_anti")
-        _write(unknown.select("order_id", "customer_id", F.col("received_at").alias("order_arrived_at"), utc_date("received_at").alias("day")),
-               f"{path}/waiting", batch_id, "day")
-        _write(new.select("order_id", "part"), f"{path}/seen", batch_id, "part")
+        append_parts(unknown.select("order_id", "customer_id", F.col("received_at").alias("order_arrived_at"), utc_date("received_at").alias("day")),
+                     f"{path}/waiting", batch_id, "day")
+        append_parts(new.select("order_id", "part"), f"{path}/seen", batch_id, "part")
         batch.unpersist()
 
         before, now = (_passed(spark, path, last) for last in (batch_id - 1, batch_id))
