@@ -17,7 +17,7 @@ from saltveil.functions import utc_date
 from saltveil.operators.orders import latest_per_key
 from saltveil.sources.sinks import GEN, read_or_empty
 from saltveil.streaming.orders import order_stream
-from saltveil.streaming.revenue import order_part
+from saltveil.streaming.revenue import append_parts, order_part
 
 ORDERS_SCHEMA = f"order_id long, customer_id long, received_at timestamp, {GEN} long, part long"
 CHANGES_SCHEMA = f"day date, customer_id long, n_orders long, {GEN} long"
@@ -45,8 +45,8 @@ def start_top_customers(spark: SparkSession, source_dir: str, path: str, availab
         parts = [r.part for r in first.select("part").distinct().collect()]
         before = read_or_empty(spark, f"{path}/orders", ORDERS_SCHEMA).where(F.col("part").isin(parts) & (F.col(GEN) < batch_id))
         changes = _changes(batch, first, latest_per_key(before, "order_id", F.col("received_at").asc()))
-        changes.withColumn(GEN, F.lit(batch_id).cast("long")).coalesce(1).write.mode("append").parquet(f"{path}/changes")
-        first.withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").partitionBy("part").parquet(f"{path}/orders")
+        changes.withColumn(GEN, F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{path}/changes")
+        append_parts(first, f"{path}/orders", batch_id, "part")
         first.unpersist()
 
     writer = (order_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge)

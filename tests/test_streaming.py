@@ -68,6 +68,12 @@ def test_order_counts_stream_counts_each_order_once(spark, small_dir, scratch):
     assert got == want
 
 
+def files_per_part(table):
+    """How many files the parts of a stored table have at most for one batch."""
+    found = table.select("_gen", F.col("_metadata.file_path").alias("file"), F.regexp_extract("_metadata.file_path", "/((part|day)=[^/]+)/", 1).alias("part"))
+    return found.groupBy("_gen", "part").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0]
+
+
 def test_category_revenue_is_current_after_every_batch(spark, small_dir, scratch, monkeypatch):
     shop = Shop(spark, small_dir)
     monkeypatch.setattr(revenue, "PART_IDS", 500)
@@ -81,6 +87,7 @@ def test_category_revenue_is_current_after_every_batch(spark, small_dir, scratch
         completed = summed_lines(arrived, shop.items, shop.products, "category").where("status = 'completed'")
         want = completed.groupBy(F.trunc("order_date", "month"), "category").agg(F.count("*"), F.sum("amount"))
         assert sorted(map(tuple, read_category_revenue(spark, path).collect())) == sorted(map(tuple, want.collect()))
+    assert files_per_part(spark.read.parquet(f"{path}/orders")) == 1
     # A batch that runs again after a stop writes its rows a second time.
     before = sorted(map(tuple, read_category_revenue(spark, path).collect()))
     for name in ("changes", "orders"):
@@ -110,6 +117,7 @@ def test_top_customers_of_each_day_in_any_order_of_arrival(spark, scratch):
             n = Counter(r[1] for r in first.values() if r[1] and r[5].date() <= day)
             want += [(day, i, c, k) for i, (c, k) in enumerate(sorted(n.items(), key=lambda x: (-x[1], x[0]))[:5], 1)]
         assert sorted(map(tuple, read_top_customers(spark, path).collect())) == want
+    assert files_per_part(spark.read.parquet(f"{path}/orders")) == 1
 
 
 def test_early_orders_are_reported_once_at_any_pace(spark, scratch):
@@ -133,6 +141,7 @@ def test_early_orders_are_reported_once_at_any_pace(spark, scratch):
     assert run([], [signup(5, day(12))]) == [(2, day(9)), (5, None), (6, None)]
     assert run([], []) == [(2, day(9)), (5, None), (6, None)]
     assert sorted(r.order_id for r in read_early_orders(spark, path, ended=True).collect()) == [2, 5, 6, 7]
+    assert files_per_part(spark.read.parquet(f"{path}/waiting")) == 1
 
 
 def test_salt_stream_keeps_stored_salts_and_salts_each_id_once(spark, scratch):
