@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from saltveil.operators.common import union_all
+from saltveil.operators.common import union_all, written
 from saltveil.session import ensure_checkpoint_dir
 
 #: Longer values are compared by their digest, so that rows stay small.
@@ -76,10 +76,31 @@ def minimal_keys(rows: np.ndarray) -> list[tuple[int, ...]]:
     return keys
 
 
+def _equal_rows(rows: DataFrame, key: list[str]) -> list[tuple]:
+    """Rows that are equal in ``key``: two of each group, for at most REFUTING_GROUPS groups; none if it is a key.
+
+    Digests of the key are counted first, so that whole rows are read for few groups only.
+    """
+    whole = F.struct(*rows.columns)
+    digest = F.xxhash64(*[F.coalesce(F.col(c), F.lit("")) for c in key], *[F.col(c).isNull() for c in key])
+    twice = rows.groupBy(digest.alias("digest")).agg(F.count("*").alias("n")).where(F.col("n") > 1).limit(REFUTING_GROUPS)
+    digests = [r.digest for r in twice.collect()]
+    if not digests:
+        return []
+
+    def pairs(some: DataFrame) -> list[tuple]:
+        groups = some.groupBy(*key).agg(F.count("*").alias("n"), F.min(whole).alias("a"), F.max(whole).alias("b"))
+        return [tuple(row) for pair in groups.where(F.col("n") > 1).select("a", "b").limit(REFUTING_GROUPS).collect() for row in pair]
+
+    # Different values may share a digest. If all did, every row decides.
+    return pairs(rows.where(digest.isin(digests))) or pairs(rows)
+
+
 def _table_keys(name: str, df: DataFrame) -> list[tuple[str, str, bool]]:
     columns = df.columns
     names = [f"c{i}" for i in range(len(columns))]
-    rows = df.select(*[_cell(c).alias(n) for c, n in zip(columns, names)]).distinct().checkpoint()
+    # Stored by column, so that trying a key reads its own columns only.
+    rows = written(df.select(*[_cell(c).alias(n) for c, n in zip(columns, names)]).distinct(), "table_rows")
     nulls = rows.agg(*[F.count_if(F.col(n).isNull()).alias(n) for n in names]).first()
     # Rows in memory can only refute a key. What they leave is tried on all rows, and rows that refute it there join them.
     known = {tuple(r) for r in rows.limit(TRIED_ROWS).collect()}
@@ -90,10 +111,8 @@ def _table_keys(name: str, df: DataFrame) -> list[tuple[str, str, bool]]:
         if not open_keys:
             break
         for key in open_keys:
-            whole = F.struct(*names)
-            twice = (rows.groupBy(*[names[i] for i in key]).agg(F.count("*").alias("n"), F.min(whole).alias("a"), F.max(whole).alias("b"))
-                     .where(F.col("n") > 1).select("a", "b").limit(REFUTING_GROUPS).collect())
-            known |= {tuple(row) for pair in twice for row in pair}
+            twice = _equal_rows(rows, [names[i] for i in key])
+            known |= set(twice)
             if not twice:
                 proved.add(key)
     found = minimal_keys(coded) if known else []

@@ -72,3 +72,11 @@ def test_any_period_is_counted_from_the_summaries(spark, scratch):
     for first, last in ((1, 1), (3, 12), (1, 31), (25, 26)):
         want = {c for _, c, day, _ in current if c is not None and first <= day.day <= last}
         assert customers_between(summary, dt.date(2025, 1, first), dt.date(2025, 1, last)).first()[0] == len(want)
+
+
+def test_equal_rows_are_found_by_their_key_alone(spark):
+    rows = spark.createDataFrame([("a", None, "1"), ("a", "", "2"), ("b", "x", "3"), ("b", "x", "4")], "c0 string, c1 string, c2 string")
+    assert inference._equal_rows(rows, ["c2"]) == []
+    # NULL and an empty text are different values.
+    assert set(inference._equal_rows(rows, ["c0", "c1"])) == {("b", "x", "3"), ("b", "x", "4")}
+    assert len(set(inference._equal_rows(rows, ["c0"]))) == 4
