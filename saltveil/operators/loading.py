@@ -18,7 +18,7 @@ from saltveil.operators.common import union_all
 from saltveil.operators.orders import current_orders
 from saltveil.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from saltveil.sources.sinks import current_version, new_version, promote
-from saltveil.session import ensure_checkpoint_dir
+from saltveil.session import ensure_checkpoint_dir, sized_shuffles
 from saltveil.sources.tables import conform_strict
 
 
@@ -70,19 +70,8 @@ def _flag_missing(df: DataFrame, col: str, parent: DataFrame, flag: str) -> Data
             .drop("_known"))
 
 
-def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
-    """Load customers, products, orders and lines into ``out_root``.
-
-    Each run writes every table once into a new version folder, parted into
-    accepted and rejected rows, and promotes it when all four are written. So a
-    rerun replaces the loaded tables (readers follow ``loaded_table``) and never
-    appends to them. A value that does not fit its declared type fails the load.
-    Returns one row of counts per table: table_name, rows_read, rows_loaded,
-    rows_rejected, rows_collapsed.
-    """
-    ensure_checkpoint_dir(spark)
-    run = new_version(out_root)
-
+def _load(raw: dict[str, DataFrame], run: str) -> None:
+    """Write the accepted and rejected rows of all four tables below ``run``."""
     # Customers: exact repeats collapse; differing rows of one id are all rejected.
     cust = _typed(raw["shop_customers"], CUSTOMERS, "shop_customers").distinct()
     conflicts = (cust.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_versions"))
@@ -118,6 +107,21 @@ def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: s
               .select("order_id", "product_id", "quantity", "reason", "copies"))
     _write(merged, F.col("reason"), f"{run}/shop_order_items")
 
+
+def load_shop_tables(spark: SparkSession, raw: dict[str, DataFrame], out_root: str) -> DataFrame:
+    """Load customers, products, orders and lines into ``out_root``.
+
+    Each run writes every table once into a new version folder, parted into
+    accepted and rejected rows, and promotes it when all four are written. So a
+    rerun replaces the loaded tables (readers follow ``loaded_table``) and never
+    appends to them. A value that does not fit its declared type fails the load.
+    Returns one row of counts per table: table_name, rows_read, rows_loaded,
+    rows_rejected, rows_collapsed.
+    """
+    ensure_checkpoint_dir(spark)
+    run = new_version(out_root)
+    with sized_shuffles(spark, max(df.count() for df in raw.values())):
+        _load(raw, run)
     promote(spark, out_root, run, "loaded")
     return union_all([_counts(raw[table], f"{run}/{table}", table)
                       for table in ("shop_customers", "shop_products", "shop_orders", "shop_order_items")])

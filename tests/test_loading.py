@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from saltveil import session
 from saltveil.operators.loading import load_shop_tables, loaded_table
 from saltveil.sources import schemas as S
 from tests.fixtures import nullable
@@ -76,3 +77,12 @@ def test_a_missing_phone_is_loaded(spark, scratch):
     raw["shop_customers"] = raw["shop_customers"].withColumn("phone", F.lit(None).cast("string"))
     load_shop_tables(spark, raw, scratch)
     assert loaded_table(spark, scratch, "shop_customers").count() == 1
+
+
+def test_more_rows_are_shuffled_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(session, "TASK_ROWS", 100)
+    deal = lambda: spark.range(5000).groupBy(F.col("id") % 1000).count().rdd.getNumPartitions()
+    before = deal()
+    with session.sized_shuffles(spark, 5000):
+        assert deal() == 50
+    assert deal() == before < 50
