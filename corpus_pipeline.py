@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from saltveil.llm.decontaminate import contained_items
-from saltveil.llm.language import known_share, learn_languages
+from saltveil.llm.language import known_share, language_of, learn_languages
 from saltveil.llm.packing import packed_sequences
 from saltveil.llm.secrets import without_secrets
 from saltveil.llm.simhash import row_key, whole_row, without_near_duplicates
@@ -20,11 +20,22 @@ from saltveil.llm.tokens import tokenizer_file
 
 #: A text of which less is known is mostly made of what no learned language has.
 LEAST_KNOWN_SHARE = 0.5
+#: From this score on, a text is taken to be in the language that it is told to be, whatever its label says.
+SURE_SCORE = 0.5
 
 
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters and those like none of the labelled languages."""
-    return docs.where(known_share(spark, learn_languages(docs), F.col("text")) >= LEAST_KNOWN_SHARE)
+    """Drop texts without letters, those like none of the labelled languages, and those labelled as another language.
+
+    A text without a label gets the language that it is surely in.
+    """
+    model = learn_languages(docs)
+    told = language_of(spark, model, F.col("text"))
+    found = docs.select(whole_row(docs), known_share(spark, model, F.col("text")).alias("known"), told.alias("told"))
+    sure = F.when(F.col("told.score") >= SURE_SCORE, F.col("told.lang_pred"))
+    kept = found.where((F.col("known") >= LEAST_KNOWN_SHARE) & F.coalesce(F.col("row.lang") == sure, F.lit(True)))
+    return kept.withColumn("lang", F.coalesce("row.lang", sure)).select(
+        *[F.col("lang") if c == "lang" else F.col("row")[c].alias(c) for c in docs.columns])
 
 
 def one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

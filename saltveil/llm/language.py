@@ -20,7 +20,7 @@ ORDERS = (1, 2, 3)
 #: N-grams are told apart by this many bits of a multiplicative hash.
 HASH_BITS = 18
 #: Characters whose n-grams are looked up together.
-CHUNK_CHARS = 1_000_000
+CHUNK_CHARS = 250_000
 #: A language's texts are sampled in so many parts first.
 PARTS = 64
 UNKNOWN = "und"
