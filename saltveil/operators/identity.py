@@ -22,8 +22,10 @@ def star_edges(members: DataFrame, node: str, group: str) -> DataFrame:
     """Edges (src, dst) from every member of a group to the group's smallest member."""
     ensure_checkpoint_dir(members.sparkSession)
     m = members.select(F.col(node).alias("src"), F.col(group).alias("_g")).where(F.col("_g").isNotNull())
+    # Most groups have a single member, which needs no link.
     # Checkpointed, so that Spark can split the partitions of hot groups in the join.
-    anchors = m.groupBy("_g").agg(F.min("src").alias("dst")).checkpoint()
+    anchors = (m.groupBy("_g").agg(F.min("src").alias("dst"), F.max("src").alias("_last"))
+               .where(F.col("dst") != F.col("_last")).select("_g", "dst").checkpoint())
     return m.join(anchors, "_g", "inner").select("src", "dst").where(F.col("src") != F.col("dst"))
 
 
@@ -82,17 +84,18 @@ def identity_clusters(customers: DataFrame, tickets: DataFrame) -> DataFrame:
     customers of the table; guest tickets link nobody.
     """
     ensure_checkpoint_dir(customers.sparkSession)
+    # Checkpointed, since every step below reads these rows; else each would normalise them again.
     cust = customers.select("customer_id",
                             normalized_email("email").alias("_email"),
-                            normalized_phone("phone").alias("_phone")).distinct()
+                            normalized_phone("phone").alias("_phone")).distinct().checkpoint()
     # Checkpointed, so that Spark can split the tickets of a busy customer or address.
     nodes = cust.select(F.col("customer_id").alias("node")).distinct().checkpoint()
     addresses = cust.select("_email").where(F.col("_email").isNotNull()).distinct().checkpoint()
     ticket_links = (tickets.where(F.col("customer_id").isNotNull())
                     .select("customer_id", normalized_email("email").alias("_email"))
                     .join(nodes.withColumnRenamed("node", "customer_id"), "customer_id", "left_semi")
-                    .join(addresses, "_email", "left_semi"))
-    by_email = union_all([cust.select("customer_id", "_email"), ticket_links.select("customer_id", "_email")])
+                    .join(addresses, "_email", "left_semi").select("customer_id", "_email").distinct().checkpoint())
+    by_email = union_all([cust.select("customer_id", "_email"), ticket_links])
     edges = union_all([star_edges(by_email, "customer_id", "_email"),
                        star_edges(cust, "customer_id", "_phone")])
     labels = connected_components(nodes, edges)

@@ -118,6 +118,15 @@ def test_identity_clusters_against_brute_force(spark, folder):
     assert got == want
 
 
+def test_identity_clusters_normalise_each_table_once(spark, small_dir, monkeypatch):
+    members, star_edges = [], identity.star_edges
+    monkeypatch.setattr(identity, "star_edges", lambda df, *names: members.append(df) or star_edges(df, *names))
+    shop = Shop(spark, small_dir)
+    identity_clusters(shop.customers, shop.tickets)
+    # Links are made of stored rows, not of the tables again.
+    assert len(members) == 2 and not any("FileScan" in df._jdf.queryExecution().toString() for df in members)
+
+
 def test_texts_containing_equals_brute_force(spark):
     # Made-up texts and emails, including a match inside a longer token and a case change.
     texts = [(1, "mail ANA.B@x.org now"), (2, "xana.b@x.org"), (3, "ana.b@x.or"), (4, "no at sign"),
