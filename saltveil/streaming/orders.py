@@ -14,13 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from saltveil.functions import code_points
+from saltveil.functions import code_points, month_start
 from saltveil.operators.orders import latest_per_key
 from saltveil.sources.schemas import ORDERS
 from saltveil.sources.sinks import GEN, append_generation, last_generation, read_upserted
 
 #: Generations set apart for the batches of one checkpoint.
 BATCHES_PER_RUN = 1 << 32
+SEEN_ORDERS_SCHEMA = "order_id long, order_date date, month date"
 CURATED_ORDER_COLUMNS = ("order_id", "customer_id", "order_date", "status", "notes_len")
 
 
@@ -63,22 +64,29 @@ def start_order_counts_by_day(spark: SparkSession, source_dir: str, sink_path: s
                               max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Running count of distinct orders per order date, late rows included.
 
-    State holds each (order_id, order_date) seen, with no watermark: a row
-    of any lateness still counts, and versions or repeats of an order count
-    once. Updated day totals are merged into the sink each batch.
+    Each (order_id, order_date) seen is stored by month beside the checkpoint, with
+    no time limit: a row of any lateness still counts, and versions or repeats of an
+    order count once. A batch counts the dates anew that it has rows of, so its memory
+    doesn't grow with the orders seen, and merges their totals into the sink.
     """
-    counts = (order_stream(spark, source_dir, max_files_per_trigger)
-              .select("order_id", "order_date")
-              .dropDuplicates(["order_id", "order_date"])
-              .groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders")))
+    seen_path = f"{checkpoint_path}/seen_orders"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
+        seen = batch.select("order_id", "order_date", month_start("order_date").alias("month")).distinct()
+        dates = batch.select("order_date").distinct().collect()
+        # The rows of a month meet first. Else every task would write a file for every month.
+        seen.repartition("month").sortWithinPartitions("month", "order_date").write.mode("append").partitionBy("month").parquet(seen_path)
+        touched = [F.col(c).isin(values) | (F.col(c).isNull() & F.lit(None in values)) for c, values in (
+            ("order_date", [r.order_date for r in dates]),
+            ("month", list({r.order_date and r.order_date.replace(day=1) for r in dates})))]
+        counts = (spark.read.schema(SEEN_ORDERS_SCHEMA).parquet(seen_path).where(touched[0] & touched[1])
+                  .select("order_id", "order_date").distinct().groupBy("order_date").agg(F.count(F.lit(1)).alias("n_orders")))
         # A new checkpoint counts from batch 0 again; its totals must still beat those of earlier runs.
-        last = last_generation(batch.sparkSession, sink_path)
+        last = last_generation(spark, sink_path)
         run = 0 if last is None else last // BATCHES_PER_RUN + (batch_id == 0)
-        append_generation(batch, sink_path, run * BATCHES_PER_RUN + batch_id)
+        append_generation(counts, sink_path, run * BATCHES_PER_RUN + batch_id)
 
-    writer = (counts.writeStream.outputMode("update").foreachBatch(merge)
+    writer = (order_stream(spark, source_dir, max_files_per_trigger).writeStream.foreachBatch(merge)
               .option("checkpointLocation", checkpoint_path))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()

@@ -68,6 +68,16 @@ def test_order_counts_stream_counts_each_order_once(spark, small_dir, scratch):
     assert got == want
 
 
+def test_order_counts_stream_holds_no_orders_in_memory(spark, small_dir, scratch):
+    source, ckpt = f"{scratch}/landing", f"{scratch}/ckpt"
+    Shop(spark, small_dir).orders.write.parquet(source)
+    query = start_order_counts_by_day(spark, source, f"{scratch}/sink", ckpt)
+    query.awaitTermination()
+    assert sum(s["numRowsTotal"] for s in query.lastProgress["stateOperators"]) == 0
+    seen = spark.read.parquet(f"{ckpt}/seen_orders").select("month", F.col("_metadata.file_path").alias("file"))
+    assert seen.groupBy("month").agg(F.count_distinct("file").alias("n")).agg(F.max("n")).first()[0] == 1
+
+
 def files_per_part(table):
     """How many files the parts of a stored table have at most for one batch."""
     found = table.select("_gen", F.col("_metadata.file_path").alias("file"), F.regexp_extract("_metadata.file_path", "/((part|day)=[^/]+)/", 1).alias("part"))
