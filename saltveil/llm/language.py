@@ -8,7 +8,7 @@ Scoring a batch is a product of its n-gram presence matrix with the landmarks.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -137,6 +137,14 @@ def learn_languages(df: DataFrame, per_language: int = 400, id_col: str = "doc_i
     return fit_languages([r.text for r in rows], [r.lang for r in rows]) if rows else None
 
 
+def once(function: Callable[..., Column]) -> Callable[..., Column]:
+    """The function, called once for each row even where a filter and the result both use it.
+
+    Spark repeats a deterministic call on either side of the filter, in Python workers of its own.
+    """
+    return function.asNondeterministic()
+
+
 def language_of(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
     """A struct of ``lang_pred`` and ``score`` for a whole text.
 
@@ -154,7 +162,7 @@ def language_of(spark: SparkSession, model: LanguageModel | None, text: Column)
         return pd.DataFrame({"lang_pred": names, "score": scores})
 
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
-    return F.when(has_letter, predict(F.coalesce(text, F.lit("")))).otherwise(unknown)
+    return F.when(has_letter, once(predict)(F.coalesce(text, F.lit("")))).otherwise(unknown)
 
 
 def known_share(spark: SparkSession, model: LanguageModel | None, text: Column) -> Column:
@@ -173,7 +181,7 @@ def known_share(spark: SparkSession, model: LanguageModel | None, text: Column)
 
     has_letter = F.coalesce(text.rlike(r"\p{L}"), F.lit(False))
     letters = F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " ")
-    return F.when(has_letter, known(letters)).otherwise(0.0)
+    return F.when(has_letter, once(known)(letters)).otherwise(0.0)
 
 
 def document_languages(spark, sf_dir: str) -> DataFrame:

@@ -26,6 +26,8 @@ _ARROW = pa.schema([("doc_id", pa.int64()), ("start", pa.int64()), ("length", pa
                     ("sequence_id", pa.int64()), ("offset", pa.int64())])
 #: Tokens that wait for a place at a time: more give a better choice, at a longer search.
 WAITING_TOKENS = 1_000_000
+#: Fewer pieces of text than a worker remembers by default, since it also holds the waiting documents.
+REMEMBERED_PIECES = 400_000
 
 
 @dataclass(frozen=True)
@@ -105,7 +107,7 @@ class Packer:
 
 
 def _pack(batches: Iterator[pa.RecordBatch], path: str, end_id: int, limits: Limits) -> Iterator[pa.RecordBatch]:
-    codec, end = encoder(path), np.array([end_id], "<u4").tobytes()
+    codec, end = encoder(path, REMEMBERED_PIECES), np.array([end_id], "<u4").tobytes()
     packer, ids, names = Packer(limits), {}, {}
     sequence, serial = TaskContext.get().partitionId() << 33, 0
 

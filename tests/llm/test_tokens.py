@@ -8,7 +8,7 @@ from tokenizers import Tokenizer
 
 from saltveil.llm.packing import Limits, Packer, packed_sequences
 from saltveil.llm.tokenfile import coded, decoded, read_token_file, write_token_file
-from saltveil.llm.tokens import encoder, tokenizer_file
+from saltveil.llm.tokens import PieceEncoder, encoder, tokenizer_file
 
 BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
 # Invented texts with white space, punctuation and letters that a piecewise encoding could get wrong.
@@ -25,6 +25,15 @@ def test_ids_equal_the_library(name):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder(path).encode(TEXTS)] == want
 
 
+def test_encoder_forgets_pieces_beyond_its_limit():
+    path = tokenizer_file(WORD_LEVEL)
+    small, library = PieceEncoder(path, remembered=100), Tokenizer.from_file(path)
+    for start in range(0, 2000, 50):
+        text = " ".join(f"word{i}" for i in range(start, start + 50))
+        assert np.frombuffer(small.encode([text])[0], "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(small.ids) <= 150
+
+
 @pytest.mark.parametrize("ranks", [[], [0], [255, 256, 65535, 65536, 2**24 - 1, 2**24, 2**32 - 1], list(range(0, 9000, 7))])
 def test_coding_is_reversible(ranks):
     control, data = coded(np.array(ranks, np.uint32))
